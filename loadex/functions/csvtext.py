@@ -90,3 +90,46 @@ def quoted_value(c: Column, is_text: bool) -> Column:
     needs_quotes = (c == "") | c.rlike('[,"\r\n]')
     quoted = F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
     return F.when(c.isNull(), F.lit("")).when(needs_quotes, quoted).otherwise(c)
+
+
+# RFC 4180 text. A record is quoted segments and unquoted runs up to an unquoted
+# line end (LF or CR LF) or the end of the text; a lone CR outside quotes is data.
+RFC_RECORD = r'(?:"(?:[^"]++|"")*+"|[^"\r\n]++|\r(?!\n))*+(?:\r?\n|\z)'
+RFC_QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
+RFC_PLAIN_FIELD = r'[^,"]*+'
+_RFC_FIELD = rf'(?:{RFC_QUOTED_FIELD}|{RFC_PLAIN_FIELD})'
+RFC_WELL_FORMED = rf'^{_RFC_FIELD}(?:,{_RFC_FIELD})*+$'
+RFC_FIELD_CAPTURE = rf'(?:^|,)({RFC_QUOTED_FIELD}|{RFC_PLAIN_FIELD})'
+
+
+def rfc_records(text: Column) -> Column:
+    """Array of the records of a CSV text, each without its line end.
+
+    A text that does not split cleanly (an unclosed quote, a stray quote) yields
+    records whose lengths fall short of the text's; see :func:`rfc_covers`.
+    """
+    found = F.filter(F.regexp_extract_all(text, F.lit(f"({RFC_RECORD})"), 1), lambda r: r != "")
+    return found
+
+
+def rfc_covers(text: Column, records: Column) -> Column:
+    """True when the raw records (with line ends) found in ``text`` cover all of it."""
+    lengths = F.aggregate(records, F.lit(0).cast("bigint"), lambda acc, r: acc + F.length(r))
+    return lengths == F.length(text)
+
+
+def strip_line_end(record: Column) -> Column:
+    return F.regexp_replace(record, r"\r?\n$", "")
+
+
+def rfc_fields(record: Column) -> Column:
+    """Raw fields of one record (quotes in place); NULL when the record is not well formed."""
+    return F.when(record.rlike(RFC_WELL_FORMED), F.regexp_extract_all(record, F.lit(RFC_FIELD_CAPTURE), 1))
+
+
+def rfc_value(field: Column, empty_as_null: bool) -> Column:
+    """Value of one RFC field. A quoted field loses its quotes and doubled quotes; an
+    unquoted empty field is NULL when ``empty_as_null``, else ''."""
+    inner = field.substr(F.lit(2), F.length(field) - F.lit(2))
+    plain = F.when(field == "", F.lit(None).cast("string")) if empty_as_null else field
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(plain)

@@ -64,22 +64,24 @@ def bind_by_position(framed: DataFrame) -> DataFrame:
     staged = staged.withColumn("reason", reason)
     for i in range(1, 5):
         staged = staged.withColumn(
-            f"f{i}", F.when(F.col("reason").isNull(), T.decode_field(F.element_at("_fields", i))))
+            f"f{i}", F.when(F.col("reason").isNull(), T.decode_field(F.try_element_at(F.col("_fields"), F.lit(i)))))
     return staged.drop("_ok_quotes", "_fields")
 
 
 def cast_fields(bound: DataFrame, id_col: str = "f1", desc_col: str = "f2", type_col: str = "f3",
                 amt_col: str = "f4") -> DataFrame:
-    """Add the typed loss-event columns and ``cast_error`` from the four text fields."""
+    """Add the typed loss-event columns and ``cast_error`` from the four text fields.
+
+    All new columns are computed from the text columns in one projection, so the
+    text may live in columns of the same names as the typed ones.
+    """
     event_id, id_failed = T.parse_event_id(F.col(id_col))
     amount, amt_failed = T.parse_amount(F.col(amt_col))
-    return (bound.withColumn("event_id", event_id)
-            .withColumn("event_desc", F.col(desc_col))
-            .withColumn("event_type", F.col(type_col))
-            .withColumn("event_loss_amt", amount)
-            .withColumn("_id_failed", id_failed)
-            .withColumn("_amt_failed", amt_failed)
-            .withColumn("cast_error", F.col("_id_failed") | F.col("_amt_failed")))
+    new = {"event_id": event_id, "event_desc": F.col(desc_col), "event_type": F.col(type_col),
+           "event_loss_amt": amount, "_id_failed": id_failed, "_amt_failed": amt_failed}
+    kept = [F.col(f"`{c}`") for c in bound.columns if c not in new]
+    typed = bound.select(*kept, *[v.alias(k) for k, v in new.items()])
+    return typed.withColumn("cast_error", F.col("_id_failed") | F.col("_amt_failed"))
 
 
 def classify(lines: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loadex.operators.formatting import to_lines
 from loadex.schemas import LOSS_COLUMNS
 from loadex.sources.datasets import load
 
@@ -120,3 +121,24 @@ WITH t AS (
 SELECT sign, digits, count(*) AS events, CAST(sum(event_loss_amt) AS DECIMAL(28,2)) AS total_amt
 FROM t GROUP BY sign, digits
 """
+
+
+def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, "loss_events").select(*LOSS_COLUMNS)
+
+
+def rows_to_lines_plain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored loss event as one plain comma-joined line, NULL printed as null."""
+    return to_lines(_events(spark, data_dir), "plain")
+
+
+def rows_to_lines_quoted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored loss event as one RFC 4180 record that reads back to the same values."""
+    return to_lines(_events(spark, data_dir), "quoted")
+
+
+ROWS_TO_LINES_PLAIN_SQL = """
+SELECT coalesce(CAST(event_id AS VARCHAR), 'null') || ',' || coalesce(event_desc, 'null') || ',' ||
+       coalesce(event_type, 'null') || ',' || coalesce(CAST(event_loss_amt AS VARCHAR), 'null') AS line
+FROM loss_events
+"""

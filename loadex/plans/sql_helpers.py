@@ -36,3 +36,5 @@ def distinct_values(spark: SparkSession, data_dir: str, table: str = "loss_event
 
 
 CORPORA_ABOVE_COUNT_DUCKDB_SQL = "SELECT DISTINCT corpus FROM corpus_words WHERE word_count > 5"
+
+DISTINCT_EVENT_TYPES_SQL = "SELECT DISTINCT event_type FROM loss_events"
