@@ -19,8 +19,9 @@ PLAIN_FIELD = r'[^,"]*+'
 _FIELD = rf'(?:{QUOTED_FIELD}|{PLAIN_FIELD})'
 # A line whose quoting is well formed: fields separated by commas.
 WELL_QUOTED_LINE = rf'^{_FIELD}(?:,{_FIELD})*+$'
-# One field per match, with the separating comma outside the captured group.
-FIELD_CAPTURE = rf'(?:^|,)({QUOTED_FIELD}|{PLAIN_FIELD})'
+# One field per match of a line prefixed by a comma: every field follows one comma,
+# so no match is empty and an empty first field is not skipped.
+FIELD_CAPTURE = rf',({QUOTED_FIELD}|{PLAIN_FIELD})'
 
 # event_id text: optional spaces and sign around decimal digits.
 ID_TEXT = r'^ *[+-]?[0-9]+ *$'
@@ -49,7 +50,7 @@ def well_quoted(line: Column) -> Column:
 
 def raw_fields(line: Column) -> Column:
     """Array of raw field texts (quotes still in place) of a well-quoted line."""
-    return F.regexp_extract_all(line, F.lit(FIELD_CAPTURE), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_CAPTURE), 1)
 
 
 def decode_field(field: Column) -> Column:
@@ -99,7 +100,7 @@ RFC_QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 RFC_PLAIN_FIELD = r'[^,"]*+'
 _RFC_FIELD = rf'(?:{RFC_QUOTED_FIELD}|{RFC_PLAIN_FIELD})'
 RFC_WELL_FORMED = rf'^{_RFC_FIELD}(?:,{_RFC_FIELD})*+$'
-RFC_FIELD_CAPTURE = rf'(?:^|,)({RFC_QUOTED_FIELD}|{RFC_PLAIN_FIELD})'
+RFC_FIELD_CAPTURE = rf',({RFC_QUOTED_FIELD}|{RFC_PLAIN_FIELD})'
 
 
 def rfc_records(text: Column) -> Column:
@@ -124,7 +125,8 @@ def strip_line_end(record: Column) -> Column:
 
 def rfc_fields(record: Column) -> Column:
     """Raw fields of one record (quotes in place); NULL when the record is not well formed."""
-    return F.when(record.rlike(RFC_WELL_FORMED), F.regexp_extract_all(record, F.lit(RFC_FIELD_CAPTURE), 1))
+    return F.when(record.rlike(RFC_WELL_FORMED),
+                  F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(RFC_FIELD_CAPTURE), 1))
 
 
 def rfc_value(field: Column, empty_as_null: bool) -> Column:
