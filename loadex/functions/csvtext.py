@@ -133,5 +133,5 @@ def rfc_value(field: Column, empty_as_null: bool) -> Column:
     """Value of one RFC field. A quoted field loses its quotes and doubled quotes; an
     unquoted empty field is NULL when ``empty_as_null``, else ''."""
     inner = field.substr(F.lit(2), F.length(field) - F.lit(2))
-    plain = F.when(field == "", F.lit(None).cast("string")) if empty_as_null else field
+    plain = F.when(field == "", F.lit(None).cast("string")).otherwise(field) if empty_as_null else field
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(plain)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadex.functions.records import check_records
@@ -41,3 +41,26 @@ def new_rows(batch: DataFrame, stored_ids: DataFrame) -> DataFrame:
     batch_ids = batch.where(F.col("row_id").isNotNull()).select("row_id").distinct()
     seen = stored_ids.select("row_id").join(broadcast_if_small(batch_ids), "row_id", "left_semi")
     return batch.join(seen, "row_id", "left_anti")
+
+
+def with_request_key(rows: DataFrame) -> DataFrame:
+    """Add ``request_key``, the identity a stored row keeps for replays.
+
+    A row with an insert id is keyed by it. A row without one is keyed by its arrival
+    time and record text plus its ordinal among identical requests, so a replayed
+    request matches what it stored before while true repeats are all kept.
+    """
+    anon = F.concat_ws("|", F.col("received_at").cast("string"), F.coalesce(F.col("record"), F.lit("")))
+    ordinal = F.row_number().over(Window.partitionBy("received_at", "record").orderBy("received_at"))
+    keyed_anon = rows.where(F.col("row_id").isNull()).withColumn(
+        "request_key", F.concat(F.lit("anon:"), F.sha2(anon, 256), F.lit(":"), ordinal.cast("string")))
+    keyed_ids = rows.where(F.col("row_id").isNotNull()).withColumn(
+        "request_key", F.concat(F.lit("id:"), F.col("row_id")))
+    return keyed_ids.unionByName(keyed_anon)
+
+
+def unseen(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows of ``batch`` whose ``request_key`` is not among the stored keys."""
+    keys = batch.select("request_key").distinct()
+    seen = stored.select("request_key").join(broadcast_if_small(keys), "request_key", "left_semi")
+    return batch.join(seen, "request_key", "left_anti")

@@ -158,3 +158,20 @@ def quarantine_feed(spark: SparkSession, lines: DataFrame, table: str, quarantin
         F.lit("").alias("target_path"), "row_count")
     RL.log_runs(log_table, RL.run_rows(spark, runs, INGESTION, table, start, end))
     return outcome.drop("reason")
+
+
+def ingest_unlogged(spark: SparkSession, lines: DataFrame, table: str, log_table: str) -> tuple[IngestResult,
+                                                                                                DataFrame]:
+    """Restart loading: append, by position, only files with no ingest run in ``log_table``.
+
+    The list of files still to do is fixed (checkpointed) before loading, because the
+    run writes its own log rows. Returns the result and the appended rows with their
+    file path. Running it again right after loads nothing.
+    """
+    scratch_root(spark)
+    done = spark.table(log_table).where(F.col("job_type") == INGESTION).select(
+        F.col("source_path").alias("file_path")).distinct()
+    todo_files = lines.select("file_path").distinct().join(done, "file_path", "left_anti").checkpoint()
+    todo = lines.join(broadcast_if_small(todo_files), "file_path", "left_semi")
+    result = ingest_feed(spark, todo, table, "append", log_table=log_table)
+    return result, loaded_lines(todo, result)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadex.operators.inserts import TARGET_COLUMNS, checked_inserts, first_arrivals, new_rows
+from loadex.operators.inserts import TARGET_COLUMNS, checked_inserts, first_arrivals, unseen, with_request_key
 from loadex.session import scratch_root
 from loadex.sources import tables as TB
 
@@ -40,11 +40,14 @@ def insert_once(spark: SparkSession, requests: DataFrame, table: str) -> int:
     """Insert valid records so that each non-NULL insert id is stored once, ever.
 
     Within the batch the first arrival of an id wins (smaller ``received_at``, then
-    smaller record text); ids already in ``table`` are skipped, so replaying a batch
-    adds nothing. Rows without an id are always stored. Returns the rows written.
+    smaller record text); ids already in ``table`` are skipped. Rows without an id are
+    all stored, and ``table`` keeps a ``request_key`` per row so that replaying a batch
+    adds nothing. ``table`` has the insert target columns plus ``request_key``.
+    Returns the rows written.
     """
     stored = TB._require(spark, table)
     checked = checked_inserts(requests).where(F.col("reason").isNull())
-    candidates = first_arrivals(checked.select("row_id", "record", "received_at", *TARGET_COLUMNS[1:]))
-    fresh = new_rows(candidates, spark.table(table))
+    candidates = with_request_key(first_arrivals(
+        checked.select("row_id", "record", "received_at", *TARGET_COLUMNS[1:])))
+    fresh = unseen(candidates, spark.table(table))
     return TB.write_table(fresh.select(*[f.name for f in stored.fields]), table, "append")

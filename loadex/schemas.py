@@ -48,3 +48,6 @@ INSERT_TARGET = StructType([
 ])
 
 SINGLE_STRING = StructType([StructField("string_field", StringType())])
+
+# Insert-once targets also keep each stored row's request identity.
+INSERT_ONCE_TARGET = StructType(INSERT_TARGET.fields + [StructField("request_key", StringType())])

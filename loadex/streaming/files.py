@@ -15,16 +15,15 @@ from loadex.streaming import sinks as S
 
 
 def landing_lines(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Lines of text files landing in ``folder`` (oldest first) in the feed's shape.
+    """Lines of text files landing in ``folder`` (oldest first): file path, line, arrival.
 
     The text reader already drops a leading byte-order mark and splits CR LF, and a
-    file never straddles two micro-batches.
+    file never straddles two micro-batches. Line numbers are given per micro-batch.
     """
     stream = (spark.readStream.option("maxFilesPerTrigger", files_per_batch)
               .option("recursiveFileLookup", "true").text(folder))
     return stream.select(
         F.col("_metadata.file_path").alias("file_path"),
-        F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line"),
         F.col("_metadata.file_modification_time").alias("received_at"))
 
@@ -42,6 +41,7 @@ def start_file_ingest(lines: DataFrame, table: str, rejects_table: str, checkpoi
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         start = RL.utc_now()
+        batch = batch.withColumn("line_no", F.monotonically_increasing_id())
         if path_of is not None:
             batch = batch.withColumn("file_path", path_of(F.col("file_path")))
         classified = FD.classify(batch).persist()

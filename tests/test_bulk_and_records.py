@@ -1,5 +1,6 @@
 import csv
 import io
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,6 +72,13 @@ def test_bulk_edge_files(spark):
     assert rows[("no_header/b.csv", 1)].event_desc == "" and rows[("no_header/b.csv", 1)].event_loss_amt is None
 
 
+def test_bulk_empty_as_null_keeps_null_and_empty_apart(spark):
+    files = spark.createDataFrame([("x.csv", '1,,"",2.50\n,a,b,\n')], "file_path string, content string")
+    rows = B.loaded_rows(B.parse_files(files, F.lit(False), empty_as_null=True)).collect()
+    got = sorted(((r.event_id, r.event_desc, r.event_type, r.event_loss_amt) for r in rows), key=repr)
+    assert got == sorted([(1, None, "", Decimal("2.50")), (None, "a", "b", None)], key=repr)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_record_checks_match_json_module(spark, data_root, folder):
     rows = load(spark, f"{data_root}/{folder}", "insert_rows")
