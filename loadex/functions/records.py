@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadex.operators.computed import with_computed
+
 # Top-level fields of an insert record, and the one field of its nested record.
 RECORD_FIELDS = ["booleanField", "bytesField", "recordField"]
 NESTED_FIELDS = ["stringField"]
@@ -36,13 +38,16 @@ def _no_other_keys(json_text: Column, allowed: list[str]) -> Column:
 
 def check_records(df: DataFrame, record: str = "record") -> DataFrame:
     """Add ``reason`` (NULL for a valid record) and the typed ``boolean_field``,
-    ``bytes_field`` and ``string_field`` (NULL for an invalid record)."""
-    staged = df.withColumn("_v", F.try_parse_json(F.col(record)))
+    ``bytes_field`` and ``string_field`` (NULL for an invalid record).
+
+    Each stage (parse, field lookup, verdict, typed values) is computed once per row.
+    """
+    staged = with_computed(df, _v=F.try_parse_json(F.col(record)))
     v = F.col("_v")
-    staged = (staged
-              .withColumn("_b", F.variant_get(v, "$.booleanField", "variant"))
-              .withColumn("_y", F.variant_get(v, "$.bytesField", "variant"))
-              .withColumn("_r", F.variant_get(v, "$.recordField", "variant")))
+    staged = with_computed(staged,
+                           _b=F.variant_get(v, "$.booleanField", "variant"),
+                           _y=F.variant_get(v, "$.bytesField", "variant"),
+                           _r=F.variant_get(v, "$.recordField", "variant"))
     b, y, r = F.col("_b"), F.col("_y"), F.col("_r")
     s = F.variant_get(r, "$.stringField", "variant")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
@@ -58,13 +63,14 @@ def check_records(df: DataFrame, record: str = "record") -> DataFrame:
               .when(~F.coalesce(bytes_ok, F.lit(False)), "bad_bytes")
               .when(~F.coalesce(record_ok, F.lit(False)), "bad_record")
               .when(~F.coalesce(known_only, F.lit(False)), "unknown_field"))
-    staged = staged.withColumn("reason", reason)
+    staged = with_computed(staged, reason=reason)
     valid = F.col("reason").isNull()
-    return (staged
-            .withColumn("boolean_field", F.when(valid, F.variant_get(v, "$.booleanField", "boolean")))
-            .withColumn("bytes_field", F.when(valid, F.unbase64(F.variant_get(v, "$.bytesField", "string"))))
-            .withColumn("string_field", F.when(valid, F.variant_get(v, "$.recordField.stringField", "string")))
-            .drop("_v", "_b", "_y", "_r"))
+    staged = with_computed(
+        staged,
+        boolean_field=F.when(valid, F.variant_get(v, "$.booleanField", "boolean")),
+        bytes_field=F.when(valid, F.unbase64(F.variant_get(v, "$.bytesField", "string"))),
+        string_field=F.when(valid, F.variant_get(v, "$.recordField.stringField", "string")))
+    return staged.drop("_v", "_b", "_y", "_r")
 
 
 def content_key(record: Column) -> Column:

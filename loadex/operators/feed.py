@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadex.functions import csvtext as T
+from loadex.operators.computed import with_computed
 from loadex.operators.joins import broadcast_if_small
 from loadex.schemas import FEED_HEADER_NAMES, LOSS_COLUMNS
 
@@ -56,31 +57,27 @@ def bind_by_position(framed: DataFrame) -> DataFrame:
     than four fields. Fields past the fourth are ignored and values are not trimmed.
     """
     line = F.col("framed")
-    staged = framed.withColumn("_ok_quotes", T.well_quoted(line)).withColumn(
-        "_fields", F.when(F.col("_ok_quotes"), T.raw_fields(line)))
+    staged = with_computed(framed, _fields=F.when(T.well_quoted(line), T.raw_fields(line)))
     reason = (F.when(line == "", "blank")
-              .when(~F.col("_ok_quotes"), "open_quote")
+              .when(F.col("_fields").isNull(), "open_quote")
               .when(F.size("_fields") < 4, "too_few_fields"))
-    staged = staged.withColumn("reason", reason)
-    for i in range(1, 5):
-        staged = staged.withColumn(
-            f"f{i}", F.when(F.col("reason").isNull(), T.decode_field(F.try_element_at(F.col("_fields"), F.lit(i)))))
-    return staged.drop("_ok_quotes", "_fields")
+    good = reason.isNull()
+    values = {f"f{i}": F.when(good, T.decode_field(F.try_element_at(F.col("_fields"), F.lit(i))))
+              for i in range(1, 5)}
+    return with_computed(staged, reason=reason, **values).drop("_fields")
 
 
 def cast_fields(bound: DataFrame, id_col: str = "f1", desc_col: str = "f2", type_col: str = "f3",
                 amt_col: str = "f4") -> DataFrame:
     """Add the typed loss-event columns and ``cast_error`` from the four text fields.
 
-    All new columns are computed from the text columns in one projection, so the
-    text may live in columns of the same names as the typed ones.
+    All new columns are computed from the text columns at once, so the text may live
+    in columns of the same names as the typed ones.
     """
     event_id, id_failed = T.parse_event_id(F.col(id_col))
     amount, amt_failed = T.parse_amount(F.col(amt_col))
-    new = {"event_id": event_id, "event_desc": F.col(desc_col), "event_type": F.col(type_col),
-           "event_loss_amt": amount, "_id_failed": id_failed, "_amt_failed": amt_failed}
-    kept = [F.col(f"`{c}`") for c in bound.columns if c not in new]
-    typed = bound.select(*kept, *[v.alias(k) for k, v in new.items()])
+    typed = with_computed(bound, event_id=event_id, event_desc=F.col(desc_col), event_type=F.col(type_col),
+                          event_loss_amt=amount, _id_failed=id_failed, _amt_failed=amt_failed)
     return typed.withColumn("cast_error", F.col("_id_failed") | F.col("_amt_failed"))
 
 

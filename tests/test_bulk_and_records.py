@@ -41,9 +41,9 @@ def python_bulk(content: str, header: bool):
 def test_bulk_parse_matches_csv_module(spark, data_root, folder):
     files = load(spark, f"{data_root}/{folder}", "bulk_files")
     parsed = B.parse_files(files, B.header_flag_by_folder(F.col("file_path")))
-    got = {r.file_path: r for r in parsed.select("file_path", "malformed", "records").collect()}
+    got = {r.file_path: r for r in parsed.per_file.collect()}
     loaded = {}
-    for r in B.loaded_rows(parsed).collect():
+    for r in parsed.loaded_rows().collect():
         loaded.setdefault(r.file_path, []).append((r.event_id, r.event_desc, r.event_type, r.event_loss_amt))
     for f in files.collect():
         malformed, rows = python_bulk(f.content, "with_header/" in f.file_path)
@@ -63,18 +63,18 @@ def test_bulk_edge_files(spark):
         ("no_header/f.csv", "1,x,t,n/a\n"),
     ], "file_path string, content string")
     parsed = B.parse_files(files, B.header_flag_by_folder(F.col("file_path")))
-    flags = {r.file_path: (r.malformed, r.records) for r in parsed.collect()}
+    flags = {r.file_path: (r.malformed, r.records) for r in parsed.per_file.collect()}
     assert flags == {"with_header/a.csv": (False, 1), "no_header/b.csv": (False, 2), "no_header/c.csv": (False, 0),
                      "no_header/d.csv": (True, None), "no_header/e.csv": (True, None),
                      "no_header/f.csv": (True, None)}
-    rows = {(r.file_path, r.event_id): r for r in B.loaded_rows(parsed).collect()}
+    rows = {(r.file_path, r.event_id): r for r in parsed.loaded_rows().collect()}
     assert rows[("with_header/a.csv", 1)].event_desc == "x\r\ny"
     assert rows[("no_header/b.csv", 1)].event_desc == "" and rows[("no_header/b.csv", 1)].event_loss_amt is None
 
 
 def test_bulk_empty_as_null_keeps_null_and_empty_apart(spark):
     files = spark.createDataFrame([("x.csv", '1,,"",2.50\n,a,b,\n')], "file_path string, content string")
-    rows = B.loaded_rows(B.parse_files(files, F.lit(False), empty_as_null=True)).collect()
+    rows = B.parse_files(files, F.lit(False), empty_as_null=True).loaded_rows().collect()
     got = sorted(((r.event_id, r.event_desc, r.event_type, r.event_loss_amt) for r in rows), key=repr)
     assert got == sorted([(1, None, "", Decimal("2.50")), (None, "a", "b", None)], key=repr)
 
