@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import (BinaryType, ByteType, DecimalType, DoubleType, FloatType, IntegerType, LongType,
+                               ShortType, StringType)
 
 BOM = "﻿"
 
@@ -67,16 +69,12 @@ def split_plain(line: Column) -> Column:
 
 def parse_event_id(text: Column) -> tuple[Column, Column]:
     """(value, failed) for event_id text: '' is NULL, digits with sign and spaces convert."""
-    value = F.when(text.rlike(ID_TEXT), F.trim(text).try_cast("bigint"))
-    failed = text.isNotNull() & (text != "") & value.isNull()
-    return value, failed
+    return convert_text(text, LongType())
 
 
 def parse_amount(text: Column) -> tuple[Column, Column]:
     """(value, failed) for an amount: a decimal or exponent number, rounded half away from zero."""
-    value = F.when(text.rlike(AMOUNT_TEXT), F.trim(text).try_cast("decimal(18,2)"))
-    failed = text.isNotNull() & (text != "") & value.isNull()
-    return value, failed
+    return convert_text(text, DecimalType(18, 2))
 
 
 def plain_value(c: Column) -> Column:
@@ -135,3 +133,25 @@ def rfc_value(field: Column, empty_as_null: bool) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - F.lit(2))
     plain = F.when(field == "", F.lit(None).cast("string")).otherwise(field) if empty_as_null else field
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(plain)
+
+
+def convert_text(text: Column, data_type) -> tuple[Column, Column]:
+    """(value, failed) converting field text to a column type.
+
+    '' is NULL for every type but text. Whole numbers take digits with an optional
+    sign and spaces; decimals and floating point also take a fraction and an exponent
+    (decimals round half away from zero); other types follow Spark's casts. A value
+    fails when non-empty text does not convert.
+    """
+    if isinstance(data_type, StringType):
+        return text, F.lit(False)
+    if isinstance(data_type, (LongType, IntegerType, ShortType, ByteType)):
+        value = F.when(text.rlike(ID_TEXT), F.trim(text).try_cast(data_type))
+    elif isinstance(data_type, (DecimalType, DoubleType, FloatType)):
+        value = F.when(text.rlike(AMOUNT_TEXT), F.trim(text).try_cast(data_type))
+    elif isinstance(data_type, BinaryType):
+        value = F.when(text != "", F.try_to_binary(text, F.lit("base64")))
+    else:
+        value = F.when(text != "", text.try_cast(data_type))
+    failed = text.isNotNull() & (text != "") & value.isNull()
+    return value, failed

@@ -7,13 +7,16 @@ per-file aggregate; no file is gathered into one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loadex.functions import csvtext as T
 from loadex.operators.computed import with_computed
 from loadex.operators.joins import broadcast_if_small
-from loadex.schemas import FEED_HEADER_NAMES, LOSS_COLUMNS
+from loadex.schemas import FEED_HEADER_NAMES, LOSS_COLUMNS, LOSS_EVENT
 
 # Failure reasons of a line under positional loading, in the order they are tested.
 LINE_STATUSES = ["blank", "open_quote", "too_few_fields", "bad_id", "bad_amount"]
@@ -50,48 +53,69 @@ def frame(lines: DataFrame) -> DataFrame:
             .drop("_is_first"))
 
 
-def bind_by_position(framed: DataFrame) -> DataFrame:
-    """Add ``f1``..``f4`` (text, NULL on a bad line) and ``reason`` (NULL on a good line).
+def bind_by_position(framed: DataFrame, width: int = 4) -> DataFrame:
+    """Add ``f1``..``f<width>`` (text, NULL on a bad line) and ``reason`` (NULL on a good line).
 
     Fields are split as quoted CSV; a line is bad when blank, badly quoted or shorter
-    than four fields. Fields past the fourth are ignored and values are not trimmed.
+    than ``width`` fields. Further fields are ignored and values are not trimmed.
     """
     line = F.col("framed")
     staged = with_computed(framed, _fields=F.when(T.well_quoted(line), T.raw_fields(line)))
     reason = (F.when(line == "", "blank")
               .when(F.col("_fields").isNull(), "open_quote")
-              .when(F.size("_fields") < 4, "too_few_fields"))
+              .when(F.size("_fields") < width, "too_few_fields"))
     good = reason.isNull()
     values = {f"f{i}": F.when(good, T.decode_field(F.try_element_at(F.col("_fields"), F.lit(i))))
-              for i in range(1, 5)}
+              for i in range(1, width + 1)}
     return with_computed(staged, reason=reason, **values).drop("_fields")
 
 
+def cast_to_schema(bound: DataFrame, schema: StructType, fields: list[str] | None = None) -> DataFrame:
+    """Add one typed column per field of ``schema`` from the text columns ``fields``
+    (default ``f1``..``fN``), a ``_failed_<name>`` flag per column and ``cast_error``.
+
+    All new columns are computed from the text at once, so the text may live in
+    columns of the same names as the typed ones.
+    """
+    fields = fields or [f"f{i}" for i in range(1, len(schema.fields) + 1)]
+    new = {}
+    flags = []
+    for target, source in zip(schema.fields, fields):
+        value, failed = T.convert_text(F.col(f"`{source}`"), target.dataType)
+        new[target.name] = value
+        new[f"_failed_{target.name}"] = failed
+        flags.append(F.col(f"`_failed_{target.name}`"))
+    typed = with_computed(bound, **new)
+    return typed.withColumn("cast_error", reduce(lambda a, b: a | b, flags, F.lit(False)))
+
+
 def cast_fields(bound: DataFrame, id_col: str = "f1", desc_col: str = "f2", type_col: str = "f3",
                 amt_col: str = "f4") -> DataFrame:
-    """Add the typed loss-event columns and ``cast_error`` from the four text fields.
+    """The loss-event columns and ``cast_error`` from four text fields (see :func:`cast_to_schema`)."""
+    return cast_to_schema(bound, LOSS_EVENT, [id_col, desc_col, type_col, amt_col])
 
-    All new columns are computed from the text columns at once, so the text may live
-    in columns of the same names as the typed ones.
-    """
-    event_id, id_failed = T.parse_event_id(F.col(id_col))
-    amount, amt_failed = T.parse_amount(F.col(amt_col))
-    typed = with_computed(bound, event_id=event_id, event_desc=F.col(desc_col), event_type=F.col(type_col),
-                          event_loss_amt=amount, _id_failed=id_failed, _amt_failed=amt_failed)
-    return typed.withColumn("cast_error", F.col("_id_failed") | F.col("_amt_failed"))
+
+def failure_reasons(schema: StructType) -> dict[str, str]:
+    """Status name of a failed conversion per column: short names for the loss-event
+    table, ``bad_<column>`` otherwise."""
+    named = {"event_id": "bad_id", "event_loss_amt": "bad_amount"} if schema == LOSS_EVENT else {}
+    return {f.name: named.get(f.name, f"bad_{f.name}") for f in schema.fields}
 
 
-def classify(lines: DataFrame) -> DataFrame:
-    """Feed lines framed, bound by position and converted, with ``status``.
+def classify(lines: DataFrame, schema: StructType = LOSS_EVENT) -> DataFrame:
+    """Feed lines framed, bound by position and converted to ``schema``, with ``status``.
 
-    ``status`` is 'ok' or the first failing reason in :data:`LINE_STATUSES`.
+    ``status`` is 'ok', a line failure (blank, open_quote, too_few_fields) or the
+    first column, in schema order, whose value does not convert.
     """
-    typed = cast_fields(bind_by_position(frame(lines)))
-    status = F.coalesce(
-        F.col("reason"),
-        F.when(F.col("_id_failed"), "bad_id").when(F.col("_amt_failed"), "bad_amount"),
-        F.lit("ok"))
-    return typed.withColumn("status", status).drop("_id_failed", "_amt_failed")
+    typed = cast_to_schema(bind_by_position(frame(lines), len(schema.fields)), schema)
+    reasons = failure_reasons(schema)
+    failed = None
+    for f in schema.fields:
+        cond = F.col(f"`_failed_{f.name}`")
+        failed = F.when(cond, reasons[f.name]) if failed is None else failed.when(cond, reasons[f.name])
+    status = F.coalesce(F.col("reason"), failed, F.lit("ok"))
+    return typed.withColumn("status", status).drop(*[f"_failed_{f.name}" for f in schema.fields])
 
 
 def file_outcomes(classified: DataFrame) -> DataFrame:
@@ -114,20 +138,20 @@ def has_header(first_line: Column) -> Column:
     return F.array_sort(header_names(first_line)) == expected
 
 
-def bind_by_header(lines: DataFrame) -> DataFrame:
+def bind_by_header(lines: DataFrame, columns: list[str] = LOSS_COLUMNS) -> DataFrame:
     """Bind each file's later lines by the names in its own first line.
 
     Lines split on every comma (quotes are ordinary) after trailing empty fields are
-    dropped. Names match the loss-event columns ignoring case; a header with another
-    name or a repeated one makes the whole file bad. A line longer than the header is
-    bad; missing trailing fields are NULL. Returns ``file_path, line_no``, the four
-    columns as text, ``bad`` and ``bad_file``.
+    dropped. Names match ``columns`` ignoring case; a header with another name or a
+    repeated one makes the whole file bad. A line longer than the header is bad;
+    missing trailing fields are NULL. Returns ``file_path, line_no``, the columns as
+    text, ``bad`` and ``bad_file``.
     """
     framed = frame(lines)
     heads = file_heads(lines).select(
         "file_path", "first_line_no",
         F.transform(T.split_plain(F.col("first_line")), lambda x: F.lower(x)).alias("_names"))
-    known = F.array(*[F.lit(c) for c in LOSS_COLUMNS])
+    known = F.array(*[F.lit(c.lower()) for c in columns])
     heads = heads.withColumn(
         "_bad_header",
         (F.size(F.array_except("_names", known)) > 0) | (F.size(F.array_distinct("_names")) != F.size("_names")))
@@ -137,8 +161,8 @@ def bind_by_header(lines: DataFrame) -> DataFrame:
     data = data.withColumn("bad_file", F.col("_bad_header"))
     data = data.withColumn("bad", F.col("_bad_header") | (F.size("_fields") > F.size("_names")))
     out = [F.col("file_path"), F.col("line_no")]
-    for name in LOSS_COLUMNS:
-        pos = F.array_position(F.col("_names"), name).cast("int")
+    for name in columns:
+        pos = F.array_position(F.col("_names"), name.lower()).cast("int")
         value = F.when(~F.col("bad") & (pos > 0), F.try_element_at(F.col("_fields"), pos))
         out.append(value.alias(name))
     return data.select(*out, "bad", "bad_file")

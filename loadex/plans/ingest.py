@@ -12,12 +12,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loadex.functions import csvtext as T
 from loadex.operators import feed as FD
 from loadex.operators.joins import broadcast_if_small
 from loadex.plans import runlog as RL
-from loadex.schemas import INGESTION, LOSS_COLUMNS
+from loadex.schemas import INGESTION, LOSS_EVENT
 from loadex.session import scratch_root
 from loadex.sources import tables as TB
 
@@ -38,35 +39,31 @@ class IngestResult:
     rows_loaded: int
 
 
-def _positional(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    classified = FD.classify(lines)
+def _positional(lines: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
+    classified = FD.classify(lines, schema)
     outcomes = FD.file_outcomes(classified).withColumn("rows", F.col("lines"))
-    return classified.select("file_path", "line_no", *LOSS_COLUMNS), outcomes
+    return classified.select("file_path", "line_no", *[f.name for f in schema.fields]), outcomes
 
 
-def _by_header(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    bound = FD.bind_by_header(lines)
-    typed = FD.cast_fields(bound, "event_id", "event_desc", "event_type", "event_loss_amt")
+def _by_header(lines: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
+    columns = [f.name for f in schema.fields]
+    bound = FD.bind_by_header(lines, columns)
+    typed = FD.cast_to_schema(bound, schema, columns)
     typed = typed.withColumn("_line_bad", F.col("bad") | F.col("cast_error"))
-    heads = FD.file_heads(lines).select("file_path", "received_at", "lines")
+    heads = FD.file_heads(lines)
     per_file = typed.groupBy("file_path").agg(
         F.count(F.when(F.col("_line_bad"), 1)).alias("bad_lines"),
-        F.count(F.lit(1)).alias("rows"), F.max(F.col("bad_file").cast("int")).alias("_bad_file"))
+        F.count(F.lit(1)).alias("rows"))
+    # a header naming an unknown or repeated column makes the file bad even without data lines
+    names = F.transform(T.split_plain(F.col("first_line")), lambda x: F.lower(x))
+    known = F.array(*[F.lit(c.lower()) for c in columns])
+    bad_header = (F.size(F.array_except(names, known)) > 0) | (F.size(F.array_distinct(names)) != F.size(names))
     outcomes = heads.join(per_file, "file_path", "left").select(
         "file_path", "received_at", "lines",
         F.coalesce("bad_lines", F.lit(0)).alias("bad_lines"),
         F.coalesce("rows", F.lit(0)).alias("rows"),
-        F.coalesce(F.col("_bad_file") == 1, F.lit(False)).alias("_bad_file"))
-    # a file with no header match is bad as a whole, even when it has a single line
-    first_names = FD.file_heads(lines).select(
-        "file_path", F.transform(T.split_plain(F.col("first_line")), lambda x: F.lower(x)).alias("_names"))
-    known = F.array(*[F.lit(c) for c in LOSS_COLUMNS])
-    bad_header = ((F.size(F.array_except("_names", known)) > 0)
-                  | (F.size(F.array_distinct("_names")) != F.size("_names")))
-    outcomes = outcomes.join(first_names, "file_path").withColumn(
-        "loadable", (F.col("bad_lines") == 0) & ~bad_header).drop("_names", "_bad_file")
-    rows = typed.select("file_path", "line_no", *LOSS_COLUMNS)
-    return rows, outcomes
+        ((F.coalesce("bad_lines", F.lit(0)) == 0) & ~bad_header).alias("loadable"))
+    return typed.select("file_path", "line_no", *columns), outcomes
 
 
 def ingest_feed(spark: SparkSession, lines: DataFrame, table: str, mode: str = "append",
@@ -82,11 +79,11 @@ def ingest_feed(spark: SparkSession, lines: DataFrame, table: str, mode: str = "
     TB.check_mode(mode)
     if on_bad not in ("report", "raise"):
         raise ValueError("on_bad must be 'report' or 'raise'")
-    TB._require(spark, table)
     scratch_root(spark)
     run_id = RL.new_run_id()
     start = RL.utc_now()
-    rows, outcomes = (_by_header if by_header else _positional)(lines)
+    schema = TB._require(spark, table)
+    rows, outcomes = (_by_header if by_header else _positional)(lines, schema)
     outcomes = outcomes.withColumn("job_id", RL.per_file_job_id(run_id, F.col("file_path")))
     outcomes = outcomes.checkpoint()
     good = outcomes.where(F.col("loadable"))
@@ -96,7 +93,7 @@ def ingest_feed(spark: SparkSession, lines: DataFrame, table: str, mode: str = "
     else:
         chosen = good.select("file_path")
     chosen = broadcast_if_small(chosen)
-    to_write = rows.join(chosen, "file_path", "left_semi").select(*LOSS_COLUMNS)
+    to_write = rows.join(chosen, "file_path", "left_semi").select(*[f.name for f in schema.fields])
     stats = good.agg(F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("rows"), F.lit(0)).alias("rows")).first()
     if stats["files"] > 0:
         TB.write_table(to_write, table, mode)
@@ -118,11 +115,11 @@ def not_yet_ingested(lines: DataFrame, run_log: DataFrame) -> DataFrame:
     return lines.join(broadcast_if_small(done), "file_path", "left_anti")
 
 
-def loaded_lines(lines: DataFrame, result: IngestResult) -> DataFrame:
-    """The typed rows the run appended, with their file path (from its checkpointed outcomes)."""
+def loaded_lines(lines: DataFrame, result: IngestResult, schema: StructType = LOSS_EVENT) -> DataFrame:
+    """The typed rows a positional run appended, with their file path (from its outcomes)."""
     loaded = broadcast_if_small(result.outcomes.where(F.col("loadable")).select("file_path"))
-    rows, _ = _positional(lines)
-    return rows.join(loaded, "file_path", "left_semi").select("file_path", *LOSS_COLUMNS)
+    rows, _ = _positional(lines, schema)
+    return rows.join(loaded, "file_path", "left_semi").select("file_path", *[f.name for f in schema.fields])
 
 
 QUARANTINE_COLUMNS = ["file_path", "line_no", "line", "reason"]
@@ -137,20 +134,21 @@ def quarantine_feed(spark: SparkSession, lines: DataFrame, table: str, quarantin
     logged per file with its good-line count. Returns the per-line outcome
     (checkpointed): file path, line number, typed columns, ``quarantined``, raw line.
     """
-    TB._require(spark, table)
+    schema = TB._require(spark, table)
+    columns = [f.name for f in schema.fields]
     TB._require(spark, quarantine_table)
     scratch_root(spark)
     run_id = RL.new_run_id()
     start = RL.utc_now()
-    classified = FD.classify(lines)
+    classified = FD.classify(lines, schema)
     good = F.col("status") == "ok"
     outcome = classified.select(
         "file_path", "line_no",
-        *[F.when(good, F.col(c)).alias(c) for c in LOSS_COLUMNS],
+        *[F.when(good, F.col(c)).alias(c) for c in columns],
         (~good).alias("quarantined"),
         F.when(~good, F.col("line")).alias("line"),
         F.when(~good, F.col("status")).alias("reason")).checkpoint()
-    TB.write_table(outcome.where(~F.col("quarantined")).select(*LOSS_COLUMNS), table, "append")
+    TB.write_table(outcome.where(~F.col("quarantined")).select(*columns), table, "append")
     TB.write_table(outcome.where(F.col("quarantined")).select(*QUARANTINE_COLUMNS), quarantine_table, "append")
     end = RL.utc_now()
     runs = outcome.groupBy("file_path").agg(F.count(F.when(~F.col("quarantined"), 1)).alias("row_count")).select(
@@ -174,4 +172,4 @@ def ingest_unlogged(spark: SparkSession, lines: DataFrame, table: str, log_table
     todo_files = lines.select("file_path").distinct().join(done, "file_path", "left_anti").checkpoint()
     todo = lines.join(broadcast_if_small(todo_files), "file_path", "left_semi")
     result = ingest_feed(spark, todo, table, "append", log_table=log_table)
-    return result, loaded_lines(todo, result)
+    return result, loaded_lines(todo, result, spark.table(table).schema)

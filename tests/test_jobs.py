@@ -216,3 +216,19 @@ def test_positions_match_sorting(spark):
     assert [got[("small", k)] for k in (2, 7, 9)] == [1, 2, 3]
     glob_pos = {r.k: r.pos for r in global_positions(df.where("g = 'big'"), "k").collect()}
     assert all(glob_pos[n * 3] == n + 1 for n in range(5000))
+
+
+def test_ingest_into_any_table(spark, ws):
+    from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
+    schema = StructType([StructField("code", StringType()), StructField("qty", IntegerType()),
+                         StructField("day", DateType())])
+    table = TB.create_table(spark, ws.table("other"), schema)
+    rows = [("a.csv", 1, "X,5,2025-01-02", 0), ("a.csv", 2, '"Y, z", -3 ,', 0),
+            ("b.csv", 1, "Q,five,2025-01-02", 1), ("c.csv", 1, "day,code", 2), ("c.csv", 2, "2025-03-04,W", 2)]
+    res = IN.ingest_feed(spark, feed(spark, rows), table)
+    got = sorted(spark.table(table).collect(), key=lambda r: r.code)
+    assert [(r.code, r.qty, r.day) for r in got] == [("X", 5, dt.date(2025, 1, 2)), ("Y, z", -3, None)]
+    status = {r.file_path: r.loadable for r in res.outcomes.collect()}
+    assert status == {"a.csv": True, "b.csv": False, "c.csv": False}
+    IN.ingest_feed(spark, feed(spark, rows), table, "truncate", by_header=True)
+    assert [(r.code, r.qty, r.day) for r in spark.table(table).collect()] == [("W", None, dt.date(2025, 3, 4))]
