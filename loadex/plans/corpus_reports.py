@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from loadex.sources.datasets import load
 
 TOP_WORDS = 10
+# Sketch size of distinct counts: 2^16 buckets, a relative standard error near 0.4%.
+HLL_LG_K = 16
 # Slices a corpus is split into before its final ranking.
 SALT_SLICES = 64
 
@@ -48,8 +50,11 @@ def corpus_word_case_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_distinct_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog estimate of distinct words over all corpora, and the exact corpus count."""
     words = load(spark, data_dir, "corpus_words")
-    return words.agg(F.approx_count_distinct("word", 0.005).alias("distinct_words"),
-                     F.count_distinct("corpus").alias("corpora"))
+    # the exact corpus count is a small grouped distinct; the word count is a sketch
+    per_corpus = words.groupBy("corpus").agg(F.hll_sketch_agg("word", HLL_LG_K).alias("_sketch"))
+    return per_corpus.agg(
+        F.hll_sketch_estimate(F.hll_union_agg("_sketch")).alias("distinct_words"),
+        F.count(F.lit(1)).alias("corpora"))
 
 
 CORPUS_WORD_TOTALS_SQL = """

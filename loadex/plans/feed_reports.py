@@ -116,15 +116,22 @@ def type_label_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.groupBy("label").agg(F.sum("feed_rows").alias("feed_rows"), F.sum("table_rows").alias("table_rows"))
 
 
+# Sketch size of distinct counts: 2^16 buckets, a relative standard error near 0.4%.
+HLL_LG_K = 16
+
+
 def distinct_event_ids_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """HyperLogLog estimates of distinct event ids: table and feed together, and table alone."""
+    """HyperLogLog estimates of distinct event ids: table and feed together, and table alone.
+
+    Each task builds a mergeable sketch, so the estimate costs one small row per task.
+    """
     stored = load(spark, data_dir, "loss_events").where(F.col("event_id").isNotNull()).select(
         "event_id", F.lit(True).alias("stored"))
     feed = _feed_ids(load(spark, data_dir, "feed_lines")).select("event_id", F.lit(False).alias("stored"))
-    rsd = 0.005
     return stored.unionByName(feed).agg(
-        F.approx_count_distinct("event_id", rsd).alias("distinct_ids"),
-        F.approx_count_distinct(F.when(F.col("stored"), F.col("event_id")), rsd).alias("stored_ids"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("event_id", HLL_LG_K)).alias("distinct_ids"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.col("stored"), F.col("event_id")), HLL_LG_K))
+        .alias("stored_ids"))
 
 
 def unlogged_files(spark: SparkSession, data_dir: str) -> DataFrame:
