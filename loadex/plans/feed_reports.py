@@ -161,3 +161,38 @@ FROM feed_lines
 WHERE file_path NOT IN (SELECT source_path FROM run_log WHERE job_type = 'DATA INGESTION')
 GROUP BY file_path
 """
+
+
+def late_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed files that landed after the business date in their path (``.../YYYY/MM/DD/...``).
+
+    One row per file whose path holds a date: that date, the arrival time and the
+    whole days between the path date and the UTC arrival date (positive when late).
+    """
+    heads = FD.file_heads(load(spark, data_dir, "feed_lines"))
+    parts = F.regexp_extract(F.col("file_path"), r"/(\d{4})/(\d{2})/(\d{2})/", 0)
+    path_date = F.try_to_date(F.regexp_replace(parts, "^/|/$", ""), "yyyy/MM/dd")
+    arrival_day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / F.lit(86400)).cast("int"))
+    dated = heads.select("file_path", path_date.alias("path_date"), "received_at", arrival_day.alias("_day"))
+    return dated.where(F.col("path_date").isNotNull()).select(
+        "file_path", "path_date", "received_at", F.datediff("_day", "path_date").alias("days_late"))
+
+
+def feed_daily_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of arrival: files, lines, files that would load, and bad lines."""
+    outcomes = FD.file_outcomes(FD.classify(load(spark, data_dir, "feed_lines")))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / F.lit(86400)).cast("int"))
+    return outcomes.groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).alias("files"), F.sum("lines").alias("lines"),
+        F.count(F.when(F.col("loadable"), 1)).alias("loadable_files"), F.sum("bad_lines").alias("bad_lines"))
+
+
+LATE_FEED_FILES_SQL = """
+WITH f AS (SELECT file_path, max(received_at) AS received_at FROM feed_lines GROUP BY file_path),
+d AS (SELECT file_path, received_at,
+             try_strptime(regexp_extract(file_path, '/(\\d{4}/\\d{2}/\\d{2})/', 1), '%Y/%m/%d')::DATE AS path_date
+      FROM f)
+SELECT file_path, path_date, received_at,
+       CAST(date_diff('day', path_date, CAST(timezone('UTC', received_at) AS DATE)) AS INTEGER) AS days_late
+FROM d WHERE path_date IS NOT NULL
+"""

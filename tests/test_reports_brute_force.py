@@ -164,3 +164,20 @@ def test_distinct_words_approx(spark, sf001):
     got = corpus_reports.corpus_distinct_words_approx(spark, sf001).first()
     assert abs(got.distinct_words - exact) <= 0.02 * exact
     assert got.corpora == len({r.corpus for r in rows})
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_daily_intake(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    files, arrival = files_of(spark, path)
+    want = defaultdict(lambda: [0, 0, 0, 0])
+    for p, lines in files.items():
+        bad = sum(R.line_status(line, i == 0) != "ok" for i, line in enumerate(lines))
+        w = want[arrival[p].date()]
+        w[0] += 1
+        w[1] += len(lines)
+        w[2] += bad == 0
+        w[3] += bad
+    got = {r.day: [r.files, r.lines, r.loadable_files, r.bad_lines]
+           for r in feed_reports.feed_daily_intake(spark, path).collect()}
+    assert got == dict(want)

@@ -17,6 +17,7 @@ CASES = [
     (corpus_reports.corpus_word_case_merge, corpus_reports.CORPUS_WORD_CASE_MERGE_SQL),
     (feed_reports.repeated_feed_lines, feed_reports.REPEATED_FEED_LINES_SQL),
     (feed_reports.unlogged_files, feed_reports.UNLOGGED_FILES_SQL),
+    (feed_reports.late_feed_files, feed_reports.LATE_FEED_FILES_SQL),
     (loss_reports.event_id_conflicts, loss_reports.EVENT_ID_CONFLICTS_SQL),
     (loss_reports.loss_event_dedup, loss_reports.LOSS_EVENT_DEDUP_SQL),
     (loss_reports.loss_totals_by_type, loss_reports.LOSS_TOTALS_BY_TYPE_SQL),
