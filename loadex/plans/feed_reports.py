@@ -70,11 +70,13 @@ def repeated_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def resent_file_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed files whose whole content equals an earlier file's; names that original.
 
-    A file's content is summarised by its line count and two independent 64-bit hash
-    sums over (position, raw line), so equal sequences of lines give equal
-    signatures. Positions are computed chunk by chunk, never a whole file per task.
+    Files are first grouped by line count and two independent 64-bit hash sums over
+    (position, raw line). Each candidate is then compared line by line with its
+    original, so only exactly equal files are reported. Positions are computed chunk
+    by chunk, never a whole file per task, and the comparison reads only the
+    candidate files and their originals.
     """
-    lines = load(spark, data_dir, "feed_lines")
+    lines = load(spark, data_dir, "feed_lines").select("file_path", "line_no", "line", "received_at")
     positioned = positions_within(lines.select("file_path", "line_no", "line"), "file_path", "line_no")
     h1 = F.xxhash64(F.lit("content-a"), F.col("pos"), F.col("line")).cast("decimal(20,0)")
     h2 = F.xxhash64(F.lit("content-b"), F.col("line"), F.col("pos")).cast("decimal(20,0)")
@@ -85,9 +87,18 @@ def resent_file_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     originals = sigs.groupBy("lines", "_s1", "_s2").agg(
         F.min_by("file_path", F.struct("received_at", "file_path")).alias("original_path"),
         F.count(F.lit(1)).alias("_members"))
-    return (sigs.join(originals.where(F.col("_members") > 1), ["lines", "_s1", "_s2"])
-            .where(F.col("file_path") != F.col("original_path"))
-            .select("file_path", "original_path", "lines"))
+    candidates = (sigs.join(originals.where(F.col("_members") > 1), ["lines", "_s1", "_s2"])
+                  .where(F.col("file_path") != F.col("original_path"))
+                  .select("file_path", "original_path", "lines")).checkpoint()
+    involved = candidates.select("file_path").union(candidates.select(F.col("original_path").alias("file_path")))
+    subset = lines.join(broadcast_if_small(involved.distinct()), "file_path", "left_semi")
+    pos2 = positions_within(subset.select("file_path", "line_no", "line"), "file_path", "line_no")
+    copy = pos2.join(broadcast_if_small(candidates.select("file_path", "original_path")), "file_path")
+    orig = pos2.select(F.col("file_path").alias("original_path"), "pos", F.col("line").alias("_orig_line"))
+    differing = (copy.join(orig, ["original_path", "pos"], "left")
+                 .where(~F.col("line").eqNullSafe(F.col("_orig_line")))
+                 .select("file_path").distinct())
+    return candidates.join(differing, "file_path", "left_anti")
 
 
 def _feed_ids(lines: DataFrame) -> DataFrame:

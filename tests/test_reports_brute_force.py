@@ -181,3 +181,18 @@ def test_daily_intake(spark, data_root, folder):
     got = {r.day: [r.files, r.lines, r.loadable_files, r.bad_lines]
            for r in feed_reports.feed_daily_intake(spark, path).collect()}
     assert got == dict(want)
+
+
+def test_resent_files_small_cases(spark, tmp_path):
+    import datetime as dt
+    t0, t1 = dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 2)
+    rows = ([("a.csv", n, x, t1) for n, x in [(1, "p"), (2, "q"), (3, "r")]]
+            + [("b.csv", n, x, t0) for n, x in [(10, "p"), (20, "q"), (30, "r")]]   # same text, earlier
+            + [("c.csv", n, x, t1) for n, x in [(1, "q"), (2, "p"), (3, "r")]]      # other order
+            + [("d.csv", n, x, t0) for n, x in [(5, "p"), (6, "q"), (7, "r")]]      # tie on time: path decides
+            + [("e.csv", n, x, t1) for n, x in [(1, "p\r"), (2, "q"), (3, "r")]])   # carriage return differs
+    spark.createDataFrame(rows, "file_path string, line_no bigint, line string, received_at timestamp") \
+        .write.parquet(str(tmp_path / "feed_lines.parquet"))
+    got = {(r.file_path, r.original_path, r.lines)
+           for r in feed_reports.resent_file_detection(spark, str(tmp_path)).collect()}
+    assert got == {("a.csv", "b.csv", 3), ("d.csv", "b.csv", 3)}
