@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loadex.operators import bulk as B
 from loadex.operators.inserts import checked_inserts
 from loadex.sources.datasets import load
-from tests import reference as R
+from tests import plain_rules as R
 
 
 def python_bulk(content: str, header: bool):

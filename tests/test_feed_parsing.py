@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadex.operators import feed as FD
 from loadex.sources.datasets import load
-from tests import reference as R
+from tests import plain_rules as R
 
 COLS = "file_path string, line_no bigint, line string, received_at timestamp"
 

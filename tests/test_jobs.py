@@ -17,7 +17,7 @@ from loadex.schemas import INSERT_ONCE_TARGET, INSERT_TARGET, LOSS_EVENT, RUN_LO
 from loadex.session import Workspace
 from loadex.sources import files as FS
 from loadex.sources import tables as TB
-from tests import reference as R
+from tests import plain_rules as R
 
 T0 = dt.datetime(2025, 3, 1, 12, 0, 0)
 

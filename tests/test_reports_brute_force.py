@@ -1,4 +1,4 @@
-"""Reports without reference SQL, compared with plain-Python computations over the tables."""
+"""Reports without SQL, compared with plain-Python computations over the tables."""
 
 import json
 from collections import Counter, defaultdict
@@ -7,7 +7,7 @@ import pytest
 
 from loadex.plans import corpus_reports, feed_reports, insert_reports
 from loadex.sources.datasets import load
-from tests import reference as R
+from tests import plain_rules as R
 
 FOLDERS = ["sf0.01", "odd"]
 NAMES = ["EVENT_DESC", "EVENT_ID", "EVENT_LOSS_AMT", "EVENT_TYPE"]

@@ -1,4 +1,4 @@
-"""Each report with reference SQL is compared with DuckDB over the same Parquet tables."""
+"""Each report that has SQL is compared with DuckDB running it over the same Parquet tables."""
 
 import datetime as dt
 import glob
