@@ -12,7 +12,7 @@ from loadex.sources.datasets import load
 DISTINCT_CORPORA_SQL = "SELECT DISTINCT corpus FROM corpus_words"
 
 # Corpora having a word counted more than a bound threshold; :wordCount is bound, not pasted.
-CORPORA_ABOVE_COUNT_SQL = "SELECT DISTINCT corpus FROM corpus_words WHERE word_count > :wordCount"
+CORPORA_ABOVE_COUNT_SQL = "SELECT DISTINCT corpus FROM corpus_words WHERE word_count > CAST(:wordCount AS BIGINT)"
 
 DEFAULT_WORD_COUNT = 5
 

@@ -232,3 +232,19 @@ def test_ingest_into_any_table(spark, ws):
     assert status == {"a.csv": True, "b.csv": False, "c.csv": False}
     IN.ingest_feed(spark, feed(spark, rows), table, "truncate", by_header=True)
     assert [(r.code, r.qty, r.day) for r in spark.table(table).collect()] == [("W", None, dt.date(2025, 3, 4))]
+
+
+def test_csv_text_loads(spark, ws):
+    from loadex.plans import bulk_load as BL
+    from loadex.schemas import SINGLE_STRING
+    table = TB.create_table(spark, ws.table("strings"), SINGLE_STRING)
+    assert BL.load_csv_text(spark, "StringValue1\nStringValue2", table) == 2
+    assert BL.load_csv_text(spark, '"a, b"\r\n"multi\nline"\n""\n', table) == 3
+    assert sorted(r[0] for r in spark.table(table).collect()) == sorted(
+        ["StringValue1", "StringValue2", "a, b", "multi\nline", ""])
+    with pytest.raises(ValueError):
+        BL.load_csv_text(spark, 'x,y\n', table)
+    other = new_loss_table(spark, ws, "t2")
+    assert BL.load_csv_text(spark, '1,"d",t,2.505\n2,,,\n', other) == 2
+    assert sorted((r.event_id, r.event_loss_amt) for r in spark.table(other).collect()) == [
+        (1, Decimal("2.51")), (2, None)]
