@@ -10,6 +10,7 @@ from loadex.operators import feed as FD
 from loadex.operators.joins import broadcast_if_small
 from loadex.operators.positions import positions_within
 from loadex.schemas import INGESTION, LOSS_COLUMNS
+from loadex.session import scratch_root
 from loadex.sources.datasets import load
 
 
@@ -76,6 +77,7 @@ def resent_file_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     by chunk, never a whole file per task, and the comparison reads only the
     candidate files and their originals.
     """
+    scratch_root(spark)
     lines = load(spark, data_dir, "feed_lines").select("file_path", "line_no", "line", "received_at")
     positioned = positions_within(lines.select("file_path", "line_no", "line"), "file_path", "line_no")
     h1 = F.xxhash64(F.lit("content-a"), F.col("pos"), F.col("line")).cast("decimal(20,0)")

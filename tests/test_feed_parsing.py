@@ -1,7 +1,6 @@
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from loadex.operators import feed as FD
 from loadex.sources.datasets import load
