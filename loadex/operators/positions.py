@@ -42,6 +42,7 @@ def global_positions(df: DataFrame, order: str, out: str = "pos") -> DataFrame:
     sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    # one row per range partition
     return (numbered.join(F.broadcast(offsets), "_part")
             .withColumn(out, (F.col("_offset") + F.col("_local")).cast("bigint"))
             .drop("_part", "_local", "_offset"))

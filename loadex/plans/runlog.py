@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadex.operators.joins import broadcast_if_small
 from loadex.schemas import RUN_LOG, SOURCE_CSV
 
 
@@ -46,7 +47,9 @@ def log_runs(log_table: str | None, rows: DataFrame) -> int:
     if log_table is None:
         return 0
     spark = rows.sparkSession
-    logged = spark.table(log_table).select("job_id")
+    # probe the log with this run's few job ids instead of shuffling the whole log
+    ids = broadcast_if_small(rows.select("job_id").distinct())
+    logged = spark.table(log_table).select("job_id").join(ids, "job_id", "left_semi")
     fresh = rows.join(logged, "job_id", "left_anti").select(*[f.name for f in RUN_LOG.fields])
     fresh.write.insertInto(log_table)
     return 1

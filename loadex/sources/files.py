@@ -138,6 +138,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_order"), "value")
     firsts = (lines.where(F.col("_block") == 0).groupBy("file_path")
               .agg(F.min("_order").alias("_first")))
+    # one row per file read
     joined = lines.join(F.broadcast(firsts), "file_path", "left")
     return joined.select("file_path", F.col("value").alias("line"),
                          F.coalesce(F.col("_order") == F.col("_first"), F.lit(False)).alias("is_header"))

@@ -7,10 +7,11 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from loadex.operators import feed as FD
 from loadex.plans import runlog as RL
-from loadex.schemas import INGESTION, LOSS_COLUMNS
+from loadex.schemas import INGESTION
 from loadex.streaming import sinks as S
 
 
@@ -32,7 +33,7 @@ def start_file_ingest(lines: DataFrame, table: str, rejects_table: str, checkpoi
                       log_table: str | None = None, path_of=None, available_now: bool = True) -> StreamingQuery:
     """Load each landed file by position: all its lines when every line is good, else none.
 
-    ``table`` has ``file_path`` plus the loss-event columns plus ``batch_id``;
+    ``table`` has ``file_path``, the columns the files bind to by position, and ``batch_id``;
     ``rejects_table`` has ``file_path, lines, bad_lines`` plus ``batch_id``. One run is
     logged per loaded file under a job id fixed by the stream, batch and path, so a
     replayed batch does not log twice. ``path_of`` maps the reader's file URI to the
@@ -44,10 +45,13 @@ def start_file_ingest(lines: DataFrame, table: str, rejects_table: str, checkpoi
         batch = batch.withColumn("line_no", F.monotonically_increasing_id())
         if path_of is not None:
             batch = batch.withColumn("file_path", path_of(F.col("file_path")))
-        classified = FD.classify(batch).persist()
+        target = spark.table(table).schema
+        schema = StructType([f for f in target.fields if f.name not in ("file_path", S.BATCH_COLUMN)])
+        classified = FD.classify(batch, schema).persist()
         outcomes = FD.file_outcomes(classified).persist()
-        good = outcomes.where("loadable").select("file_path")
-        rows = classified.join(F.broadcast(good), "file_path", "left_semi").select("file_path", *LOSS_COLUMNS)
+        # at most files_per_batch rows: the files of one micro-batch
+        good = F.broadcast(outcomes.where("loadable").select("file_path"))
+        rows = classified.join(good, "file_path", "left_semi").select("file_path", *schema.fieldNames())
         S.overwrite_batch(rows, table, batch_id)
         S.overwrite_batch(outcomes.where(~F.col("loadable")).select("file_path", "lines", "bad_lines"),
                           rejects_table, batch_id)
