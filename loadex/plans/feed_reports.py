@@ -33,7 +33,11 @@ def feed_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feed file: line counts, blank and bad lines, header presence, CRLF endings, loadability."""
+    """Per feed file: line counts, blank and bad lines, header presence, CRLF endings, loadability.
+
+    One partial aggregate over the classified lines; the first line (for the header
+    test) is picked in the same pass.
+    """
     lines = load(spark, data_dir, "feed_lines")
     per_file = FD.classify(lines).groupBy("file_path").agg(
         F.max("received_at").alias("received_at"),
@@ -41,11 +45,11 @@ def feed_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(F.col("status") == "blank", 1)).alias("blank_lines"),
         F.count(F.when(F.col("status") != "ok", 1)).alias("bad_lines"),
         F.bool_and(F.col("line").endswith("\r")).alias("crlf"),
-    )
-    heads = FD.file_heads(lines).select("file_path", FD.has_header(F.col("first_line")).alias("has_header"))
-    return per_file.join(heads, "file_path").select(
-        "file_path", "received_at", "lines", "blank_lines", "bad_lines", "has_header", "crlf",
-        (F.col("bad_lines") == 0).alias("loadable"))
+        F.min_by("line", "line_no").alias("_first"))
+    first = T.strip_cr(T.strip_bom(F.col("_first")))
+    return per_file.select(
+        "file_path", "received_at", "lines", "blank_lines", "bad_lines", FD.has_header(first).alias("has_header"),
+        "crlf", (F.col("bad_lines") == 0).alias("loadable"))
 
 
 def header_layout_census(spark: SparkSession, data_dir: str) -> DataFrame:
