@@ -52,6 +52,15 @@ def test_append_and_missing_target(spark, ws):
         TB.write_table(losses(spark, SAMPLE), table, "replace")
 
 
+def test_failed_append_changes_nothing(spark, ws):
+    table = new_loss_table(spark, ws, "t", SAMPLE)
+    boom = losses(spark, SAMPLE).withColumn("event_id", F.when(F.col("event_id") == 3, F.raise_error("boom"))
+                                            .otherwise(F.col("event_id")).cast("bigint"))
+    with pytest.raises(Exception):
+        TB.write_table(boom, table, "append")
+    assert spark.table(table).count() == len(SAMPLE)
+
+
 def test_replace_keeps_old_rows_on_failure(spark, ws):
     table = new_loss_table(spark, ws, "t", SAMPLE)
     boom = losses(spark, SAMPLE).withColumn("event_id", F.when(F.col("event_id") == 3, F.raise_error("boom"))
