@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadex.functions import csvtext as T
@@ -72,35 +72,38 @@ def repeated_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
             .select(F.col("text").alias("line"), "occurrences", "files"))
 
 
+def _content_groups(files: DataFrame, sig_a: Column, sig_b: Column) -> DataFrame:
+    """Files grouped by line count and two hash sums; groups of one are dropped."""
+    sigs = files.groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(sig_a.cast("decimal(20,0)")).alias("_s1"),
+        F.sum(sig_b.cast("decimal(20,0)")).alias("_s2"), F.max("received_at").alias("received_at"))
+    groups = sigs.groupBy("lines", "_s1", "_s2").agg(
+        F.min_by("file_path", F.struct("received_at", "file_path")).alias("original_path"),
+        F.count(F.lit(1)).alias("_members"))
+    return sigs.join(groups.where(F.col("_members") > 1), ["lines", "_s1", "_s2"])
+
+
 def resent_file_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed files whose whole content equals an earlier file's; names that original.
 
-    Files are first grouped by line count and two independent 64-bit hash sums over
-    (position, raw line). Each candidate is then compared line by line with its
-    original, so only exactly equal files are reported. Positions are computed chunk
-    by chunk, never a whole file per task, and the comparison reads only the
-    candidate files and their originals.
+    Three narrowing steps, so the cost follows the resent data, not the whole feed:
+    files with equal line counts and equal multisets of lines (order-free hash sums,
+    one partial aggregate, no sort); among those, equal sequences (hash sums over
+    position and line, positions numbered chunk by chunk); finally each candidate is
+    compared line by line with its original.
     """
     scratch_root(spark)
     lines = load(spark, data_dir, "feed_lines").select("file_path", "line_no", "line", "received_at")
-    positioned = positions_within(lines.select("file_path", "line_no", "line"), "file_path", "line_no")
-    h1 = F.xxhash64(F.lit("content-a"), F.col("pos"), F.col("line")).cast("decimal(20,0)")
-    h2 = F.xxhash64(F.lit("content-b"), F.col("line"), F.col("pos")).cast("decimal(20,0)")
-    sigs = positioned.groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum(h1).alias("_s1"), F.sum(h2).alias("_s2"))
-    arrival = lines.groupBy("file_path").agg(F.max("received_at").alias("received_at"))
-    sigs = sigs.join(arrival, "file_path")
-    originals = sigs.groupBy("lines", "_s1", "_s2").agg(
-        F.min_by("file_path", F.struct("received_at", "file_path")).alias("original_path"),
-        F.count(F.lit(1)).alias("_members"))
-    candidates = (sigs.join(originals.where(F.col("_members") > 1), ["lines", "_s1", "_s2"])
-                  .where(F.col("file_path") != F.col("original_path"))
+    same_lines = _content_groups(lines, F.xxhash64(F.lit("bag-a"), "line"), F.xxhash64(F.lit("bag-b"), "line"))
+    maybe = broadcast_if_small(same_lines.select("file_path"))
+    subset = lines.join(maybe, "file_path", "left_semi")
+    positioned = positions_within(subset, "file_path", "line_no").persist()
+    same_order = _content_groups(positioned, F.xxhash64(F.lit("seq-a"), "pos", "line"),
+                                 F.xxhash64(F.lit("seq-b"), "line", "pos"))
+    candidates = (same_order.where(F.col("file_path") != F.col("original_path"))
                   .select("file_path", "original_path", "lines")).checkpoint()
-    involved = candidates.select("file_path").union(candidates.select(F.col("original_path").alias("file_path")))
-    subset = lines.join(broadcast_if_small(involved.distinct()), "file_path", "left_semi")
-    pos2 = positions_within(subset.select("file_path", "line_no", "line"), "file_path", "line_no")
-    copy = pos2.join(broadcast_if_small(candidates.select("file_path", "original_path")), "file_path")
-    orig = pos2.select(F.col("file_path").alias("original_path"), "pos", F.col("line").alias("_orig_line"))
+    copy = positioned.join(broadcast_if_small(candidates.select("file_path", "original_path")), "file_path")
+    orig = positioned.select(F.col("file_path").alias("original_path"), "pos", F.col("line").alias("_orig_line"))
     differing = (copy.join(orig, ["original_path", "pos"], "left")
                  .where(~F.col("line").eqNullSafe(F.col("_orig_line")))
                  .select("file_path").distinct())
