@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadex.functions.records import check_records
@@ -46,17 +46,16 @@ def new_rows(batch: DataFrame, stored_ids: DataFrame) -> DataFrame:
 def with_request_key(rows: DataFrame) -> DataFrame:
     """Add ``request_key``, the identity a stored row keeps for replays.
 
-    A row with an insert id is keyed by it. A row without one is keyed by its arrival
-    time and record text plus its ordinal among identical requests, so a replayed
-    request matches what it stored before while true repeats are all kept.
+    A row with an insert id is keyed by it. A row without one is keyed by a hash of
+    its arrival time and record text: byte-identical anonymous requests share a key,
+    arrive in the same batch (batches split by arrival time) and are all stored,
+    while a replay of that batch finds the key and stores none of them again. No
+    window or ordering is needed, so a flood of identical requests is no hot spot.
     """
     anon = F.concat_ws("|", F.col("received_at").cast("string"), F.coalesce(F.col("record"), F.lit("")))
-    ordinal = F.row_number().over(Window.partitionBy("received_at", "record").orderBy("received_at"))
-    keyed_anon = rows.where(F.col("row_id").isNull()).withColumn(
-        "request_key", F.concat(F.lit("anon:"), F.sha2(anon, 256), F.lit(":"), ordinal.cast("string")))
-    keyed_ids = rows.where(F.col("row_id").isNotNull()).withColumn(
-        "request_key", F.concat(F.lit("id:"), F.col("row_id")))
-    return keyed_ids.unionByName(keyed_anon)
+    key = F.when(F.col("row_id").isNotNull(), F.concat(F.lit("id:"), F.col("row_id"))).otherwise(
+        F.concat(F.lit("anon:"), F.sha2(anon, 256)))
+    return rows.withColumn("request_key", key)
 
 
 def unseen(batch: DataFrame, stored: DataFrame) -> DataFrame:
