@@ -20,6 +20,7 @@ from loadex.operators.joins import broadcast_if_small
 from loadex.plans import runlog as RL
 from loadex.schemas import INGESTION, LOSS_EVENT
 from loadex.session import scratch_root
+from loadex.sources import files as FS
 from loadex.sources import tables as TB
 
 
@@ -109,6 +110,13 @@ def ingest_feed(spark: SparkSession, lines: DataFrame, table: str, mode: str = "
     return result
 
 
+def ingest_path(spark: SparkSession, path: str, table: str, mode: str = "append", by_header: bool = False,
+                log_table: str | None = None, on_bad: str = "report") -> IngestResult:
+    """Load the CSV files under ``path`` into ``table`` (see :func:`ingest_feed`)."""
+    TB.check_mode(mode)
+    return ingest_feed(spark, FS.read_feed(spark, path), table, mode, by_header, log_table, on_bad)
+
+
 def not_yet_ingested(lines: DataFrame, run_log: DataFrame) -> DataFrame:
     """Lines of files that have no ingest run in the log (exact path match)."""
     done = run_log.where(F.col("job_type") == INGESTION).select(F.col("source_path").alias("file_path")).distinct()

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadex.functions import csvtext as T
+from loadex.operators.joins import broadcast_if_small
 
 EXPORT_SUFFIX = ".CSV"
 
@@ -28,6 +29,32 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
             .select(F.col("_metadata.file_path").alias("file_path"), "value"))
 
 
+# Bits of a line number that hold the line's row index within its input split.
+_ROW_BITS = 33
+
+
+def read_feed(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Text files under ``path`` as feed lines: ``file_path, line_no, line, received_at``.
+
+    Lines end at LF only, so a carriage return stays at the end of its line (framing
+    removes it later). ``line_no`` increases in file order even when a file is read
+    as several splits: the split's rank within its file (from a small per-split
+    table) is placed above the row's index within the split. ``received_at`` is the
+    file's modification time.
+    """
+    lines = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
+             .select(F.col("_metadata.file_path").alias("file_path"),
+                     F.col("_metadata.file_block_start").alias("_block"),
+                     F.col("_metadata.file_modification_time").alias("received_at"),
+                     F.monotonically_increasing_id().alias("_row"), F.col("value").alias("line")))
+    blocks = lines.select("file_path", "_block").distinct()
+    ranked = blocks.withColumn("_rank", F.dense_rank().over(Window.partitionBy("file_path").orderBy("_block")))
+    row_in_split = F.col("_row").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    line_no = F.shiftleft((F.col("_rank") - 1).cast("bigint"), _ROW_BITS) + row_in_split
+    joined = lines.join(broadcast_if_small(ranked), ["file_path", "_block"])
+    return joined.select("file_path", line_no.alias("line_no"), "line", "received_at")
+
+
 def list_files(spark: SparkSession, path: str | list[str]) -> list[str]:
     """Paths of all files under ``path`` (recursively), as the file index lists them."""
     return spark.read.option("recursiveFileLookup", "true").text(path).inputFiles()

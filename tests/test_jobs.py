@@ -257,3 +257,31 @@ def test_csv_text_loads(spark, ws):
     assert BL.load_csv_text(spark, '1,"d",t,2.505\n2,,,\n', other) == 2
     assert sorted((r.event_id, r.event_loss_amt) for r in spark.table(other).collect()) == [
         (1, Decimal("2.51")), (2, None)]
+
+
+def test_ingest_from_files(spark, ws, tmp_path):
+    # made-up feed files for the test
+    (tmp_path / "pos.csv").write_bytes("﻿1,a,T,1.5\r\n2,\"b,c\",T,2\r\n".encode("utf-8"))
+    (tmp_path / "bad.csv").write_bytes(b"3,a\n")
+    (tmp_path / "sub").mkdir()
+    (tmp_path / "sub" / "head.csv").write_bytes(b"event_type,event_id\nZ,9\n")
+    lines = FS.read_feed(spark, str(tmp_path))
+    got = sorted((r.file_path.rsplit("/", 1)[1], r.line) for r in lines.collect())
+    assert ("pos.csv", "2,\"b,c\",T,2\r") in got and len(got) == 5
+    table = new_loss_table(spark, ws, "t")
+    res = IN.ingest_path(spark, str(tmp_path), table)
+    assert res.loaded_files == 1
+    assert sorted(r.event_id for r in spark.table(table).collect()) == [1, 2]
+    IN.ingest_path(spark, str(tmp_path), table, by_header=True)
+    assert sorted(r.event_id for r in spark.table(table).collect()) == [1, 2, 9]
+
+
+def test_read_feed_orders_lines_across_splits(spark, tmp_path):
+    big = tmp_path / "big.csv"
+    big.write_text("".join(f"{i},line {i},T,1\n" for i in range(40000)), encoding="utf-8")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        rows = FS.read_feed(spark, str(big)).orderBy("line_no").select("line").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [r.line for r in rows] == [f"{i},line {i},T,1" for i in range(40000)]
