@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loadex.functions import csvtext as T
 from loadex.operators.joins import broadcast_if_small
+from loadex.operators.records import assemble_records
 
 EXPORT_SUFFIX = ".CSV"
 
@@ -142,20 +143,15 @@ def write_shards(lines: DataFrame, target: str, header: str, shards: int) -> lis
 
 
 def read_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Records of written CSV files: ``file_path``, ``record``, ``is_header``.
+    """Records of exported CSV files: ``file_path``, ``record``, ``is_header``.
 
-    The first line of each file is its header, taken literally; the rest split into
-    RFC 4180 records, so a quoted line break stays inside its record.
+    The first line of each file is its header, taken literally; the rest are RFC 4180
+    records, so a quoted line break stays inside its record. Lines are read in
+    parallel, also within one large file, and only multi-line records are regrouped.
+    Meant for files this library wrote, whose quoting is well formed.
     """
-    files = read_files(spark, path)
-    header = F.substring_index(F.col("content"), "\n", 1)
-    rest = F.when(F.instr(F.col("content"), "\n") > 0,
-                  F.expr("substring(content, instr(content, '\n') + 1)")).otherwise(F.lit(""))
-    staged = files.select("file_path", header.alias("_header"), T.rfc_records(rest).alias("_records"))
-    heads = staged.select("file_path", F.col("_header").alias("record"), F.lit(True).alias("is_header"))
-    bodies = staged.select("file_path", F.explode("_records").alias("record")).select(
-        "file_path", T.strip_line_end(F.col("record")).alias("record"), F.lit(False).alias("is_header"))
-    return heads.unionByName(bodies)
+    records = assemble_records(read_feed(spark, path), header_line=True)
+    return records.select("file_path", "record", "is_header")
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

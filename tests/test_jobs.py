@@ -285,3 +285,17 @@ def test_read_feed_orders_lines_across_splits(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert [r.line for r in rows] == [f"{i},line {i},T,1" for i in range(40000)]
+
+
+def test_records_span_lines_and_splits(spark, tmp_path):
+    rows = [(i, f"line {i}" + ("\nmore, \"quoted\"\r\nend" if i % 7 == 0 else ""), "T", Decimal("1.00"))
+            for i in range(3000)]
+    lines = [r.line for r in to_lines(losses(spark, rows), "quoted").collect()]
+    (tmp_path / "x.CSV").write_text("HEAD,\"ER\n" + "\n".join(lines) + "\n", encoding="utf-8", newline="")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        got = FS.read_records(spark, str(tmp_path / "x.CSV")).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [r.record for r in got if r.is_header] == ['HEAD,"ER']
+    assert sorted(r.record for r in got if not r.is_header) == sorted(lines)
