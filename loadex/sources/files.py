@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadex.functions import csvtext as T
@@ -56,6 +56,11 @@ def read_feed(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return joined.select("file_path", line_no.alias("line_no"), "line", "received_at")
 
 
+def path_key(path: Column) -> Column:
+    """A file URI in one spelling: ``file:/x``, ``file:///x`` and ``/x`` compare equal."""
+    return F.regexp_replace(path, "^file:/+", "/")
+
+
 def list_files(spark: SparkSession, path: str | list[str]) -> list[str]:
     """Paths of all files under ``path`` (recursively), as the file index lists them."""
     return spark.read.option("recursiveFileLookup", "true").text(path).inputFiles()
@@ -70,9 +75,7 @@ def read_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     texts = (spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
              .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("content")))
     listed = spark.createDataFrame([(p,) for p in list_files(spark, path)], "listed string")
-    norm = F.regexp_replace(F.col("listed"), "^file:/+", "/")
-    texts = texts.withColumn("_key", F.regexp_replace(F.col("file_path"), "^file:/+", "/"))
-    joined = listed.join(texts, norm == F.col("_key"), "left")
+    joined = listed.join(texts, path_key(F.col("listed")) == path_key(F.col("file_path")), "left")
     return joined.select(F.col("listed").alias("file_path"), F.coalesce("content", F.lit("")).alias("content"))
 
 

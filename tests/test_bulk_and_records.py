@@ -1,4 +1,5 @@
 import csv
+from collections import Counter
 import io
 from decimal import Decimal
 
@@ -111,3 +112,34 @@ def test_record_edge_cases(spark):
         assert got[str(i)].reason == want, rec
     assert got["0"].bytes_field == bytes.fromhex("0A0D0D0E0D") and got["0"].string_field == "Hello, World!"
     assert got["12"].string_field == "café"
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_line_parallel_load_matches_whole_file_parse(spark, data_root, folder, tmp_path):
+    from loadex.plans import bulk_load as BL
+    from loadex.schemas import LOSS_EVENT
+    from loadex.session import Workspace
+    from loadex.sources import tables as TB
+    files = load(spark, f"{data_root}/{folder}", "bulk_files")
+    rows = files.collect()
+    for r in rows:
+        target = tmp_path / r.file_path
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(r.content.encode("utf-8"))
+    whole = B.parse_files(files, B.header_flag_by_folder(F.col("file_path")))
+    want_flags = {r.file_path: (r.malformed, r.records) for r in whole.per_file.collect()}
+    want_rows = Counter(tuple(r)[1:] for r in whole.loaded_rows().collect())
+    ws = Workspace(spark, "lp")
+    table = TB.create_table(spark, ws.table("t"), LOSS_EVENT)
+    got_flags = {}
+    for sub, header in (("with_header", True), ("no_header", False)):
+        folder_path = next(tmp_path.rglob(sub), None)
+        if folder_path is None:
+            continue
+        res = BL.load_csv_path(spark, str(folder_path), table, header=header, on_bad="report")
+        for r in res.per_file.collect():
+            rel = r.file_path.split(str(tmp_path) + "/", 1)[1]
+            got_flags[rel] = (r.malformed, r.records)
+    assert got_flags == want_flags
+    got_rows = Counter(tuple(r) for r in spark.table(table).collect())
+    assert got_rows == want_rows
