@@ -145,16 +145,42 @@ def write_shards(lines: DataFrame, target: str, header: str, shards: int) -> lis
     return paths
 
 
+# Largest file (bytes) parsed whole inside one row; larger files are read line-parallel.
+WHOLE_FILE_BYTES = 64 * 1024 * 1024
+
+
+def largest_file_bytes(spark: SparkSession, path: str | list[str]) -> int:
+    """Size of the largest file under ``path``, from the file listing (no data is read)."""
+    fs, _, jvm = _fs(spark, path if isinstance(path, str) else path[0])
+    largest = 0
+    for p in [path] if isinstance(path, str) else path:
+        it = fs.listFiles(jvm.org.apache.hadoop.fs.Path(p), True)
+        while it.hasNext():
+            largest = max(largest, it.next().getLen())
+    return largest
+
+
 def read_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Records of exported CSV files: ``file_path``, ``record``, ``is_header``.
 
     The first line of each file is its header, taken literally; the rest are RFC 4180
-    records, so a quoted line break stays inside its record. Lines are read in
-    parallel, also within one large file, and only multi-line records are regrouped.
-    Meant for files this library wrote, whose quoting is well formed.
+    records, so a quoted line break stays inside its record. Files up to
+    :data:`WHOLE_FILE_BYTES` are split inside one row each; larger files are read
+    line-parallel (many tasks per file), regrouping only multi-line records. Meant for
+    files this library wrote, whose quoting is well formed.
     """
-    records = assemble_records(read_feed(spark, path), header_line=True)
-    return records.select("file_path", "record", "is_header")
+    if largest_file_bytes(spark, path) > WHOLE_FILE_BYTES:
+        records = assemble_records(read_feed(spark, path), header_line=True)
+        return records.select("file_path", "record", "is_header")
+    files = read_files(spark, path)
+    header = F.substring_index(F.col("content"), "\n", 1)
+    rest = F.when(F.instr(F.col("content"), "\n") > 0,
+                  F.expr("substring(content, instr(content, '\\n') + 1)")).otherwise(F.lit(""))
+    staged = files.select("file_path", header.alias("_header"), T.rfc_records(rest).alias("_records"))
+    heads = staged.select("file_path", F.col("_header").alias("record"), F.lit(True).alias("is_header"))
+    bodies = staged.select("file_path", F.explode("_records").alias("record")).select(
+        "file_path", T.strip_line_end(F.col("record")).alias("record"), F.lit(False).alias("is_header"))
+    return heads.unionByName(bodies)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

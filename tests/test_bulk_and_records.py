@@ -136,7 +136,7 @@ def test_line_parallel_load_matches_whole_file_parse(spark, data_root, folder, t
         folder_path = next(tmp_path.rglob(sub), None)
         if folder_path is None:
             continue
-        res = BL.load_csv_path(spark, str(folder_path), table, header=header, on_bad="report")
+        res = BL.load_csv_lines_parallel(spark, str(folder_path), table, header=header, on_bad="report")
         for r in res.per_file.collect():
             rel = r.file_path.split(str(tmp_path) + "/", 1)[1]
             got_flags[rel] = (r.malformed, r.records)
