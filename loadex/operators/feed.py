@@ -108,7 +108,12 @@ def classify(lines: DataFrame, schema: StructType = LOSS_EVENT) -> DataFrame:
     ``status`` is 'ok', a line failure (blank, open_quote, too_few_fields) or the
     first column, in schema order, whose value does not convert.
     """
-    typed = cast_to_schema(bind_by_position(frame(lines), len(schema.fields)), schema)
+    return classify_framed(frame(lines), schema)
+
+
+def classify_framed(framed: DataFrame, schema: StructType = LOSS_EVENT) -> DataFrame:
+    """As :func:`classify` for text already in a ``framed`` column."""
+    typed = cast_to_schema(bind_by_position(framed, len(schema.fields)), schema)
     reasons = failure_reasons(schema)
     failed = None
     for f in schema.fields:

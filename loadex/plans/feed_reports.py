@@ -207,6 +207,31 @@ def feed_daily_intake(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(F.col("loadable"), 1)).alias("loadable_files"), F.sum("bad_lines").alias("bad_lines"))
 
 
+def feed_line_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records broken over two physical lines, rejoined and checked.
+
+    Candidates are consecutive lines of a file (by position) that each hold an odd
+    number of quotes once escaped quotes (\\") are set aside: the first leaves a
+    quoted value open, the second closes it. Each pair is rejoined with a line break
+    and classified by the positional rules. One row per pair: file path, both line
+    numbers, the rejoined record and its status ('ok' when the repair yields a
+    loadable record). Work is per line and per pair; no run of lines is gathered.
+    """
+    lines = FD.frame(load(spark, data_dir, "feed_lines"))
+    odd = (F.length(F.regexp_replace("framed", r'\\"|[^"]', "")) % 2) == 1
+    marked = lines.select("file_path", "line_no", "framed", odd.alias("_odd"))
+    positioned = positions_within(marked, "file_path", "line_no")
+    a = positioned.where("_odd").select("file_path", F.col("line_no").alias("first_line_no"),
+                                        F.col("framed").alias("_a"), (F.col("pos") + 1).alias("_next"))
+    b = positioned.where("_odd").select("file_path", F.col("line_no").alias("second_line_no"),
+                                        F.col("framed").alias("_b"), F.col("pos").alias("_next"))
+    pairs = a.join(b, ["file_path", "_next"]).select(
+        "file_path", "first_line_no", "second_line_no", F.concat_ws("\n", "_a", "_b").alias("framed"))
+    checked = FD.classify_framed(pairs)
+    return checked.select("file_path", "first_line_no", "second_line_no", F.col("framed").alias("record"),
+                          "status")
+
+
 LATE_FEED_FILES_SQL = """
 WITH f AS (SELECT file_path, max(received_at) AS received_at FROM feed_lines GROUP BY file_path),
 d AS (SELECT file_path, received_at,

@@ -196,3 +196,26 @@ def test_resent_files_small_cases(spark, tmp_path):
     got = {(r.file_path, r.original_path, r.lines)
            for r in feed_reports.resent_file_detection(spark, str(tmp_path)).collect()}
     assert got == {("a.csv", "b.csv", 3), ("d.csv", "b.csv", 3)}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_line_repairs(spark, data_root, folder):
+    import re
+    path = f"{data_root}/{folder}"
+    raw = defaultdict(list)
+    for r in load(spark, path, "feed_lines").collect():
+        raw[r.file_path].append((r.line_no, r.line))
+    want = set()
+    for p, rows in raw.items():
+        rows.sort()
+        framed = [(n, R.frame(line, i == 0)) for i, (n, line) in enumerate(rows)]
+
+        def odd(t):
+            return len(re.sub(r'\\"|[^"]', "", t)) % 2 == 1
+        for (n1, a), (n2, b) in zip(framed, framed[1:]):
+            if odd(a) and odd(b):
+                joined = a + "\n" + b
+                want.add((p, n1, n2, joined, R.line_status(joined, False)))
+    got = {tuple(r) for r in feed_reports.feed_line_repairs(spark, path).collect()}
+    assert got == want
+    assert any(s == "ok" for *_, s in want) or not want
