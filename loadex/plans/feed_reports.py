@@ -220,7 +220,9 @@ def feed_line_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = FD.frame(load(spark, data_dir, "feed_lines"))
     odd = (F.length(F.regexp_replace("framed", r'\\"|[^"]', "")) % 2) == 1
     marked = lines.select("file_path", "line_no", "framed", odd.alias("_odd"))
-    positioned = positions_within(marked, "file_path", "line_no")
+    # positions only in files that have an odd line at all
+    with_odd = broadcast_if_small(marked.where("_odd").select("file_path").distinct())
+    positioned = positions_within(marked.join(with_odd, "file_path", "left_semi"), "file_path", "line_no")
     a = positioned.where("_odd").select("file_path", F.col("line_no").alias("first_line_no"),
                                         F.col("framed").alias("_a"), (F.col("pos") + 1).alias("_next"))
     b = positioned.where("_odd").select("file_path", F.col("line_no").alias("second_line_no"),

@@ -219,3 +219,16 @@ def test_line_repairs(spark, data_root, folder):
     got = {tuple(r) for r in feed_reports.feed_line_repairs(spark, path).collect()}
     assert got == want
     assert any(s == "ok" for *_, s in want) or not want
+
+
+def test_line_repairs_small_cases(spark, tmp_path):
+    import datetime as dt
+    t0 = dt.datetime(2025, 1, 1)
+    # made-up feed lines for the test: a quoted description broken by a line break
+    rows = [("a.csv", 1, '1,"first part'), ("a.csv", 5, 'second part",T,2.5'), ("a.csv", 9, "3,x,T,1"),
+            ("b.csv", 1, '4,"a \\"q\\" b",T,1'), ("b.csv", 2, '5,"open,T,1'), ("b.csv", 3, "6,x,T,1")]
+    spark.createDataFrame([(p, n, line, t0) for p, n, line in rows],
+                          "file_path string, line_no bigint, line string, received_at timestamp") \
+        .write.parquet(str(tmp_path / "feed_lines.parquet"))
+    got = {tuple(r) for r in feed_reports.feed_line_repairs(spark, str(tmp_path)).collect()}
+    assert got == {("a.csv", 1, 5, '1,"first part\nsecond part",T,2.5', "ok")}
