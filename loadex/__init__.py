@@ -11,7 +11,7 @@ Layout:
     functions/  column expressions (CSV framing, splitting, casting, formatting, JSON checks)
     sources/    readers and writers of tables and files
     operators/  DataFrame transforms built from those expressions
-    plans/      end-to-end jobs and reports, each a function of (spark, data_dir)
+    plans/      end-to-end jobs (taking tables and paths) and reports, functions of (spark, data_dir)
     streaming/  Structured Streaming variants of the insert and ingest jobs
 """
 

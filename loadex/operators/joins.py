@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 # Largest measured size (bytes) of a side that is broadcast to every executor.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -16,8 +16,12 @@ def measured_bytes(df: DataFrame) -> int:
     aggs = [F.count(F.lit(1)).alias("_rows")]
     fixed = 0
     for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
         if isinstance(field.dataType, (StringType, BinaryType)):
-            aggs.append(F.sum(F.coalesce(F.octet_length(F.col(f"`{field.name}`")), F.lit(0))))
+            aggs.append(F.sum(F.coalesce(F.octet_length(c), F.lit(0))))
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            # nested values: their JSON text, longer than their binary form
+            aggs.append(F.sum(F.coalesce(F.octet_length(F.to_json(c)), F.lit(0))))
         else:
             fixed += _FIXED_WIDTH
     row = df.agg(*aggs).first()
