@@ -35,7 +35,14 @@ def other_batches(spark: SparkSession, table: str, batch_id: int) -> DataFrame:
     return spark.table(table).where(F.col(BATCH_COLUMN) != F.lit(batch_id))
 
 
-def without_batch(table_df: DataFrame) -> DataFrame:
-    return table_df.drop(BATCH_COLUMN)
+def read_stream_table(spark: SparkSession, table: str, keep_batch: bool = False) -> DataFrame:
+    """Current rows of a table a stream writes to.
+
+    A stream writes from its own session, so this session's cached file listing of
+    the table is refreshed first; the ``batch_id`` column is dropped unless asked for.
+    """
+    spark.catalog.refreshTable(table.replace("`", ""))
+    rows = spark.table(table)
+    return rows if keep_batch or BATCH_COLUMN not in rows.columns else rows.drop(BATCH_COLUMN)
 
 
