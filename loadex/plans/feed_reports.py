@@ -243,3 +243,15 @@ SELECT file_path, path_date, received_at,
        CAST(date_diff('day', path_date, CAST(timezone('UTC', received_at) AS DATE)) AS INTEGER) AS days_late
 FROM d WHERE path_date IS NOT NULL
 """
+
+
+HEADER_LAYOUT_CENSUS_SQL = """
+WITH f AS (
+  SELECT file_path, count(*) AS lines,
+         regexp_replace(regexp_replace(arg_min(line, line_no), '^﻿', ''), '\r$', '') AS first_line
+  FROM feed_lines GROUP BY file_path),
+h AS (SELECT file_path, lines, list_transform(string_split(first_line, ','), lambda x: upper(trim(x))) AS names FROM f)
+SELECT array_to_string(names, ',') AS layout, count(*) AS files, sum(lines)::BIGINT AS lines
+FROM h WHERE list_sort(names) = ['EVENT_DESC', 'EVENT_ID', 'EVENT_LOSS_AMT', 'EVENT_TYPE']
+GROUP BY 1
+"""

@@ -142,3 +142,14 @@ SELECT coalesce(CAST(event_id AS VARCHAR), 'null') || ',' || coalesce(event_desc
        coalesce(event_type, 'null') || ',' || coalesce(CAST(event_loss_amt AS VARCHAR), 'null') AS line
 FROM loss_events
 """
+
+ROWS_TO_LINES_QUOTED_SQL = """
+SELECT concat_ws(',',
+  coalesce(CAST(event_id AS VARCHAR), ''),
+  CASE WHEN event_desc IS NULL THEN '' WHEN event_desc = '' OR regexp_matches(event_desc, '[,"\r\n]')
+       THEN '"' || replace(event_desc, '"', '""') || '"' ELSE event_desc END,
+  CASE WHEN event_type IS NULL THEN '' WHEN event_type = '' OR regexp_matches(event_type, '[,"\r\n]')
+       THEN '"' || replace(event_type, '"', '""') || '"' ELSE event_type END,
+  coalesce(CAST(event_loss_amt AS VARCHAR), '')) AS line
+FROM loss_events
+"""

@@ -149,3 +149,20 @@ SELECT t.job_type, t.runs, t.bad_times,
        (SELECT max(d) FROM v WHERE v.job_type = t.job_type) AS max_seconds
 FROM (SELECT job_type, count(*) AS runs, count(*) FILTER (WHERE d < 0) AS bad_times FROM r GROUP BY job_type) t
 """
+
+RUN_COUNT_RECONCILIATION_SQL = """
+WITH r AS (SELECT DISTINCT ON (job_id) * FROM run_log WHERE job_type = 'DATA INGESTION'),
+f AS (
+  SELECT file_path, count(*) AS lines,
+         regexp_replace(regexp_replace(arg_min(line, line_no), '^﻿', ''), '\r$', '') AS first_line
+  FROM feed_lines GROUP BY file_path),
+d AS (
+  SELECT file_path, lines - CASE WHEN list_sort(list_transform(string_split(first_line, ','), lambda x: upper(trim(x))))
+                                   = ['EVENT_DESC', 'EVENT_ID', 'EVENT_LOSS_AMT', 'EVENT_TYPE'] THEN 1 ELSE 0 END
+           AS data_lines
+  FROM f)
+SELECT r.job_id, r.source_path, r.row_count, d.data_lines,
+       CASE WHEN r.row_count = d.data_lines THEN 'match' WHEN r.row_count = 45356 THEN 'placeholder'
+            ELSE 'mismatch' END AS status
+FROM r JOIN d ON r.source_path = d.file_path
+"""

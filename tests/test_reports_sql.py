@@ -18,6 +18,9 @@ CASES = [
     (feed_reports.repeated_feed_lines, feed_reports.REPEATED_FEED_LINES_SQL),
     (feed_reports.unlogged_files, feed_reports.UNLOGGED_FILES_SQL),
     (feed_reports.late_feed_files, feed_reports.LATE_FEED_FILES_SQL),
+    (feed_reports.header_layout_census, feed_reports.HEADER_LAYOUT_CENSUS_SQL),
+    (runlog_reports.run_count_reconciliation, runlog_reports.RUN_COUNT_RECONCILIATION_SQL),
+    (loss_reports.rows_to_lines_quoted, loss_reports.ROWS_TO_LINES_QUOTED_SQL),
     (loss_reports.event_id_conflicts, loss_reports.EVENT_ID_CONFLICTS_SQL),
     (loss_reports.loss_event_dedup, loss_reports.LOSS_EVENT_DEDUP_SQL),
     (loss_reports.loss_totals_by_type, loss_reports.LOSS_TOTALS_BY_TYPE_SQL),
