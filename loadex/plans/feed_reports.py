@@ -255,3 +255,108 @@ SELECT array_to_string(names, ',') AS layout, count(*) AS files, sum(lines)::BIG
 FROM h WHERE list_sort(names) = ['EVENT_DESC', 'EVENT_ID', 'EVENT_LOSS_AMT', 'EVENT_TYPE']
 GROUP BY 1
 """
+
+
+# Positional parse in DuckDB: framing, quoted-field check and split, decoding, typed values.
+_POSITIONAL_CTES = r"""
+WITH f AS (
+  SELECT file_path, line_no, line,
+         line_no = min(line_no) OVER (PARTITION BY file_path) AS is_first
+  FROM feed_lines),
+fr AS (
+  SELECT file_path, line_no,
+         regexp_replace(CASE WHEN is_first THEN regexp_replace(line, '^﻿', '') ELSE line END, '\r$', '')
+           AS framed
+  FROM f),
+p AS (
+  SELECT file_path, line_no, framed,
+         regexp_full_match(framed,
+           '(?:"(?:[^"\\]|""|\\"|\\)*"|[^,"]*)(?:,(?:"(?:[^"\\]|""|\\"|\\)*"|[^,"]*))*') AS okq,
+         regexp_extract_all(',' || framed, ',("(?:[^"\\]|""|\\"|\\)*"|[^,"]*)', 1) AS fields
+  FROM fr),
+b AS (
+  SELECT file_path, line_no,
+         CASE WHEN framed = '' THEN 'blank' WHEN NOT okq THEN 'open_quote'
+              WHEN len(fields) < 4 THEN 'too_few_fields' END AS reason,
+         list_transform(fields[1:4], lambda x: CASE WHEN starts_with(x, '"')
+                                                    THEN regexp_replace(x[2:-2], '""|\\"', '"', 'g')
+                                                    ELSE x END) AS v
+  FROM p),
+t AS (
+  SELECT file_path, line_no, reason,
+         CASE WHEN reason IS NULL THEN v[1] END AS f1, CASE WHEN reason IS NULL THEN v[2] END AS f2,
+         CASE WHEN reason IS NULL THEN v[3] END AS f3, CASE WHEN reason IS NULL THEN v[4] END AS f4
+  FROM b),
+c AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(f1, ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(f1) AS BIGINT) END AS event_id,
+         CASE WHEN regexp_full_match(f4, ' *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *')
+              THEN TRY_CAST(trim(f4) AS DECIMAL(18,2)) END AS event_loss_amt
+  FROM t),
+s AS (
+  SELECT *,
+         coalesce(f1 <> '' AND event_id IS NULL, false) AS id_failed,
+         coalesce(f4 <> '' AND event_loss_amt IS NULL, false) AS amt_failed
+  FROM c)
+"""
+
+FEED_LINE_VALIDATION_SQL = _POSITIONAL_CTES + """
+SELECT file_path, line_no,
+       coalesce(reason, CASE WHEN id_failed THEN 'bad_id' WHEN amt_failed THEN 'bad_amount' END, 'ok') AS status
+FROM s
+"""
+
+CSV_BIND_BY_POSITION_SQL = _POSITIONAL_CTES + """
+SELECT file_path, line_no, f1, f2, f3, f4, reason IS NOT NULL AS bad FROM s
+"""
+
+CAST_TO_SCHEMA_SQL = _POSITIONAL_CTES + """
+SELECT file_path, line_no, event_id, f2 AS event_desc, f3 AS event_type, event_loss_amt,
+       id_failed OR amt_failed AS cast_error
+FROM s WHERE reason IS NULL
+"""
+
+_STATUS = "coalesce(reason, CASE WHEN id_failed THEN 'bad_id' WHEN amt_failed THEN 'bad_amount' END, 'ok')"
+
+FEED_VS_TABLE_DIFF_SQL = _POSITIONAL_CTES + """
+, fi AS (SELECT DISTINCT event_id FROM s WHERE reason IS NULL AND event_id IS NOT NULL),
+ti AS (SELECT DISTINCT event_id FROM loss_events WHERE event_id IS NOT NULL)
+SELECT coalesce(fi.event_id, ti.event_id) AS event_id,
+       CASE WHEN fi.event_id IS NOT NULL AND ti.event_id IS NOT NULL THEN 'both'
+            WHEN fi.event_id IS NOT NULL THEN 'feed_only' ELSE 'table_only' END AS side
+FROM fi FULL OUTER JOIN ti ON fi.event_id = ti.event_id
+"""
+
+TYPE_LABEL_CENSUS_SQL = _POSITIONAL_CTES + """
+, fl AS (SELECT f3 AS label, count(*) AS n FROM s WHERE reason IS NULL GROUP BY f3),
+tl AS (SELECT event_type AS label, count(*) AS n FROM loss_events GROUP BY event_type)
+SELECT coalesce(fl.label, tl.label) AS label, coalesce(fl.n, 0) AS feed_rows, coalesce(tl.n, 0) AS table_rows
+FROM fl FULL OUTER JOIN tl ON fl.label IS NOT DISTINCT FROM tl.label
+"""
+
+FEED_FILE_PROFILE_SQL = _POSITIONAL_CTES + f"""
+, st AS (SELECT s.file_path, s.line_no, {_STATUS} AS status, f.line, f.is_first
+         FROM s JOIN f ON s.file_path = f.file_path AND s.line_no = f.line_no),
+arr AS (SELECT file_path, max(received_at) AS received_at FROM feed_lines GROUP BY file_path),
+agg AS (
+  SELECT file_path, count(*) AS lines, count(*) FILTER (WHERE status = 'blank') AS blank_lines,
+         count(*) FILTER (WHERE status <> 'ok') AS bad_lines, bool_and(ends_with(line, chr(13))) AS crlf,
+         regexp_replace(regexp_replace(arg_min(line, line_no), '^﻿', ''), '\\r$', '') AS first_line
+  FROM st GROUP BY file_path)
+SELECT agg.file_path, arr.received_at, lines, blank_lines, bad_lines,
+       list_sort(list_transform(string_split(first_line, ','), lambda x: upper(trim(x))))
+         = ['EVENT_DESC', 'EVENT_ID', 'EVENT_LOSS_AMT', 'EVENT_TYPE'] AS has_header,
+       crlf, bad_lines = 0 AS loadable
+FROM agg JOIN arr ON agg.file_path = arr.file_path
+"""
+
+FEED_DAILY_INTAKE_SQL = _POSITIONAL_CTES + f"""
+, per_file AS (
+  SELECT s.file_path, count(*) AS lines, count(*) FILTER (WHERE {_STATUS} <> 'ok') AS bad_lines
+  FROM s GROUP BY s.file_path),
+arr AS (SELECT file_path, max(received_at) AS received_at FROM feed_lines GROUP BY file_path)
+SELECT CAST(timezone('UTC', arr.received_at) AS DATE) AS day, count(*) AS files, sum(lines)::BIGINT AS lines,
+       count(*) FILTER (WHERE bad_lines = 0) AS loadable_files, sum(bad_lines)::BIGINT AS bad_lines
+FROM per_file JOIN arr ON per_file.file_path = arr.file_path
+GROUP BY 1
+"""

@@ -19,6 +19,13 @@ CASES = [
     (feed_reports.unlogged_files, feed_reports.UNLOGGED_FILES_SQL),
     (feed_reports.late_feed_files, feed_reports.LATE_FEED_FILES_SQL),
     (feed_reports.header_layout_census, feed_reports.HEADER_LAYOUT_CENSUS_SQL),
+    (feed_reports.feed_line_validation, feed_reports.FEED_LINE_VALIDATION_SQL),
+    (feed_reports.csv_bind_by_position, feed_reports.CSV_BIND_BY_POSITION_SQL),
+    (feed_reports.cast_to_schema, feed_reports.CAST_TO_SCHEMA_SQL),
+    (feed_reports.feed_vs_table_diff, feed_reports.FEED_VS_TABLE_DIFF_SQL),
+    (feed_reports.type_label_census, feed_reports.TYPE_LABEL_CENSUS_SQL),
+    (feed_reports.feed_file_profile, feed_reports.FEED_FILE_PROFILE_SQL),
+    (feed_reports.feed_daily_intake, feed_reports.FEED_DAILY_INTAKE_SQL),
     (runlog_reports.run_count_reconciliation, runlog_reports.RUN_COUNT_RECONCILIATION_SQL),
     (loss_reports.rows_to_lines_quoted, loss_reports.ROWS_TO_LINES_QUOTED_SQL),
     (loss_reports.event_id_conflicts, loss_reports.EVENT_ID_CONFLICTS_SQL),
