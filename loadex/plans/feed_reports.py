@@ -258,7 +258,7 @@ GROUP BY 1
 
 
 # Positional parse in DuckDB: framing, quoted-field check and split, decoding, typed values.
-_POSITIONAL_CTES = r"""
+POSITIONAL_PARSE_SQL = r"""
 WITH f AS (
   SELECT file_path, line_no, line,
          line_no = min(line_no) OVER (PARTITION BY file_path) AS is_first
@@ -300,17 +300,17 @@ s AS (
   FROM c)
 """
 
-FEED_LINE_VALIDATION_SQL = _POSITIONAL_CTES + """
+FEED_LINE_VALIDATION_SQL = POSITIONAL_PARSE_SQL + """
 SELECT file_path, line_no,
        coalesce(reason, CASE WHEN id_failed THEN 'bad_id' WHEN amt_failed THEN 'bad_amount' END, 'ok') AS status
 FROM s
 """
 
-CSV_BIND_BY_POSITION_SQL = _POSITIONAL_CTES + """
+CSV_BIND_BY_POSITION_SQL = POSITIONAL_PARSE_SQL + """
 SELECT file_path, line_no, f1, f2, f3, f4, reason IS NOT NULL AS bad FROM s
 """
 
-CAST_TO_SCHEMA_SQL = _POSITIONAL_CTES + """
+CAST_TO_SCHEMA_SQL = POSITIONAL_PARSE_SQL + """
 SELECT file_path, line_no, event_id, f2 AS event_desc, f3 AS event_type, event_loss_amt,
        id_failed OR amt_failed AS cast_error
 FROM s WHERE reason IS NULL
@@ -318,7 +318,7 @@ FROM s WHERE reason IS NULL
 
 _STATUS = "coalesce(reason, CASE WHEN id_failed THEN 'bad_id' WHEN amt_failed THEN 'bad_amount' END, 'ok')"
 
-FEED_VS_TABLE_DIFF_SQL = _POSITIONAL_CTES + """
+FEED_VS_TABLE_DIFF_SQL = POSITIONAL_PARSE_SQL + """
 , fi AS (SELECT DISTINCT event_id FROM s WHERE reason IS NULL AND event_id IS NOT NULL),
 ti AS (SELECT DISTINCT event_id FROM loss_events WHERE event_id IS NOT NULL)
 SELECT coalesce(fi.event_id, ti.event_id) AS event_id,
@@ -327,14 +327,14 @@ SELECT coalesce(fi.event_id, ti.event_id) AS event_id,
 FROM fi FULL OUTER JOIN ti ON fi.event_id = ti.event_id
 """
 
-TYPE_LABEL_CENSUS_SQL = _POSITIONAL_CTES + """
+TYPE_LABEL_CENSUS_SQL = POSITIONAL_PARSE_SQL + """
 , fl AS (SELECT f3 AS label, count(*) AS n FROM s WHERE reason IS NULL GROUP BY f3),
 tl AS (SELECT event_type AS label, count(*) AS n FROM loss_events GROUP BY event_type)
 SELECT coalesce(fl.label, tl.label) AS label, coalesce(fl.n, 0) AS feed_rows, coalesce(tl.n, 0) AS table_rows
 FROM fl FULL OUTER JOIN tl ON fl.label IS NOT DISTINCT FROM tl.label
 """
 
-FEED_FILE_PROFILE_SQL = _POSITIONAL_CTES + f"""
+FEED_FILE_PROFILE_SQL = POSITIONAL_PARSE_SQL + f"""
 , st AS (SELECT s.file_path, s.line_no, {_STATUS} AS status, f.line, f.is_first
          FROM s JOIN f ON s.file_path = f.file_path AND s.line_no = f.line_no),
 arr AS (SELECT file_path, max(received_at) AS received_at FROM feed_lines GROUP BY file_path),
@@ -350,7 +350,7 @@ SELECT agg.file_path, arr.received_at, lines, blank_lines, bad_lines,
 FROM agg JOIN arr ON agg.file_path = arr.file_path
 """
 
-FEED_DAILY_INTAKE_SQL = _POSITIONAL_CTES + f"""
+FEED_DAILY_INTAKE_SQL = POSITIONAL_PARSE_SQL + f"""
 , per_file AS (
   SELECT s.file_path, count(*) AS lines, count(*) FILTER (WHERE {_STATUS} <> 'ok') AS bad_lines
   FROM s GROUP BY s.file_path),
@@ -360,3 +360,15 @@ SELECT CAST(timezone('UTC', arr.received_at) AS DATE) AS day, count(*) AS files,
 FROM per_file JOIN arr ON per_file.file_path = arr.file_path
 GROUP BY 1
 """
+
+RESENT_FILE_DETECTION_SQL = """
+WITH c AS (
+  SELECT file_path, max(received_at) AS received_at, count(*) AS lines,
+         string_agg(line, chr(10) ORDER BY line_no) AS content
+  FROM feed_lines GROUP BY file_path),
+o AS (SELECT content, lines, arg_min(file_path, (received_at, file_path COLLATE "C")) AS original_path
+      FROM c GROUP BY content, lines)
+SELECT c.file_path, o.original_path, c.lines
+FROM c JOIN o ON c.content = o.content AND c.lines = o.lines
+WHERE c.file_path <> o.original_path
+"""

@@ -26,6 +26,7 @@ CASES = [
     (feed_reports.type_label_census, feed_reports.TYPE_LABEL_CENSUS_SQL),
     (feed_reports.feed_file_profile, feed_reports.FEED_FILE_PROFILE_SQL),
     (feed_reports.feed_daily_intake, feed_reports.FEED_DAILY_INTAKE_SQL),
+    (feed_reports.resent_file_detection, feed_reports.RESENT_FILE_DETECTION_SQL),
     (runlog_reports.run_count_reconciliation, runlog_reports.RUN_COUNT_RECONCILIATION_SQL),
     (loss_reports.rows_to_lines_quoted, loss_reports.ROWS_TO_LINES_QUOTED_SQL),
     (loss_reports.event_id_conflicts, loss_reports.EVENT_ID_CONFLICTS_SQL),
