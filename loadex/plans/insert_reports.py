@@ -77,3 +77,41 @@ def insert_hourly_errors(checked: DataFrame) -> DataFrame:
         F.count(F.when(F.col("row_id").isNull(), 1)).alias("no_id"))
 
 
+
+
+# Insert-record checks in DuckDB: JSON types from json_type, invalid JSON set aside first.
+INSERT_CHECKS_SQL = r"""
+WITH r AS (
+  SELECT row_id, received_at, record,
+         CASE WHEN coalesce(json_valid(record), false) AND json_type(record) = 'OBJECT' THEN record END AS j
+  FROM insert_rows),
+c AS (
+  SELECT *,
+    CASE
+      WHEN j IS NULL THEN 'not_json'
+      WHEN json_type(j, '$.booleanField') NOT IN ('BOOLEAN', 'NULL') THEN 'bad_boolean'
+      WHEN json_type(j, '$.bytesField') NOT IN ('VARCHAR', 'NULL')
+        OR (json_type(j, '$.bytesField') = 'VARCHAR'
+            AND NOT regexp_full_match(json_extract_string(j, '$.bytesField'),
+                                      '(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?'))
+        THEN 'bad_bytes'
+      WHEN json_type(j, '$.recordField') NOT IN ('OBJECT', 'NULL')
+        OR (json_type(j, '$.recordField') = 'OBJECT'
+            AND (len(list_filter(json_keys(j, '$.recordField'), lambda k: k <> 'stringField')) > 0
+                 OR json_type(j, '$.recordField.stringField') NOT IN ('VARCHAR', 'NULL')))
+        THEN 'bad_record'
+      WHEN len(list_filter(json_keys(j), lambda k: k NOT IN ('booleanField', 'bytesField', 'recordField'))) > 0
+        THEN 'unknown_field'
+    END AS reason
+  FROM r),
+v AS (
+  SELECT *,
+    CASE WHEN reason IS NULL THEN CAST(json_extract(j, '$.booleanField') AS BOOLEAN) END AS boolean_field,
+    CASE WHEN reason IS NULL THEN from_base64(json_extract_string(j, '$.bytesField')) END AS bytes_field,
+    CASE WHEN reason IS NULL THEN json_extract_string(j, '$.recordField.stringField') END AS string_field
+  FROM c)
+"""
+
+INSERT_ERROR_REPORT_SQL = INSERT_CHECKS_SQL + """
+SELECT row_id, received_at, reason FROM v WHERE reason IS NOT NULL
+"""

@@ -8,7 +8,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from loadex.plans import corpus_reports, feed_reports, loss_reports, registry_reports, runlog_reports
+from loadex.plans import corpus_reports, feed_reports, insert_reports, loss_reports, registry_reports, runlog_reports
 from loadex.plans import sql_helpers, table_jobs
 
 CASES = [
@@ -27,6 +27,7 @@ CASES = [
     (feed_reports.feed_file_profile, feed_reports.FEED_FILE_PROFILE_SQL),
     (feed_reports.feed_daily_intake, feed_reports.FEED_DAILY_INTAKE_SQL),
     (feed_reports.resent_file_detection, feed_reports.RESENT_FILE_DETECTION_SQL),
+    (insert_reports.insert_error_report, insert_reports.INSERT_ERROR_REPORT_SQL),
     (runlog_reports.run_count_reconciliation, runlog_reports.RUN_COUNT_RECONCILIATION_SQL),
     (loss_reports.rows_to_lines_quoted, loss_reports.ROWS_TO_LINES_QUOTED_SQL),
     (loss_reports.event_id_conflicts, loss_reports.EVENT_ID_CONFLICTS_SQL),
