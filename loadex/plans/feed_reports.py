@@ -372,3 +372,43 @@ SELECT c.file_path, o.original_path, c.lines
 FROM c JOIN o ON c.content = o.content AND c.lines = o.lines
 WHERE c.file_path <> o.original_path
 """
+
+# Binding by each file's header line in DuckDB: plain comma split, trailing empty fields dropped.
+HEADER_BIND_SQL = r"""
+WITH f AS (
+  SELECT file_path, line_no, line,
+         line_no = min(line_no) OVER (PARTITION BY file_path) AS is_first
+  FROM feed_lines),
+fr AS (
+  SELECT file_path, line_no, is_first,
+         regexp_replace(regexp_replace(CASE WHEN is_first THEN regexp_replace(line, '^﻿', '') ELSE line END,
+                                       '\r$', ''), ',+$', '') AS t
+  FROM f),
+sp AS (SELECT *, CASE WHEN t = '' THEN []::VARCHAR[] ELSE string_split(t, ',') END AS fields FROM fr),
+h AS (
+  SELECT file_path, list_transform(fields, lambda x: lower(x)) AS names FROM sp WHERE is_first),
+hb AS (
+  SELECT file_path, names,
+         len(list_filter(names, lambda n: n NOT IN ('event_id', 'event_desc', 'event_type', 'event_loss_amt'))) > 0
+           OR len(list_distinct(names)) <> len(names) AS bad_file
+  FROM h),
+d AS (
+  SELECT sp.file_path, sp.line_no, sp.fields, hb.names, hb.bad_file,
+         hb.bad_file OR len(sp.fields) > len(hb.names) AS bad
+  FROM sp JOIN hb ON sp.file_path = hb.file_path WHERE NOT sp.is_first),
+bound AS (
+  SELECT file_path, line_no, bad, bad_file,
+         CASE WHEN NOT bad AND list_position(names, 'event_id') > 0 THEN fields[list_position(names, 'event_id')] END
+           AS event_id,
+         CASE WHEN NOT bad AND list_position(names, 'event_desc') > 0
+              THEN fields[list_position(names, 'event_desc')] END AS event_desc,
+         CASE WHEN NOT bad AND list_position(names, 'event_type') > 0
+              THEN fields[list_position(names, 'event_type')] END AS event_type,
+         CASE WHEN NOT bad AND list_position(names, 'event_loss_amt') > 0
+              THEN fields[list_position(names, 'event_loss_amt')] END AS event_loss_amt
+  FROM d)
+"""
+
+CSV_BIND_BY_HEADER_SQL = HEADER_BIND_SQL + """
+SELECT file_path, line_no, event_id, event_desc, event_type, event_loss_amt, bad FROM bound
+"""

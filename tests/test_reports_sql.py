@@ -28,6 +28,7 @@ CASES = [
     (feed_reports.feed_daily_intake, feed_reports.FEED_DAILY_INTAKE_SQL),
     (feed_reports.resent_file_detection, feed_reports.RESENT_FILE_DETECTION_SQL),
     (insert_reports.insert_error_report, insert_reports.INSERT_ERROR_REPORT_SQL),
+    (feed_reports.csv_bind_by_header, feed_reports.CSV_BIND_BY_HEADER_SQL),
     (runlog_reports.run_count_reconciliation, runlog_reports.RUN_COUNT_RECONCILIATION_SQL),
     (loss_reports.rows_to_lines_quoted, loss_reports.ROWS_TO_LINES_QUOTED_SQL),
     (loss_reports.event_id_conflicts, loss_reports.EVENT_ID_CONFLICTS_SQL),
