@@ -1,6 +1,7 @@
 """Writing jobs on small tables built by the tests: appends, replaces, exports, ingest, inserts."""
 
 import datetime as dt
+from collections import Counter
 import glob
 import os
 from decimal import Decimal
@@ -299,3 +300,20 @@ def test_records_span_lines_and_splits(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert [r.record for r in got if r.is_header] == ['HEAD,"ER']
     assert sorted(r.record for r in got if not r.is_header) == sorted(lines)
+
+
+def test_page_walk_laws(spark):
+    keys = [f"k{i:05d}" if i % 3 else f"K{i}" for i in range(1234)]  # mixed case: binary order
+    df = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "key string, n int")
+    walked = {r.key: r.page for r in TB.walk_pages(df, "key", 100).collect()}
+    assert sorted(walked) == sorted(keys)
+    sizes = Counter(walked.values())
+    assert sorted(sizes) == list(range(1, 14)) and all(sizes[p] == 100 for p in range(1, 13)) and sizes[13] == 34
+    ordered = sorted(keys)
+    after = None
+    for page in range(1, 14):
+        rows = [r.key for r in TB.read_page(df, "key", after, 100).collect()]
+        assert rows == ordered[(page - 1) * 100: page * 100]
+        assert all(walked[k] == page for k in rows)
+        after = rows[-1]
+    assert TB.read_page(df, "key", after, 100).count() == 0
