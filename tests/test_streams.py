@@ -9,7 +9,7 @@ from loadex.schemas import INSERT_TARGET
 from loadex.session import Workspace
 from loadex.streaming import inserts as SI
 from loadex.streaming import sinks as SK
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 ERRORS = StructType([StructField("row_id", StringType()), StructField("received_at", TimestampType()),
                      StructField("reason", StringType())])
@@ -51,3 +51,42 @@ def test_insert_stream_replays_last_batch_exactly_once(spark, tmp_path):
     SI.start_insert_once(SI.request_stream(spark, str(landing)), table, errors, checkpoint).awaitTermination()
     assert stored() == before
     assert SK.read_stream_table(spark, errors).count() == 1
+
+
+def test_file_stream_replays_last_batch_exactly_once(spark, tmp_path):
+    from loadex.schemas import LOSS_EVENT, RUN_LOG
+    from loadex.sources import tables as TB
+    from loadex.streaming import files as SF
+    ws = Workspace(spark, "filestreamtest")
+    loaded = SK.create_batch_table(spark, ws.table("loaded"),
+                                   StructType([StructField("file_path", StringType())] + LOSS_EVENT.fields))
+    rejects = SK.create_batch_table(spark, ws.table("rejects"), StructType(
+        [StructField("file_path", StringType()), StructField("lines", LongType()),
+         StructField("bad_lines", LongType())]))
+    log = TB.create_table(spark, ws.table("log"), RUN_LOG)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # made-up feed files for the test
+    files = {"a.csv": "1,x,T,1.5\n2,\"y,z\",T,2\n", "b.csv": "3,x\n", "c.csv": "4,w,T,\n"}
+    for i, (name, text) in enumerate(files.items()):
+        (landing / name).write_text(text, encoding="utf-8")
+        os.utime(landing / name, (1_700_000_000 + i, 1_700_000_000 + i))
+    checkpoint = str(tmp_path / "checkpoint")
+
+    def run():
+        SF.start_file_ingest(SF.landing_lines(spark, str(landing)), loaded, rejects, checkpoint, log).awaitTermination()
+
+    def state():
+        rows = sorted((r.file_path.rsplit("/", 1)[1], r.event_id) for r in SK.read_stream_table(spark, loaded).collect())
+        spark.catalog.refreshTable(log.replace("`", ""))
+        return rows, spark.table(log).count(), SK.read_stream_table(spark, rejects).count()
+    run()
+    before = state()
+    assert before == ([("a.csv", 1), ("a.csv", 2), ("c.csv", 4)], 2, 1)
+    commits = sorted(glob.glob(os.path.join(checkpoint, "commits", "[0-9]*")), key=lambda p: int(os.path.basename(p)))
+    os.remove(commits[-1])
+    crc = os.path.join(os.path.dirname(commits[-1]), f".{os.path.basename(commits[-1])}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    run()
+    assert state() == before
