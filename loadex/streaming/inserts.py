@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadex.operators.inserts import TARGET_COLUMNS, checked_inserts, first_arrivals, new_rows
 from loadex.plans.insert_reports import insert_hourly_errors
+from loadex.sources import tables as TB
 from loadex.streaming import sinks as S
 
 
@@ -41,12 +42,14 @@ def start_hourly_errors(requests: DataFrame, table: str, checkpoint: str,
     """Stream the per-hour counts of all, invalid and id-less requests into ``table``.
 
     A stateful aggregation without a watermark, so a late request still counts in the
-    hour of its ``received_at``; each micro-batch rewrites the (small) result table.
+    hour of its ``received_at``; each micro-batch replaces the (small) result table,
+    keeping the previous counts if the replace fails.
     """
     counts = insert_hourly_errors(checked_inserts(requests))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.insertInto(table, overwrite=True)
+        # replace through a new folder, so a failed write leaves the previous counts
+        TB.write_table(batch, table, "truncate")
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
