@@ -232,3 +232,31 @@ def test_line_repairs_small_cases(spark, tmp_path):
         .write.parquet(str(tmp_path / "feed_lines.parquet"))
     got = {tuple(r) for r in feed_reports.feed_line_repairs(spark, str(tmp_path)).collect()}
     assert got == {("a.csv", 1, 5, '1,"first part\nsecond part",T,2.5', "ok")}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_arrival_lag(spark, data_root, folder):
+    import datetime as dt
+    import glob as g
+
+    import pyarrow.parquet as pq
+    path = f"{data_root}/{folder}"
+    want = {}
+    latest = None  # the running latest stamp, over the stored files in name order
+    for part in sorted(g.glob(f"{path}/insert_rows.parquet/*.parquet")) or [f"{path}/insert_rows.parquet"]:
+        for ts in pq.read_table(part, columns=["received_at"]).column(0).to_pylist():
+            us = int(ts.timestamp() * 1_000_000) if ts.tzinfo else int(ts.replace(tzinfo=dt.timezone.utc)
+                                                                       .timestamp() * 1_000_000)
+            lag = max(0, latest - us) / 1e6 if latest is not None else 0.0
+            latest = us if latest is None else max(latest, us)
+            day = dt.datetime.fromtimestamp(us / 1e6, dt.timezone.utc).date()
+            w = want.setdefault(day, [0, 0, 0.0])
+            w[0] += 1
+            w[1] += lag > 0
+            w[2] = max(w[2], lag)
+    got = {r.day: [r.requests, r.late, r.max_lag_seconds]
+           for r in insert_reports.insert_arrival_lag(spark, path).collect()}
+    assert set(got) == set(want)
+    for day, (n, late, mx) in want.items():
+        assert got[day][:2] == [n, late]
+        assert got[day][2] == pytest.approx(mx, abs=1e-6)
