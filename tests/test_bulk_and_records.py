@@ -143,3 +143,21 @@ def test_line_parallel_load_matches_whole_file_parse(spark, data_root, folder, t
     assert got_flags == want_flags
     got_rows = Counter(tuple(r) for r in spark.table(table).collect())
     assert got_rows == want_rows
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_bulk_load_counts_match_csv_module(spark, data_root, folder):
+    import datetime as dt
+
+    from loadex.plans import bulk_reports
+    path = f"{data_root}/{folder}"
+    want = {}
+    for f in load(spark, path, "bulk_files").collect():
+        malformed, rows = python_bulk(f.content, "with_header/" in f.file_path)
+        stamp = f.modified_at if f.modified_at.tzinfo else f.modified_at.replace(tzinfo=dt.timezone.utc)
+        w = want.setdefault(stamp.astimezone(dt.timezone.utc).date(), [0, 0, 0])
+        w[0] += 1
+        w[1] += not malformed
+        w[2] += len(rows) if not malformed else 0
+    got = {r.day: [r.files, r.loaded_files, r.rows] for r in bulk_reports.bulk_load_counts(spark, path).collect()}
+    assert got == want
