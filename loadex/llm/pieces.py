@@ -19,7 +19,8 @@ from tokenizers import Tokenizer
 KNOWN_PIECES = 600_000
 _CUT = re.compile(r" (?=\S)")
 _RUN_OF_SPACE = re.compile(r" (?:\s|\Z)")
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+_WORD_AND_MARKS = r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)"
+_PLAIN_WORD = re.compile(rf"{_WORD_AND_MARKS}(?:\n{_WORD_AND_MARKS})?")
 
 
 def _byte_letters() -> list[str]:
@@ -73,13 +74,15 @@ class PieceEncoder:
             self.known = {}
         rest = []
         for part in new:
-            # a word and the marks behind it are words of their own to the tokenizer
+            # letters, the marks behind them and a line break are words of their own to the tokenizer
             word = _PLAIN_WORD.fullmatch(part) if isinstance(part, str) else None
             if word:
                 ids = self.known.get(word[1]) or self._word(" " + word[1])
-                if word[2]:
+                if len(word[1]) < len(part):
                     self.known[word[1]] = ids
                     ids += self._marks(word[2])
+                    if word[3]:
+                        ids += self._marks("\n") + self._word(word[3]) + self._marks(word[4])
                 self.known[part] = ids
             else:
                 rest.append(part)
@@ -91,7 +94,9 @@ class PieceEncoder:
         return self.known
 
     def _word(self, word: str) -> bytes:
-        """The ids of a single word, straight from the tokenizer's merges."""
+        """The ids of a single word (or of nothing), straight from the tokenizer's merges."""
+        if not word:
+            return b""
         letters = word.encode().decode("latin-1").translate(_LETTERS)
         return b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(letters)])
 

@@ -31,7 +31,7 @@ class WaveletMatrix:
             padded = np.zeros(-(-len(ones) // RANK_BITS) * RANK_BITS, bool)
             padded[:len(ones)] = ones
             ranks.append(np.concatenate([[0], np.cumsum(padded.reshape(-1, RANK_BITS).sum(1))]))
-            tokens = np.concatenate([tokens[~ones], tokens[ones]])
+            tokens = np.concatenate([np.compress(~ones, tokens), np.compress(ones, tokens)])
         return cls(len(tokens), np.stack(planes), np.stack(ranks).astype(np.uint32))
 
     @classmethod
@@ -51,8 +51,8 @@ class WaveletMatrix:
         for plane in reversed(range(bits)):
             ones, zeros = self._ones(plane), self._zeros(plane)
             above = np.empty_like(out)
-            above[~ones] = out[:zeros]
-            above[ones] = out[zeros:] | out.dtype.type(1 << (bits - 1 - plane))
+            above[np.flatnonzero(~ones)] = out[:zeros]
+            above[np.flatnonzero(ones)] = out[zeros:] | out.dtype.type(1 << (bits - 1 - plane))
             out = above
         return out
 
