@@ -2,8 +2,9 @@
 
 A text is a sequence of five-word shingles, each labelled with how often it has occurred before. A sketch
 takes the shingles with the smallest hashes and keeps them in text order, so two texts share it only if they
-share those passages in the same order. Texts that share a sketch are aligned, and the shingles that match in
-order decide: near-duplicates have at least 0.8 of their shingles in common.
+share those passages in the same order. Repeats come last, so a phrase said a thousand times does not make
+two texts alike. Texts that share a sketch are aligned, and the different shingles that match in order decide:
+near-duplicates have at least 0.8 of them in common.
 """
 
 from __future__ import annotations
@@ -30,15 +31,19 @@ SIMILARITY = 0.8
 SHORT_SKETCHES, LONG_SKETCHES = (3, 18), (5, 24)
 SHORT_UP_TO, LONG_FROM = 50, 40
 # Bits of the signature that tells candidates apart before they are aligned. Texts with a similarity of 0.8
-# differ in 51 bits on average and in more than 78 about once in 20,000 pairs.
-SIGNATURE_BITS, BITS_APART = 512, 78
+# differ in 102 bits on average and in more than 140 about once in 20,000 pairs.
+SIGNATURE_BITS, BITS_APART = 1024, 140
 _SEEDS = np.random.default_rng(3).integers(1, 1 << 63, (2, SIGNATURE_BITS), dtype=np.uint64) | np.uint64(1)
+_REPEAT = np.uint64(1 << 63)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Labelled shingle hashes of all rows and the index of each row's first. A text of fewer than five words is one shingle."""
+    """Labelled shingle hashes of all rows and the index of each row's first. Repeats have the highest bit set.
+
+    A text of fewer than five words is one shingle.
+    """
     starts, ends, first = T.word_bounds(data, offsets, ~T.SPACE)
     words = T.span_hashes(_LOWER[data], starts, ends)
     n_words = np.diff(first)
@@ -51,7 +56,13 @@ def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
         inside = at + k < first[rows + 1]
         hashes[inside] = hashes[inside] * np.uint64(0x9E3779B97F4A7C15) + words[at[inside] + k]
     earlier = T.earlier_equals(T.in_row(hashes, rows)).astype(np.uint64)
-    return T.mix(hashes + earlier * np.uint64(0xD1342543DE82EF95)), bounds
+    labelled = T.mix(hashes + earlier * np.uint64(0xD1342543DE82EF95)) >> np.uint64(1)
+    return labelled | np.where(earlier > 0, _REPEAT, np.uint64(0)), bounds
+
+
+def _order(labelled: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """The order of the shingles under some hash functions, one row each, with repeats behind all others."""
+    return ((labelled ^ seeds[0]) * seeds[1]) >> np.uint64(1) | labelled & _REPEAT
 
 
 def sketch(labelled: np.ndarray) -> np.ndarray:
@@ -63,7 +74,7 @@ def sketch(labelled: np.ndarray) -> np.ndarray:
         step = max(1, (1 << 22) // len(labelled))
         for low in range(0, count, step):
             seeds = _SEEDS[:, low:min(count, low + step), None]
-            order = (labelled ^ seeds[0]) * seeds[1]
+            order = _order(labelled, seeds)
             if len(labelled) > size:
                 places = np.sort(np.argpartition(order, size, axis=1)[:, :size], axis=1)
             else:
@@ -76,11 +87,12 @@ def sketch(labelled: np.ndarray) -> np.ndarray:
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
-    """Shingles that match in order, as a share of all distinct ones.
+    """Different shingles that match in order, as a share of all in either text.
 
     Texts at least this similar cannot shift against each other by more than their unmatched shingles, so only
     matches inside that band count. The longest ascending chain of matches is the alignment.
     """
+    a, b = a[a < _REPEAT], b[b < _REPEAT]
     needed = least / (1 + least) * (len(a) + len(b))
     band = max(len(a), len(b)) - needed
     if band < 0 or min(len(a), len(b)) < needed:
@@ -106,13 +118,13 @@ def signature(labelled: np.ndarray) -> np.ndarray:
     step = max(1, (1 << 20) // max(1, len(labelled)))
     for low in range(0, SIGNATURE_BITS if len(labelled) else 0, step):
         seeds = _SEEDS[:, low:low + step, None]
-        least = ((labelled ^ seeds[0]) * seeds[1]).min(axis=1)
+        least = _order(labelled, seeds).min(axis=1)
         bits[low:low + step] = T.mix(least) & np.uint64(1) != 0
     return np.packbits(bits).view(np.int64)
 
 
 def _per_text(texts: DataFrame, name: str, measure: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """``text_id``, ``size`` (shingles) and an array of longs measured from the shingles of every text."""
+    """``text_id``, ``size`` (different shingles) and an array of longs measured from the shingles of every text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high, data, offsets in T.text_slices(batch.column(1)):
@@ -120,7 +132,7 @@ def _per_text(texts: DataFrame, name: str, measure: Callable[[np.ndarray], np.nd
                 values = [measure(hashes[a:b]) for a, b in zip(first[:-1], first[1:])]
                 ends = np.cumsum([0] + [len(v) for v in values]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(low, high - low), pa.array(np.diff(first)),
+                    [batch.column(0).slice(low, high - low), pa.array(T.row_sums(hashes < _REPEAT, first)),
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(values)))], names=["text_id", "size", name])
 
     return texts.select("text_id", "text").mapInArrow(run, f"text_id long, size long, {name} array<bigint>")
