@@ -16,24 +16,25 @@ BOM = "﻿"
 # A quoted field: inside the quotes, "" and \" each stand for one quote, and a
 # backslash before any other character is kept as data.
 QUOTED_FIELD = r'"(?:[^"\\]++|""|\\"|\\)*+"'
-# An unquoted field holds no comma and no quote.
-PLAIN_FIELD = r'[^,"]*+'
+# An unquoted field does not begin with a quote.
+# It may hold pairs of quotes further on, which are data, as are commas between them.
+PLAIN_FIELD = r'(?:[^,"]++(?:"[^"]*+"|[^,"]++)*+)?+'
 _FIELD = rf'(?:{QUOTED_FIELD}|{PLAIN_FIELD})'
 # A line whose quoting is well formed: fields separated by commas.
-WELL_QUOTED_LINE = rf'^{_FIELD}(?:,{_FIELD})*+$'
+WELL_QUOTED_LINE = rf'^{_FIELD}(?:,{_FIELD})*+\z'
 # One field per match of a line prefixed by a comma: every field follows one comma,
 # so no match is empty and an empty first field is not skipped.
 FIELD_CAPTURE = rf',({QUOTED_FIELD}|{PLAIN_FIELD})'
 
 # event_id text: optional spaces and sign around decimal digits.
-ID_TEXT = r'^ *[+-]?[0-9]+ *$'
+ID_TEXT = r'^ *[+-]?[0-9]+ *\z'
 # event_loss_amt text: a decimal number, exponent allowed, spaces around it.
-AMOUNT_TEXT = r'^ *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *$'
+AMOUNT_TEXT = r'^ *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z'
 
 
 def strip_cr(line: Column) -> Column:
     """Drop one carriage return that ends the line."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, "\r\\z", "")
 
 
 def strip_bom(line: Column) -> Column:
@@ -63,7 +64,7 @@ def decode_field(field: Column) -> Column:
 
 def split_plain(line: Column) -> Column:
     """Split on every comma after dropping trailing empty fields; a blank line has no fields."""
-    trimmed = F.regexp_replace(line, ",+$", "")
+    trimmed = F.regexp_replace(line, r",+\z", "")
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, ",", -1))
 
 
@@ -97,7 +98,7 @@ RFC_RECORD = r'(?:"(?:[^"]++|"")*+"|[^"\r\n]++|\r(?!\n))*+(?:\r?\n|\z)'
 RFC_QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 RFC_PLAIN_FIELD = r'[^,"]*+'
 _RFC_FIELD = rf'(?:{RFC_QUOTED_FIELD}|{RFC_PLAIN_FIELD})'
-RFC_WELL_FORMED = rf'^{_RFC_FIELD}(?:,{_RFC_FIELD})*+$'
+RFC_WELL_FORMED = rf'^{_RFC_FIELD}(?:,{_RFC_FIELD})*+\z'
 RFC_FIELD_CAPTURE = rf',({RFC_QUOTED_FIELD}|{RFC_PLAIN_FIELD})'
 
 
@@ -118,7 +119,7 @@ def rfc_covers(text: Column, records: Column) -> Column:
 
 
 def strip_line_end(record: Column) -> Column:
-    return F.regexp_replace(record, r"\r?\n$", "")
+    return F.regexp_replace(record, r"\r?\n\z", "")
 
 
 def rfc_fields(record: Column) -> Column:

@@ -23,7 +23,18 @@ NESTED_FIELDS = ["stringField"]
 REASONS = ["not_json", "bad_boolean", "bad_bytes", "bad_record", "unknown_field"]
 
 # Standard base64 with padding: groups of four, the last possibly padded.
-BASE64_TEXT = r'^(?:[A-Za-z0-9+/]{4})*+(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$'
+BASE64_TEXT = r'^(?:[A-Za-z0-9+/]{4})*+(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z'
+
+
+# Stands behind a record while it is parsed, to show that the record ends where its text does.
+_END = "end of record"
+
+
+def parse_record(record: Column) -> Column:
+    """The record as a VARIANT; NULL unless its whole text is one JSON value."""
+    pair = F.try_parse_json(F.concat(F.lit("["), record, F.lit(f',"{_END}"]')))
+    closed = F.try_variant_get(pair, "$[1]", "string") == _END
+    return F.when(closed & F.variant_get(pair, "$[2]", "variant").isNull(), F.variant_get(pair, "$[0]", "variant"))
 
 
 def _present(v: Column) -> Column:
@@ -42,7 +53,7 @@ def check_records(df: DataFrame, record: str = "record") -> DataFrame:
 
     Each stage (parse, field lookup, verdict, typed values) is computed once per row.
     """
-    staged = with_computed(df, _v=F.try_parse_json(F.col(record)))
+    staged = with_computed(df, _v=parse_record(F.col(record)))
     v = F.col("_v")
     staged = with_computed(staged,
                            _b=F.variant_get(v, "$.booleanField", "variant"),
@@ -76,7 +87,7 @@ def check_records(df: DataFrame, record: str = "record") -> DataFrame:
 def content_key(record: Column) -> Column:
     """Comparable content of a record: its canonical JSON when it parses (object keys are
     stored sorted, spacing dropped), else its text; NULL records share one key."""
-    parsed = F.to_json(F.try_parse_json(record))
+    parsed = F.to_json(parse_record(record))
     return (F.when(record.isNull(), F.lit("N"))
             .when(parsed.isNotNull(), F.concat(F.lit("J"), parsed))
             .otherwise(F.concat(F.lit("T"), record)))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from loadex.session import scratch_root
+
 # Largest measured size (bytes) of a side that is broadcast to every executor.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _FIXED_WIDTH = 16
@@ -33,12 +35,14 @@ def measured_bytes(df: DataFrame) -> int:
 def broadcast_if_small(df: DataFrame, max_bytes: int | None = None) -> DataFrame:
     """``df`` marked for broadcast when its measured size is within ``max_bytes``.
 
-    The side is persisted first so that measuring it and joining it compute it once.
+    The side is checkpointed first: measuring and joining it compute it once, and no cached
+    plan is left behind that a later read of the same folder would match.
     Beyond the bound the plain DataFrame is returned and the join shuffles, with
     adaptive execution splitting skewed partitions.
     """
     limit = DEFAULT_BROADCAST_BYTES if max_bytes is None else max_bytes
-    df = df.persist()
+    scratch_root(df.sparkSession)
+    df = df.checkpoint()
     if measured_bytes(df) <= limit:
         return F.broadcast(df)
     return df

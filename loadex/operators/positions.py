@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadex.operators.joins import broadcast_if_small
+from loadex.session import scratch_root
 
 # Rows per chunk of the ordering key; a chunk is the unit one task numbers.
 DEFAULT_CHUNK = 1 << 16
@@ -36,7 +37,9 @@ def global_positions(df: DataFrame, order: str, out: str = "pos") -> DataFrame:
     The table is range-partitioned on the key; each partition numbers its own rows
     and a small table of partition sizes gives the offsets, so no task sees all rows.
     """
-    ranged = df.repartitionByRange(order).withColumn("_part", F.spark_partition_id())
+    scratch_root(df.sparkSession)
+    # offsets and rows must see the same partitions, so they are fixed once
+    ranged = df.repartitionByRange(order).withColumn("_part", F.spark_partition_id()).checkpoint()
     local = Window.partitionBy("_part").orderBy(order)
     numbered = ranged.withColumn("_local", F.row_number().over(local))
     sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

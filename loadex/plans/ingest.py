@@ -25,11 +25,12 @@ from loadex.sources import tables as TB
 
 
 class IngestError(RuntimeError):
-    """One or more files did not load; ``paths`` names them."""
+    """Some files did not load: ``files`` is the table of all of them and ``count`` their number."""
 
-    def __init__(self, paths: list[str]):
-        self.paths = paths
-        super().__init__("files not loaded: " + ", ".join(paths[:20]) + (" ..." if len(paths) > 20 else ""))
+    def __init__(self, files: DataFrame):
+        self.files, self.count = files, files.count()
+        first = ", ".join(row[0] for row in files.sort("file_path").take(20))
+        super().__init__(f"{self.count} files not loaded: {first}" + " ..." * (self.count > 20))
 
 
 @dataclass
@@ -104,8 +105,8 @@ def ingest_feed(spark: SparkSession, lines: DataFrame, table: str, mode: str = "
     RL.log_runs(log_table, RL.run_rows(spark, runs, INGESTION, table, start, end))
     result = IngestResult(run_id, outcomes, int(stats["files"]), int(stats["rows"]))
     if on_bad == "raise":
-        bad = [r["file_path"] for r in outcomes.where(~F.col("loadable")).select("file_path").limit(1000).collect()]
-        if bad:
+        bad = outcomes.where(~F.col("loadable")).select("file_path")
+        if not bad.isEmpty():
             raise IngestError(bad)
     return result
 

@@ -80,6 +80,8 @@ def write_table(df: DataFrame, table: str, mode: str = "append") -> int:
     if mode == "append":
         observed.write.insertInto(table)
     else:
+        if any(column.isPartition for column in spark.catalog.listColumns(table.replace("`", ""))):
+            raise ValueError(f"{table} is partitioned; its rows cannot be replaced by moving the table to a new folder")
         old = table_location(spark, table).rstrip("/")
         fresh = f"{old.rsplit('/', 1)[0]}/{old.rsplit('/', 1)[1].split('__v')[0]}__v{uuid.uuid4().hex[:12]}"
         observed.write.parquet(fresh)

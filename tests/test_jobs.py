@@ -157,7 +157,7 @@ def test_ingest_append_truncate_and_log(spark, ws):
     assert logged == {"good1.csv": 2, "good2.csv": 2}
     with pytest.raises(IN.IngestError) as err:
         IN.ingest_feed(spark, feed(spark, FEED), table, "truncate", log_table=log, on_bad="raise")
-    assert "bad.csv" in err.value.paths
+    assert ("bad.csv",) in err.value.files.collect()
     assert sorted(r.event_id for r in spark.table(table).collect()) == [14, 14]
     with pytest.raises(ValueError):
         IN.ingest_feed(spark, feed(spark, FEED), table, "TRUNCATE ")
