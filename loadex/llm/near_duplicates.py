@@ -183,12 +183,15 @@ def text_classes(texts: DataFrame, scratch: Scratch, least: float = SIMILARITY)
     split = labelled.groupBy("bucket").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low != _high")
     apart = scratch.keep(labelled.join(split.select("bucket"), "bucket").select("bucket", "text_id", "size", "component"))
     signed = scratch.keep(_per_text(texts.join(apart.select("text_id").distinct(), "text_id", "left_semi"), "bits", signature).drop("size"))
-    members = scratch.keep(apart.join(signed, "text_id"))
+    keys = apart.groupBy("text_id").agg(F.collect_set("bucket").alias("keys"))
+    members = scratch.keep(apart.join(signed, "text_id").join(keys, "text_id"))
     differing = " + ".join(f"bit_count(x.bits[{i}] ^ y.bits[{i}])" for i in range(SIGNATURE_BITS // 64))
     rest = members.alias("x").join(members.alias("y"), F.expr(
         f"x.bucket = y.bucket AND x.text_id < y.text_id AND x.component != y.component "
-        f"AND least(x.size, y.size) >= {least} * greatest(x.size, y.size) AND {differing} <= {BITS_APART}"))
-    pairs = rest.select(F.col("x.text_id").alias("a"), F.col("y.text_id").alias("b")).distinct()
+        f"AND least(x.size, y.size) >= {least} * greatest(x.size, y.size) AND {differing} <= {BITS_APART} "
+        # a pair comes from the first bucket it shares
+        "AND array_min(array_intersect(x.keys, y.keys)) = x.bucket"))
+    pairs = rest.select(F.col("x.text_id").alias("a"), F.col("y.text_id").alias("b"))
     links = links.unionByName(scratch.keep(_aligned(pairs, texts, least)))
     return components(links, scratch).select(F.col("node").alias("text_id"), F.col("component").alias("class_key"))
 
