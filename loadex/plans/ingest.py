@@ -4,6 +4,8 @@ A feed is given as lines ``(file_path, line_no, line, received_at)``. Each file
 unit: it loads completely or not at all. All files of a call are checked in one
 distributed pass (a per-file aggregate), and the rows of every good file are written
 in one commit, which has the same result as loading the files one after another.
+Lines are parsed once, into a table in the scratch folder; judging, loading and returning
+rows all read that table.
 """
 
 from __future__ import annotations
@@ -18,7 +20,8 @@ from loadex.functions import csvtext as T
 from loadex.operators import feed as FD
 from loadex.operators.joins import broadcast_if_small
 from loadex.plans import runlog as RL
-from loadex.schemas import INGESTION, LOSS_EVENT
+from loadex.plans.commits import append_logged, finish_appends
+from loadex.schemas import INGESTION
 from loadex.session import scratch_root
 from loadex.sources import files as FS
 from loadex.sources import tables as TB
@@ -36,22 +39,30 @@ class IngestError(RuntimeError):
 @dataclass
 class IngestResult:
     run_id: str
-    outcomes: DataFrame  # file_path, received_at, lines, bad_lines, rows, loaded, job_id (checkpointed)
+    outcomes: DataFrame  # file_path, received_at, lines, bad_lines, rows, loadable, job_id (checkpointed)
+    parsed: DataFrame  # file_path, line_no and the typed columns of every line, also of files that did not load
     loaded_files: int
     rows_loaded: int
 
 
-def _positional(lines: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
-    classified = FD.classify(lines, schema)
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _positional(lines: DataFrame, schema: StructType, path: str) -> tuple[DataFrame, DataFrame]:
+    columns = [f.name for f in schema.fields]
+    classified = _stored(FD.classify(lines, schema).select("file_path", "line_no", "received_at", "status", *columns), path)
     outcomes = FD.file_outcomes(classified).withColumn("rows", F.col("lines"))
-    return classified.select("file_path", "line_no", *[f.name for f in schema.fields]), outcomes
+    return classified.select("file_path", "line_no", *columns), outcomes
 
 
-def _by_header(lines: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
+def _by_header(lines: DataFrame, schema: StructType, path: str) -> tuple[DataFrame, DataFrame]:
     columns = [f.name for f in schema.fields]
     bound = FD.bind_by_header(lines, columns)
     typed = FD.cast_to_schema(bound, schema, columns)
-    typed = typed.withColumn("_line_bad", F.col("bad") | F.col("cast_error"))
+    line_bad = (F.col("bad") | F.col("cast_error")).alias("_line_bad")
+    typed = _stored(typed.select("file_path", "line_no", line_bad, *columns), path)
     heads = FD.file_heads(lines)
     per_file = typed.groupBy("file_path").agg(
         F.count(F.when(F.col("_line_bad"), 1)).alias("bad_lines"),
@@ -77,15 +88,16 @@ def ingest_feed(spark: SparkSession, lines: DataFrame, table: str, mode: str = "
     field i to column i; ``by_header`` binds by each file's first line. A file with a
     bad line or a failed value loads nothing. ``on_bad='raise'`` raises
     :class:`IngestError` naming those files after the good ones are loaded and logged.
+    An append that an earlier run committed and did not finish is finished first.
     """
     TB.check_mode(mode)
     if on_bad not in ("report", "raise"):
         raise ValueError("on_bad must be 'report' or 'raise'")
-    scratch_root(spark)
     run_id = RL.new_run_id()
     start = RL.utc_now()
     schema = TB._require(spark, table)
-    rows, outcomes = (_by_header if by_header else _positional)(lines, schema)
+    finish_appends(spark, table)
+    rows, outcomes = (_by_header if by_header else _positional)(lines, schema, f"{scratch_root(spark)}/parsed-{run_id}")
     outcomes = outcomes.withColumn("job_id", RL.per_file_job_id(run_id, F.col("file_path")))
     outcomes = outcomes.checkpoint()
     good = outcomes.where(F.col("loadable"))
@@ -97,13 +109,15 @@ def ingest_feed(spark: SparkSession, lines: DataFrame, table: str, mode: str = "
     chosen = broadcast_if_small(chosen)
     to_write = rows.join(chosen, "file_path", "left_semi").select(*[f.name for f in schema.fields])
     stats = good.agg(F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("rows"), F.lit(0)).alias("rows")).first()
-    if stats["files"] > 0:
-        TB.write_table(to_write, table, mode)
-    end = RL.utc_now()
     runs = good.select("job_id", F.col("file_path").alias("source_path"), F.lit("").alias("target_path"),
                        F.col("rows").alias("row_count"))
-    RL.log_runs(log_table, RL.run_rows(spark, runs, INGESTION, table, start, end))
-    result = IngestResult(run_id, outcomes, int(stats["files"]), int(stats["rows"]))
+    if stats["files"] > 0 and mode == "append":
+        append_logged(to_write, table, RL.run_rows(spark, runs, INGESTION, table, start, start), log_table)
+    elif stats["files"] > 0:
+        # a repeated replace gives the same rows, so a stop before the log write does no harm
+        TB.write_table(to_write, table, mode)
+        RL.log_runs(log_table, RL.run_rows(spark, runs, INGESTION, table, start, RL.utc_now()))
+    result = IngestResult(run_id, outcomes, rows, int(stats["files"]), int(stats["rows"]))
     if on_bad == "raise":
         bad = outcomes.where(~F.col("loadable")).select("file_path")
         if not bad.isEmpty():
@@ -118,17 +132,10 @@ def ingest_path(spark: SparkSession, path: str, table: str, mode: str = "append"
     return ingest_feed(spark, FS.read_feed(spark, path), table, mode, by_header, log_table, on_bad)
 
 
-def not_yet_ingested(lines: DataFrame, run_log: DataFrame) -> DataFrame:
-    """Lines of files that have no ingest run in the log (exact path match)."""
-    done = run_log.where(F.col("job_type") == INGESTION).select(F.col("source_path").alias("file_path")).distinct()
-    return lines.join(broadcast_if_small(done), "file_path", "left_anti")
-
-
-def loaded_lines(lines: DataFrame, result: IngestResult, schema: StructType = LOSS_EVENT) -> DataFrame:
-    """The typed rows a positional run appended, with their file path (from its outcomes)."""
+def loaded_lines(result: IngestResult) -> DataFrame:
+    """The typed rows that a run appended, with their file path."""
     loaded = broadcast_if_small(result.outcomes.where(F.col("loadable")).select("file_path"))
-    rows, _ = _positional(lines, schema)
-    return rows.join(loaded, "file_path", "left_semi").select("file_path", *[f.name for f in schema.fields])
+    return result.parsed.join(loaded, "file_path", "left_semi").drop("line_no")
 
 
 QUARANTINE_COLUMNS = ["file_path", "line_no", "line", "reason"]
@@ -173,12 +180,14 @@ def ingest_unlogged(spark: SparkSession, lines: DataFrame, table: str, log_table
 
     The list of files still to do is fixed (checkpointed) before loading, because the
     run writes its own log rows. Returns the result and the appended rows with their
-    file path. Running it again right after loads nothing.
+    file path. Running it again right after loads nothing. A run stopped at any point
+    and started again gives the table and log of one uninterrupted run.
     """
     scratch_root(spark)
+    finish_appends(spark, table)
     done = spark.table(log_table).where(F.col("job_type") == INGESTION).select(
         F.col("source_path").alias("file_path")).distinct()
     todo_files = lines.select("file_path").distinct().join(done, "file_path", "left_anti").checkpoint()
     todo = lines.join(broadcast_if_small(todo_files), "file_path", "left_semi")
     result = ingest_feed(spark, todo, table, "append", log_table=log_table)
-    return result, loaded_lines(todo, result, spark.table(table).schema)
+    return result, loaded_lines(result)

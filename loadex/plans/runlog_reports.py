@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadex.operators import feed as FD
@@ -37,6 +37,32 @@ def last_successful_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         "source_path", "_l.job_id", "_l.end_time", "_l.row_count", "runs")
 
 
+def run_log_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run of the feed files that were loaded more than once into the same table, in order of their start.
+
+    Both logs count as one. ``rows_added`` is NULL where the log holds the legacy constant and not a count.
+    """
+    both = load(spark, data_dir, "run_log").unionByName(load(spark, data_dir, "reload_log")).dropDuplicates(["job_id"])
+    loads = both.where((F.col("job_type") == INGESTION) & (F.col("source_path") != "")).withColumn("table_name", F.upper("table_name"))
+    same = Window.partitionBy("source_path", "dataset", "table_name")
+    numbered = loads.withColumn("_runs", F.count(F.lit(1)).over(same)).withColumn(
+        "load_no", F.row_number().over(same.orderBy("start_time", "job_id")).cast("bigint"))
+    return numbered.where("_runs > 1").select(
+        "source_path", "dataset", "table_name", "load_no", "job_id", "start_time",
+        F.when(F.col("row_count") != LEGACY_INGEST_COUNT, F.col("row_count")).alias("rows_added"))
+
+
+RUN_LOG_GAPS_SQL = """
+WITH runs AS (SELECT DISTINCT job_id, source_path, dataset, upper(table_name) AS table_name, start_time, row_count
+              FROM (SELECT * FROM run_log UNION ALL BY NAME SELECT * FROM reload_log)
+              WHERE job_type = 'DATA INGESTION' AND source_path <> '')
+SELECT source_path, dataset, table_name,
+       row_number() OVER (PARTITION BY source_path, dataset, table_name ORDER BY start_time, job_id) AS load_no,
+       job_id, start_time, nullif(row_count, 45356) AS rows_added
+FROM runs QUALIFY count(*) OVER (PARTITION BY source_path, dataset, table_name) > 1
+"""
+
+
 def legacy_count_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs logged with the legacy constant row counts instead of real ones."""
     flagged = (((F.col("job_type") == INGESTION) & (F.col("row_count") == LEGACY_INGEST_COUNT))

@@ -32,21 +32,24 @@ def create_table(spark: SparkSession, name: str, schema: StructType, location: s
     return name
 
 
-def create_table_as(spark: SparkSession, name: str, rows: DataFrame) -> str:
-    """Create a Parquet table with the schema of ``rows`` and fill it with them."""
-    create_table(spark, name, rows.schema)
-    rows.write.insertInto(name)
-    return name
-
-
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Every row and column of a stored table."""
     return spark.table(name)
 
 
+def describe(spark: SparkSession, name: str, detail: str) -> str:
+    """One detail of a table as the catalog describes it, e.g. its ``Provider``."""
+    # details follow the columns, which may have the same names
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == detail).collect()
+    return rows[-1]["data_type"]
+
+
 def table_location(spark: SparkSession, name: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Location").collect()
-    return rows[0]["data_type"]
+    return describe(spark, name, "Location").rstrip("/")
+
+
+def partition_columns(spark: SparkSession, name: str) -> list[str]:
+    return [column.name for column in spark.catalog.listColumns(name.replace("`", "")) if column.isPartition]
 
 
 def _require(spark: SparkSession, table: str) -> StructType:
@@ -80,9 +83,9 @@ def write_table(df: DataFrame, table: str, mode: str = "append") -> int:
     if mode == "append":
         observed.write.insertInto(table)
     else:
-        if any(column.isPartition for column in spark.catalog.listColumns(table.replace("`", ""))):
+        if partition_columns(spark, table):
             raise ValueError(f"{table} is partitioned; its rows cannot be replaced by moving the table to a new folder")
-        old = table_location(spark, table).rstrip("/")
+        old = table_location(spark, table)
         fresh = f"{old.rsplit('/', 1)[0]}/{old.rsplit('/', 1)[1].split('__v')[0]}__v{uuid.uuid4().hex[:12]}"
         observed.write.parquet(fresh)
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{fresh}'")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loadex.operators.formatting import to_lines
 from loadex.operators.positions import global_positions, positions_within
+from loadex.plans import commits
 from loadex.plans import extract as EX
 from loadex.plans import ingest as IN
 from loadex.plans import insert_jobs as IJ
@@ -182,6 +183,38 @@ def test_new_files_skips_logged(spark, ws):
     assert again.loaded_files == 0 and spark.table(table).count() == 4
 
 
+@pytest.mark.parametrize("step", ["finish_appends", "_move_files", "_rename", "RL.log_runs"])
+def test_stopped_ingest_finishes_on_restart(spark, ws, monkeypatch, step):
+    table = new_loss_table(spark, ws, "t")
+    log = TB.create_table(spark, ws.table("log"), RUN_LOG)
+    lines = feed(spark, FEED).repartition(4, "file_path")
+    calls = []
+
+    def stop(*args):
+        # the first file is moved, the second is not; other steps stop at once
+        calls.append(args)
+        if step == "_rename" and len(calls) == 1:
+            return rename(*args)
+        raise KeyboardInterrupt
+
+    rename = commits._rename
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(f"loadex.plans.commits.{step}", stop)
+        IN.ingest_unlogged(spark, lines, table, log)
+    IN.ingest_unlogged(spark, lines, table, log)
+    assert sorted(r.event_id for r in spark.table(table).collect()) == [10, 11, 14, 14]
+    assert sorted(r.source_path for r in spark.table(log).collect()) == ["good1.csv", "good2.csv"]
+
+
+def test_ingest_appends_to_partitioned_table(spark, ws):
+    table = ws.table("parts")
+    spark.sql(f"CREATE TABLE {table} (event_id bigint, event_desc string, event_loss_amt decimal(18,2), event_type string) "
+              "USING parquet PARTITIONED BY (event_type)")
+    IN.ingest_feed(spark, feed(spark, [("a.csv", 1, "1,x,2.5,T", 0), ("a.csv", 2, "2,y,3,U", 0)]), table)
+    IN.ingest_feed(spark, feed(spark, [("b.csv", 1, "3,z,1,T", 0)]), table)
+    assert sorted((r.event_id, r.event_type) for r in spark.table(table).collect()) == [(1, "T"), (2, "U"), (3, "T")]
+
+
 def test_insert_once_replay_and_split(spark, ws):
     # made-up insert requests for the test
     reqs = [("a", '{"booleanField": true}', T0), ("a", '{"booleanField": false}', T0 + dt.timedelta(1)),

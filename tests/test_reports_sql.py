@@ -45,6 +45,7 @@ CASES = [
     (sql_helpers.distinct_values, sql_helpers.DISTINCT_EVENT_TYPES_SQL),
     (runlog_reports.run_log_summary, runlog_reports.RUN_LOG_SUMMARY_SQL),
     (runlog_reports.last_successful_ingest, runlog_reports.LAST_SUCCESSFUL_INGEST_SQL),
+    (runlog_reports.run_log_gaps, runlog_reports.RUN_LOG_GAPS_SQL),
     (runlog_reports.legacy_count_runs, runlog_reports.LEGACY_COUNT_RUNS_SQL),
     (runlog_reports.daily_run_volume, runlog_reports.DAILY_RUN_VOLUME_SQL),
     (runlog_reports.run_overlaps, runlog_reports.RUN_OVERLAPS_SQL),
