@@ -92,6 +92,12 @@ def _move_single_part(spark: SparkSession, staging: str, final: str) -> None:
     fs.delete(stage_path, True)
 
 
+def _refuse_existing(spark: SparkSession, path: str) -> None:
+    fs, target, _ = _fs(spark, path)
+    if fs.exists(target):
+        raise FileExistsError(path)
+
+
 def _stage_path(target: str) -> str:
     return f"{target}._staging_{uuid.uuid4().hex[:12]}"
 
@@ -103,13 +109,14 @@ def write_file(lines: DataFrame, target: str, header: str) -> str:
     header first. For large tables use :func:`write_shards`.
     """
     spark = lines.sparkSession
+    final = f"{target}{EXPORT_SUFFIX}"
+    _refuse_existing(spark, final)
     value = lines.columns[0]
     body = lines.select(F.col(value).alias("value"), F.lit(1).alias("_rank"))
     head = spark.range(1).select(F.lit(header).alias("value"), F.lit(0).alias("_rank"))
     staging = _stage_path(target)
     (head.unionByName(body).repartition(1).sortWithinPartitions("_rank")
      .select("value").write.text(staging))
-    final = f"{target}{EXPORT_SUFFIX}"
     _move_single_part(spark, staging, final)
     return final
 
@@ -127,13 +134,15 @@ def write_shards(lines: DataFrame, target: str, header: str, shards: int) -> lis
     if shards < 1:
         raise ValueError("shards must be at least 1")
     spark = lines.sparkSession
+    for shard in range(shards):
+        _refuse_existing(spark, shard_path(target, shard, shards))
     value = lines.columns[0]
     deal = F.pmod(F.xxhash64(F.col(value), F.monotonically_increasing_id()), F.lit(shards)).cast("int")
     body = lines.select(F.col(value).alias("value"), deal.alias("shard"), F.lit(1).alias("_rank"))
     heads = spark.range(shards).select(F.lit(header).alias("value"), F.col("id").cast("int").alias("shard"),
                                        F.lit(0).alias("_rank"))
     staging = _stage_path(target)
-    (heads.unionByName(body).repartition(shards, "shard").sortWithinPartitions("shard", "_rank")
+    (heads.unionByName(body).repartitionById(shards, "shard").sortWithinPartitions("shard", "_rank")
      .select("value", "shard").write.partitionBy("shard").text(staging))
     paths = []
     fs, stage_path, jvm = _fs(spark, staging)

@@ -135,6 +135,9 @@ def test_shards_each_start_with_header(spark, ws):
         assert sum(r.is_header for r in recs) == 1
         total += sum(not r.is_header for r in recs)
     assert total == 20 and res.rows == 20
+    with pytest.raises(FileExistsError):
+        EX.extract(spark, table, ws.path("out/s"), "quoted", 4)
+    assert len(glob.glob(ws.path("out") + "/*")) == 4
 
 
 def feed(spark, rows):
