@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BinaryType, ByteType, DecimalType, DoubleType, FloatType, IntegerType, LongType,
-                               ShortType, StringType)
+from pyspark.sql.types import (ArrayType, BinaryType, ByteType, DataType, DecimalType, DoubleType, FloatType, IntegerType, LongType,
+                               MapType, ShortType, StringType, StructType)
+
+NESTED = (ArrayType, MapType, StructType)
 
 BOM = "﻿"
 
@@ -83,6 +85,13 @@ def plain_value(c: Column) -> Column:
     return F.coalesce(c.cast("string"), F.lit("null"))
 
 
+def field_text(c: Column, data_type: DataType) -> Column:
+    """The value as an export writes it: bytes as base64, records, lists and maps as JSON, others unchanged."""
+    if isinstance(data_type, BinaryType):
+        return F.base64(c)
+    return F.to_json(c, {"ignoreNullFields": "false"}) if isinstance(data_type, NESTED) else c
+
+
 def quoted_value(c: Column, is_text: bool) -> Column:
     """Text of one value as an RFC 4180 field: NULL is empty, '' and special text are quoted."""
     if not is_text:
@@ -136,10 +145,10 @@ def rfc_value(field: Column, empty_as_null: bool) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(plain)
 
 
-def convert_text(text: Column, data_type) -> tuple[Column, Column]:
+def convert_text(text: Column, data_type: DataType, keep_empty: bool = False) -> tuple[Column, Column]:
     """(value, failed) converting field text to a column type.
 
-    '' is NULL for every type but text. Whole numbers take digits with an optional
+    '' is NULL for every type but text, and bytes with ``keep_empty``. Records, lists and maps are JSON. Whole numbers take digits with an optional
     sign and spaces; decimals and floating point also take a fraction and an exponent
     (decimals round half away from zero); other types follow Spark's casts. A value
     fails when non-empty text does not convert.
@@ -151,7 +160,9 @@ def convert_text(text: Column, data_type) -> tuple[Column, Column]:
     elif isinstance(data_type, (DecimalType, DoubleType, FloatType)):
         value = F.when(text.rlike(AMOUNT_TEXT), F.trim(text).try_cast(data_type))
     elif isinstance(data_type, BinaryType):
-        value = F.when(text != "", F.try_to_binary(text, F.lit("base64")))
+        value = F.when((text != "") | F.lit(keep_empty), F.try_to_binary(text, F.lit("base64")))
+    elif isinstance(data_type, NESTED):
+        value = F.try_variant_get(F.try_parse_json(text), "$", data_type.simpleString())
     else:
         value = F.when(text != "", text.try_cast(data_type))
     failed = text.isNotNull() & (text != "") & value.isNull()

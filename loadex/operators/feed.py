@@ -37,6 +37,12 @@ def file_heads(lines: DataFrame) -> DataFrame:
     return heads.withColumn("first_line", T.strip_cr(T.strip_bom(F.col("first_raw"))))
 
 
+def path_date(path: Column) -> Column:
+    """The business date in a feed path (``.../YYYY/MM/DD/...``), NULL if there is none."""
+    parts = F.regexp_extract(path, r"/(\d{4})/(\d{2})/(\d{2})/", 0)
+    return F.try_to_date(F.regexp_replace(parts, "^/|/$", ""), "yyyy/MM/dd")
+
+
 def frame(lines: DataFrame) -> DataFrame:
     """Add ``framed``: the line without a first-line BOM and without a final CR.
 
@@ -53,11 +59,12 @@ def frame(lines: DataFrame) -> DataFrame:
             .drop("_is_first"))
 
 
-def bind_by_position(framed: DataFrame, width: int = 4) -> DataFrame:
+def bind_by_position(framed: DataFrame, width: int = 4, empty_as_null: bool = False) -> DataFrame:
     """Add ``f1``..``f<width>`` (text, NULL on a bad line) and ``reason`` (NULL on a good line).
 
     Fields are split as quoted CSV; a line is bad when blank, badly quoted or shorter
-    than ``width`` fields. Further fields are ignored and values are not trimmed.
+    than ``width`` fields. Further fields are ignored and values are not trimmed. With
+    ``empty_as_null`` an unquoted empty field is NULL; a quoted one stays ''.
     """
     line = F.col("framed")
     staged = with_computed(framed, _fields=F.when(T.well_quoted(line), T.raw_fields(line)))
@@ -65,8 +72,9 @@ def bind_by_position(framed: DataFrame, width: int = 4) -> DataFrame:
               .when(F.col("_fields").isNull(), "open_quote")
               .when(F.size("_fields") < width, "too_few_fields"))
     good = reason.isNull()
-    values = {f"f{i}": F.when(good, T.decode_field(F.try_element_at(F.col("_fields"), F.lit(i))))
-              for i in range(1, width + 1)}
+    raw = [F.try_element_at(F.col("_fields"), F.lit(i)) for i in range(1, width + 1)]
+    values = {f"f{i}": F.when(good & (field != "") if empty_as_null else good, T.decode_field(field))
+              for i, field in enumerate(raw, start=1)}
     return with_computed(staged, reason=reason, **values).drop("_fields")
 
 
@@ -149,7 +157,7 @@ def bind_by_header(lines: DataFrame, columns: list[str] = LOSS_COLUMNS) -> DataF
     Lines split on every comma (quotes are ordinary) after trailing empty fields are
     dropped. Names match ``columns`` ignoring case; a header with another name or a
     repeated one makes the whole file bad. A line longer than the header is bad;
-    missing trailing fields are NULL. Returns ``file_path, line_no``, the columns as
+    missing trailing fields are NULL. Returns ``file_path, line_no, line``, the columns as
     text, ``bad`` and ``bad_file``.
     """
     framed = frame(lines)
@@ -165,7 +173,7 @@ def bind_by_header(lines: DataFrame, columns: list[str] = LOSS_COLUMNS) -> DataF
     data = data.withColumn("_fields", T.split_plain(F.col("framed")))
     data = data.withColumn("bad_file", F.col("_bad_header"))
     data = data.withColumn("bad", F.col("_bad_header") | (F.size("_fields") > F.size("_names")))
-    out = [F.col("file_path"), F.col("line_no")]
+    out = [F.col("file_path"), F.col("line_no"), F.col("line")]
     for name in columns:
         pos = F.array_position(F.col("_names"), name.lower()).cast("int")
         value = F.when(~F.col("bad") & (pos > 0), F.try_element_at(F.col("_fields"), pos))

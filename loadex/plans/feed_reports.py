@@ -84,7 +84,12 @@ def _content_groups(files: DataFrame, sig_a: Column, sig_b: Column) -> DataFrame
 
 
 def resent_file_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed files whose whole content equals an earlier file's; names that original.
+    """Feed files whose whole content equals an earlier file's; names that original."""
+    return resent_files(load(spark, data_dir, "feed_lines"))
+
+
+def resent_files(lines: DataFrame) -> DataFrame:
+    """``file_path``, ``original_path`` and ``lines`` of every file that repeats an earlier one.
 
     Three narrowing steps, so the cost follows the resent data, not the whole feed:
     files with equal line counts and equal multisets of lines (order-free hash sums,
@@ -92,8 +97,8 @@ def resent_file_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     position and line, positions numbered chunk by chunk); finally each candidate is
     compared line by line with its original.
     """
-    scratch_root(spark)
-    lines = load(spark, data_dir, "feed_lines").select("file_path", "line_no", "line", "received_at")
+    scratch_root(lines.sparkSession)
+    lines = lines.select("file_path", "line_no", "line", "received_at")
     same_lines = _content_groups(lines, F.xxhash64(F.lit("bag-a"), "line"), F.xxhash64(F.lit("bag-b"), "line"))
     maybe = broadcast_if_small(same_lines.select("file_path"))
     subset = lines.join(maybe, "file_path", "left_semi")
@@ -164,7 +169,7 @@ def unlogged_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_bind_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's later lines bound by the names in its first line, plain comma split."""
-    return FD.bind_by_header(load(spark, data_dir, "feed_lines")).drop("bad_file")
+    return FD.bind_by_header(load(spark, data_dir, "feed_lines")).drop("bad_file", "line")
 
 
 REPEATED_FEED_LINES_SQL = """
@@ -190,10 +195,8 @@ def late_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     whole days between the path date and the UTC arrival date (positive when late).
     """
     heads = FD.file_heads(load(spark, data_dir, "feed_lines"))
-    parts = F.regexp_extract(F.col("file_path"), r"/(\d{4})/(\d{2})/(\d{2})/", 0)
-    path_date = F.try_to_date(F.regexp_replace(parts, "^/|/$", ""), "yyyy/MM/dd")
     arrival_day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / F.lit(86400)).cast("int"))
-    dated = heads.select("file_path", path_date.alias("path_date"), "received_at", arrival_day.alias("_day"))
+    dated = heads.select("file_path", FD.path_date(F.col("file_path")).alias("path_date"), "received_at", arrival_day.alias("_day"))
     return dated.where(F.col("path_date").isNotNull()).select(
         "file_path", "path_date", "received_at", F.datediff("_day", "path_date").alias("days_late"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadex.operators.formatting import to_lines
@@ -28,12 +28,16 @@ def loss_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "loss_events").select(*LOSS_COLUMNS).distinct()
 
 
+def type_group(event_type: Column) -> Column:
+    """The event type without surrounding white space, in upper case; NULL for an empty one."""
+    norm = F.upper(F.regexp_replace(event_type, r"^\s+|\s+$", ""))
+    return F.when(norm != "", norm)
+
+
 def loss_totals_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, exact summed amount and missing amounts per normalised event type."""
     events = load(spark, data_dir, "loss_events")
-    norm = F.upper(F.regexp_replace(F.col("event_type"), r"^\s+|\s+$", ""))
-    group = F.when(norm == "", F.lit(None).cast("string")).otherwise(norm)
-    return events.groupBy(group.alias("event_type")).agg(
+    return events.groupBy(type_group(F.col("event_type")).alias("event_type")).agg(
         F.count(F.lit(1)).alias("events"),
         F.sum(F.col("event_loss_amt").cast("decimal(28,2)")).cast("decimal(28,2)").alias("total_amt"),
         F.count(F.when(F.col("event_loss_amt").isNull(), 1)).alias("missing_amt"))
