@@ -157,6 +157,18 @@ def test_page_text(spark):
                    **{10 + i: f"Story {i}\nShared end" for i in range(4)}, 20: "", 21: "Only text", 22: ""}
 
 
+def _article(page):
+    tree, blocks = page_text.read_page(page)
+    parts = page_text.node_parts(tree)
+    return [text for node, text, _ in blocks if node >= 0 and parts[node] == "article"]
+
+
+def test_only_whole_element_names_are_skipped():
+    for tag in ("<button-group><i>x</i></button-group>", "<title-bar></title-bar>", "<svg class='a>b' />", "<svg/>", "<svg><title>t</title></svg>"):
+        text = " ".join(_article(f"<body>{tag}<article><p>One</p>{tag}<p>Two</p></article>"))
+        assert text.replace("x ", "") == "One Two", tag
+
+
 def test_resampling_prefers_the_target(spark, empty):
     rng = np.random.default_rng(4)
     rows = [(i, " ".join(rng.choice(WORDS[:200] if i % 2 else WORDS[200:], 60))) for i in range(400)] + [(None, None), (400, "")]
