@@ -39,11 +39,19 @@ _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i im
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
 _HOLDERS = frozenset("article aside body div footer form header main nav ol section table td th ul dl".split())
 
+_PAGE = ("html", "body")
+# A name such as has-sidebar or tag-social tells about the page or the topic, not about the part.
+_NAME = r"[.](?!(?:has|no|with|without|is|tag|category)-)(?:[^.]*-)?"
 _OTHER_PARTS = re.compile(
-    r"^(?:head|nav|header|footer|aside|form|menu|dialog)\b|[.](?:\S*-)?(?:nav|navigation|navbar|menu|header|masthead|footer|sidebar|notice|"
+    rf"^(?:head|nav|header|footer|aside|form|menu|dialog)\b|{_NAME}(?:nav|navigation|navbar|menu|header|masthead|footer|sidebar|notice|"
     r"cookies?|consent|banner|ads?|advert\w*|sponsor\w*|promo\w*|comments?|commentlist|repl(?:y|ies)|respond|disqus|share|sharing|social|"
-    r"related|breadcrumbs?|pagination|pager|newsletter|subscribe|signup|login|popup|modal|search|contentinfo|complementary)(?:-\S*)?(?=[.]|$)")
+    r"related|breadcrumbs?|pagination|pager|newsletter|subscribe|signup|login|popup|modal|search|contentinfo|complementary)(?:-[^.]*)?(?=[.]|$)")
+# Parts that have articles of their own beside the main one, such as comments and teasers.
+_BESIDE = re.compile(
+    rf"^(?:nav|header|footer|aside|dialog)\b|{_NAME}(?:nav|header|footer|sidebar|ads?|advert\w*|sponsor\w*|promo\w*|comments?|commentlist|"
+    r"repl(?:y|ies)|respond|disqus|related)(?:-[^.]*)?(?=[.]|$)")
 _ARTICLE_PARTS = re.compile(r"^(?:article|main)\b|[.](?:main|articlebody|article-body|article-content|post-content|post-body|entry-content)(?=[.]|$)")
+_HEADING = re.compile(r"^header\b|[.](?:[^.]*-)?header(?:-[^.]*)?(?=[.]|$)")
 
 
 def _label(tag: str, attributes: str) -> str:
@@ -147,15 +155,43 @@ def align(tree: str, reference: str) -> dict[int, int]:
     return out
 
 
+def _telling(parents: list[int], labels: list[str]) -> list[bool]:
+    """Which nodes are other parts by tag or name. The page itself and what holds its article are not.
+
+    The article is what lies inside the fewest such nodes. Article and main elements further inside count too,
+    unless they are in a part that has articles of its own.
+    """
+    tags = [label.partition(".")[0] for label in labels]
+    telling = [tag not in _PAGE and bool(_OTHER_PARTS.search(label)) for tag, label in zip(tags, labels)]
+    above: list[list[int]] = []
+    for node, parent in enumerate(parents):
+        above.append((above[parent] if parent >= 0 else []) + [node] * telling[node])
+    groups: dict[str, list[int]] = {}
+    for node, label in enumerate(labels):
+        if tags[node] not in _PAGE and _ARTICLE_PARTS.search(label):
+            groups.setdefault(tags[node] if tags[node] in ("article", "main") else "", []).append(node)
+    fewest = min((len(above[n]) for group in groups.values() for n in group), default=0)
+    for kind, group in groups.items():
+        least = min(len(above[n]) for n in group)
+        for node in group:
+            if len(above[node]) == least and (least == fewest or kind and not any(_BESIDE.search(labels[n]) for n in above[node])):
+                for holder in above[node]:
+                    telling[holder] = False
+    return telling
+
+
 def node_parts(tree: str) -> list[str]:
     """For every node whether it is in an ``article``, in some ``other`` part such as a menu, or in neither (``open``)."""
+    entries = [entry.partition(":") for entry in tree.split("|")] if tree else []
+    parents, labels = [int(entry[0]) for entry in entries], [entry[2] for entry in entries]
     parts: list[str] = []
-    for entry in tree.split("|") if tree else []:
-        parent, _, label = entry.partition(":")
-        above = parts[int(parent)] if int(parent) >= 0 else "open"
-        inside = above if above == "other" else "other" if _OTHER_PARTS.search(label) else "article" if _ARTICLE_PARTS.search(label) else above
-        # a heading block of an article belongs to it
-        parts.append("article" if above == "article" and label == "header" else inside)
+    for parent, label, telling in zip(parents, labels, _telling(parents, labels)):
+        above = parts[parent] if parent >= 0 else "open"
+        if above == "article" and telling:
+            # a heading block of an article belongs to it
+            telling = bool(_OTHER_PARTS.search(_HEADING.sub("", label)))
+        is_article = label.partition(".")[0] not in _PAGE and _ARTICLE_PARTS.search(label)
+        parts.append(above if above == "other" else "other" if telling else "article" if is_article else above)
     return parts
 
 

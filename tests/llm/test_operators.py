@@ -169,6 +169,18 @@ def test_only_whole_element_names_are_skipped():
         assert text.replace("x ", "") == "One Two", tag
 
 
+def test_articles_are_found_inside_parts_with_telling_names():
+    article = "<article class='post tag-social'><header class='entry-header'><h1>Title</h1></header><p>Text</p><div class=share>Share</div></article>"
+    comments = "<div class='comments-area'><article class=comment><p>Nice!</p></article></div>"
+    for page in ("<body class='has-sidebar'>{}</body>", "<body class=menu-open><nav>Menu</nav>{}</body>", "<div class='menu-open'>{}</div>",
+                 "<body><form id=page><div>Top</div>{}</form>", "<main class='sidebar-left'>{}</main>", "<main><div class='menu-open'>{}</div></main>",
+                 "<div class='sidebar-left'><div class=search>Find</div>{}</div>", "<body>{}<aside><article>Teaser</article></aside>"):
+        assert _article(page.format(article + comments)) == ["Title", "Text"], page
+    assert _article(f"<main><p>Text</p>{comments}</main>") == ["Text"]
+    tree, _ = page_text.read_page("<body class=menu-open><p>Text</p><nav>Menu</nav>")
+    assert page_text.node_parts(tree) == ["open", "open", "other"]
+
+
 def test_resampling_prefers_the_target(spark, empty):
     rng = np.random.default_rng(4)
     rows = [(i, " ".join(rng.choice(WORDS[:200] if i % 2 else WORDS[200:], 60))) for i in range(400)] + [(None, None), (400, "")]
