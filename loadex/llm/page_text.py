@@ -3,12 +3,13 @@
 The pages of a host come from few templates. Every page is read as a tree of labelled elements, in which
 siblings with the same label count as one. The trees of a host are aligned with its most common one by simple
 tree matching, and the texts at aligned nodes are compared: what is the same on all pages is template, what
-varies is content. Element names and classes decide where a varying text is no article, such as a menu.
+varies is content. Element names and classes tell where a varying text is no article, such as a menu.
 """
 
 from __future__ import annotations
 
 import functools
+import hashlib
 import html
 import re
 from collections.abc import Iterator
@@ -195,8 +196,18 @@ def node_parts(tree: str) -> list[str]:
     return parts
 
 
+def _node_texts(blocks: list[tuple[int, str, int]]) -> list[dict[str, int]]:
+    """For every node with text, a digest of all of it, its characters and those inside links."""
+    found: dict[int, list[tuple[str, int]]] = {}
+    for node, value, linked in blocks:
+        found.setdefault(node, []).append((value, linked))
+    return [{"node": node, "digest": int.from_bytes(hashlib.blake2b("\n".join(v for v, _ in texts).encode(), digest_size=8).digest(), "big", signed=True),
+             "chars": sum(len(v) for v, _ in texts), "linked": sum(k for _, k in texts)} for node, texts in found.items()]
+
+
 def _read(pages: DataFrame, content: str) -> DataFrame:
-    blocks = pa.list_(pa.struct([("node", pa.int32()), ("value", pa.string()), ("linked", pa.int32())]))
+    blocks = pa.list_(pa.struct([("node", pa.int32()), ("value", pa.string())]))
+    texts = pa.list_(pa.struct([("node", pa.int32()), ("digest", pa.int64()), ("chars", pa.int64()), ("linked", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -204,11 +215,13 @@ def _read(pages: DataFrame, content: str) -> DataFrame:
                 part = batch.slice(low, 200)
                 read = [read_page(page or "") for page in part.column(part.schema.get_field_index(content)).to_pylist()]
                 rest = [part.column(i) for i, name in enumerate(part.schema.names) if name != content]
-                found = [[{"node": n, "value": v, "linked": k} for n, v, k in r[1]] for r in read]
-                yield pa.RecordBatch.from_arrays([*rest, pa.array([r[0] for r in read], pa.string()), pa.array(found, blocks)],
-                                                 names=[n for n in part.schema.names if n != content] + ["_tree", "_blocks"])
+                found = [[{"node": n, "value": v} for n, v, _ in r[1]] for r in read]
+                yield pa.RecordBatch.from_arrays([*rest, pa.array([r[0] for r in read], pa.string()), pa.array(found, blocks),
+                                                  pa.array([_node_texts(r[1]) for r in read], texts)],
+                                                 names=[n for n in part.schema.names if n != content] + ["_tree", "_blocks", "_texts"])
 
-    added = StructType.fromDDL("_tree string, _blocks array<struct<node:int,value:string,linked:int>>")
+    added = StructType.fromDDL("_tree string, _blocks array<struct<node:int,value:string>>, "
+                               "_texts array<struct<node:int,digest:bigint,chars:bigint,linked:bigint>>")
     return pages.mapInArrow(run, StructType(pages.drop(content).schema.fields + added.fields))
 
 
@@ -234,10 +247,11 @@ def main_text(pages: DataFrame, url: str = "url", content: str = "html") -> Data
     """``pages`` with ``text``, the article of each page, in place of the html.
 
     Blocks of text stand in page order, one per line, with character references decoded and white space
-    reduced to single spaces. Slots inside an article element are content, except menus, adverts, forms, comments and the like in it. On
-    pages without an article element, the slots that vary between pages of the host are content, unless most of their text is
-    links; slots seen on fewer than three pages, and hosts on which nothing varies, count as varying. A null html is
-    empty and gives an empty text; pages without a url form one host.
+    reduced to single spaces. The slots that vary between pages of the host are content. On pages with an article element
+    these are the ones inside it, except menus, adverts, forms, comments and the like; on others, those of which most text
+    is not links. Slots seen on fewer than three pages, and hosts on which nothing varies, count as varying. So do the articles
+    of a host if most of their text is the same on all pages: they are copies, not template. A null html is empty and gives
+    an empty text; pages without a url form one host.
     """
     names = [c for c in pages.columns if c.lower() not in ("text", content.lower())]
     scratch = Scratch(pages.sparkSession, "page-text")
@@ -249,15 +263,17 @@ def main_text(pages: DataFrame, url: str = "url", content: str = "html") -> Data
     common = trees.groupBy("_host").agg(F.max_by("_tree", F.struct("_pages", "_tree")).alias("_reference"))
     slots = scratch.keep(_slots(trees.join(common, "_host").select("_host", "_tree", "_reference")))
 
-    seen = (read.select("_host", "_tree", F.explode("_blocks").alias("_b"))
-            .groupBy("_host", "_tree", F.col("_b.node").alias("_node"))
-            .agg(F.count(F.lit(1)).alias("_n"), F.min(F.xxhash64("_b.value")).alias("_low"), F.max(F.xxhash64("_b.value")).alias("_high"),
-                 F.sum(F.length("_b.value")).alias("_chars"), F.sum("_b.linked").alias("_linked")))
+    seen = (read.select("_host", "_tree", F.explode("_texts").alias("_t"))
+            .groupBy("_host", "_tree", F.col("_t.node").alias("_node"))
+            .agg(F.count(F.lit(1)).alias("_n"), F.min("_t.digest").alias("_low"), F.max("_t.digest").alias("_high"),
+                 F.sum("_t.chars").alias("_chars"), F.sum("_t.linked").alias("_linked")))
+    in_article = F.sum(F.when(F.col("_part") == "article", F.col("_chars")).otherwise(0))
     facts = (seen.join(slots, ["_host", "_tree", "_node"]).groupBy("_host", "_slot")
              .agg(((F.min("_low") != F.max("_high")) | (F.sum("_n") < TEMPLATE_PAGES)).alias("_varies"),
-                  (2 * F.sum("_linked") > F.sum("_chars")).alias("_links")))
-    alive = facts.groupBy("_host").agg(F.max("_varies").alias("_any_varies"))
-    wanted = F.when(F.col("_has_article"), F.col("_part") == "article").otherwise(
+                  (2 * F.sum("_linked") > F.sum("_chars")).alias("_links"), in_article.alias("_article_chars")))
+    varying = F.sum(F.when(F.col("_varies"), F.col("_article_chars")).otherwise(0))
+    alive = facts.groupBy("_host").agg(F.max("_varies").alias("_any_varies"), (2 * varying >= F.sum("_article_chars")).alias("_articles_vary"))
+    wanted = F.when(F.col("_has_article"), (F.col("_part") == "article") & (F.col("_varies") | ~F.col("_articles_vary"))).otherwise(
         (F.col("_part") == "open") & (F.col("_varies") | ~F.col("_any_varies")) & ~F.col("_links"))
     wrappers = scratch.keep(slots.join(facts, ["_host", "_slot"]).join(alive, "_host").where(wanted)
                             .groupBy("_host", "_tree").agg(F.collect_set("_node").alias("_content")))

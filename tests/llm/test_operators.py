@@ -157,6 +157,18 @@ def test_page_text(spark):
                    **{10 + i: f"Story {i}\nShared end" for i in range(4)}, 20: "", 21: "Only text", 22: ""}
 
 
+def test_text_on_every_page_of_a_host_is_template_in_articles_too(spark):
+    page = "<article><h1>Title {0}</h1><p>A story about {0} and more</p><div class=x><p>Read on</p><p>our site</p></div></article>"
+    rows = [(i, "http://a.example/1", page.format(i)) for i in range(4)]
+    # copies of one article under different titles, and too few pages to tell
+    rows += [(10 + i, "http://b.example/1", f"<article><h1>{i}</h1><p>The same long story</p></article>") for i in range(4)]
+    rows += [(20 + i, "http://c.example/1", page.format(i)) for i in range(2)]
+    got = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    story = "Title {0}\nA story about {0} and more"
+    assert got == {**{i: story.format(i) for i in range(4)}, **{10 + i: f"{i}\nThe same long story" for i in range(4)},
+                   **{20 + i: story.format(i) + "\nRead on\nour site" for i in range(2)}}
+
+
 def _article(page):
     tree, blocks = page_text.read_page(page)
     parts = page_text.node_parts(tree)
