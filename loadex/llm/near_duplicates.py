@@ -2,7 +2,7 @@
 
 A text is a sequence of five-word shingles, each labelled with how often it has occurred before. A sketch
 takes the shingles with the smallest hashes and keeps them in text order, so two texts share it only if they
-share those passages in the same order. Repeats come last, so a phrase said a thousand times does not make
+share those passages in the same order. Repeats are left out, so a phrase said a thousand times does not make
 two texts alike. Texts that share a sketch are aligned, and the different shingles that match in order decide:
 near-duplicates have at least 0.8 of them in common.
 """
@@ -66,7 +66,8 @@ def _order(labelled: np.ndarray, seeds: np.ndarray) -> np.ndarray:
 
 
 def sketch(labelled: np.ndarray) -> np.ndarray:
-    """The sketches of one text as 64-bit keys."""
+    """The sketches of one text as 64-bit keys, made from its different shingles alone."""
+    labelled = labelled[labelled < _REPEAT]
     out = []
     for kind, (size, count) in enumerate((SHORT_SKETCHES, LONG_SKETCHES)):
         if not len(labelled) or (len(labelled) < LONG_FROM if kind else len(labelled) > SHORT_UP_TO):

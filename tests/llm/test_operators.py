@@ -110,6 +110,13 @@ def test_near_duplicates(spark, empty):
     assert near_duplicates.near_duplicate_classes(empty).count() == 0
 
 
+def test_a_short_text_pasted_twice_is_a_near_duplicate(spark):
+    text = " ".join(WORDS[:34])
+    rows = [(1, text), (2, f"{text} {text}"), (3, " ".join(WORDS[100:134]))]
+    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in got.collect()} == {1: 1, 2: 1, 3: 3}
+
+
 def test_secrets(spark):
     # made-up credentials
     key = "q7Zp2LmX9vRt4KsW8yBn3CdF"
