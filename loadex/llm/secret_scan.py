@@ -1,8 +1,8 @@
 """Find credentials in texts: known forms, and strings that look random.
 
 A string of key characters is a candidate. A window slides over it; counts of its characters change by one
-leaving and one entering, and with them the Shannon entropy. Hexadecimal strings and others have their own
-limits. Strings that match the allow-list are left out. Everything is built from SQL functions.
+leaving and one entering, and with them the Shannon entropy. Each class of characters has its own limit, as
+random strings over few characters have less entropy. Strings that match the allow-list are left out. Everything is built from SQL functions.
 """
 
 from __future__ import annotations
@@ -24,8 +24,15 @@ HEX_KEY = r"[0-9a-f]{32,}"
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{24,}"
 
 WINDOW = 24
-# Bits per character from which a window counts as random.
-LIMITS = {"hex": 3.0, "other": 4.0}
+# Classes of strings, the first that matches counts, and the bits per character from which a window counts as random.
+# About 99 % of random windows reach the limit of their class. The last class has names of words joined by signs.
+CLASSES = (
+    (r"^[0-9a-fA-F]+$", 3.0),
+    (r"(?<![A-Za-z0-9])(?=[A-Za-z]*[0-9])([A-Z2-7]{24,}|[a-z2-7]{24,})(?![A-Za-z0-9])", 3.53),
+    (r"(?<![A-Za-z0-9])(?=[A-Za-z]*[0-9])([A-Z0-9]{24,}|[a-z0-9]{24,})(?![A-Za-z0-9])", 3.6),
+    (r"^(?=.*[a-z])(?=.*[A-Z])", 3.88),
+    (r"", 4.0),
+)
 # Strings that look random and are no secrets: UUIDs, placeholders, alphabets, and paths or phrases of plain words.
 ALLOWED = (r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|example|placeholder|dummy|0123456789|abcdefghij|"
            r"^[/_=-]*([a-z]+[/_=-]+)*[a-z]+[0-9]{0,4}$")
@@ -76,7 +83,7 @@ def _highest_entropy(value: Column) -> Column:
 
 def _looks_random(match: Column, allowed: str) -> Column:
     mixed = match.rlike("[0-9]") & match.rlike("[A-Za-z]") & ~match.rlike(allowed)
-    limit = F.when(match.rlike("^[0-9a-fA-F]+$"), LIMITS["hex"]).otherwise(LIMITS["other"])
+    limit = F.coalesce(*[F.when(match.rlike(pattern), bits) for pattern, bits in CLASSES])
     return F.when(mixed, _highest_entropy(match) >= limit).otherwise(False)
 
 

@@ -126,6 +126,19 @@ def test_secrets(spark):
     assert got == {1: [("assign", 2, 28), ("access", 30, 50)], 2: [("entropy", 3, 27)], 3: [], 4: [], 5: [("hex", 0, 48)], 6: [("assign", 13, 31)]}
 
 
+def test_random_keys_of_every_class_are_found(spark):
+    # made-up keys
+    rng, lower, digits = np.random.default_rng(6), "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    classes = {"hex": digits + "abcdef", "base32": lower.upper() + "234567", "lower": lower + digits, "upper": lower.upper() + digits,
+               "mixed": lower + lower.upper() + digits, "base64": lower + lower.upper() + digits + "+/"}
+    rows = [(f"{name} {size}", "key " + "".join(rng.choice(list(letters), size))) for name, letters in classes.items() for size in (24, 32, 40) for _ in range(300)]
+    found = secret_scan.find_secrets(spark.createDataFrame(rows, "kind string, text string"))
+    shares = {r.kind: r.share for r in found.groupBy("kind").agg(F.avg((F.size("secrets") > 0).cast("int")).alias("share")).collect()}
+    assert len(shares) == 18 and min(shares.values()) > 0.94, shares
+    names = spark.createDataFrame([("maximum_length_before_md5_sum",), ("covid19-report-of-2021-for-all",)], "text string")
+    assert secret_scan.find_secrets(names).where("size(secrets) > 0").isEmpty()
+
+
 def test_schedule_stays_within_a_block(spark, docs, empty):
     parts = source_mixing.shares({"a": 0.5, None: 0.3, **{f"s{i}": 0.02 for i in range(10)}})
     seen = Counter()
