@@ -26,14 +26,16 @@ def speaker_views(turns: DataFrame, segment_turns: int = SEGMENT_TURNS,
     character ranges (end exclusive) of the speaker's words with their end marker. A segment holds the turns
     numbered from ``segment * segment_turns``; the segments of a speaker in order make up the whole dialogue.
 
-    Turns are ordered by number, then role and text; a null number comes first. Identical rows count once. A
-    null text is empty. A turn without a role is written as a user without a name. Rows without ``conv_id``
+    Turns are ordered by number, then role and text; a null number comes first. Identical rows with a number
+    are one turn and count once; without a number each row is a turn. A null text is empty. A turn without a role is written as a user without a name. Rows without ``conv_id``
     form one conversation. Turn markers inside a text lose their bars, so a text cannot forge a turn.
     """
     number = F.coalesce(F.floor(F.col("turn") / segment_turns), F.lit(0)).alias("segment")
     said = F.regexp_replace(F.coalesce("text", F.lit("")), _MARKER, "<$1>").alias("text")
+    message, numbered = F.struct("turn", "role", said), F.col("turn").isNotNull()
     segments = (turns.groupBy("conv_id", number)
-                .agg(F.sort_array(F.collect_set(F.struct("turn", "role", said))).alias("messages")))
+                .agg(F.concat(F.sort_array(F.collect_list(F.when(~numbered, message))),
+                              F.sort_array(F.collect_set(F.when(numbered, message)))).alias("messages")))
     speakers = (turns.where(F.col("role").isNotNull() & ~F.col("role").isin(*instruction_roles))
                 .select(F.col("conv_id").alias("_conv"), F.col("role").alias("speaker")).distinct())
     views = segments.join(speakers, F.col("conv_id").eqNullSafe(F.col("_conv"))).drop("_conv")

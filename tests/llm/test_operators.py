@@ -189,6 +189,13 @@ def test_text_on_every_page_of_a_host_is_template_in_articles_too(spark):
                    **{20 + i: story.format(i) + "\nRead on\nour site" for i in range(2)}}
 
 
+def test_equal_turns_without_a_number_all_stay(spark):
+    # made-up conversation
+    turns = spark.createDataFrame([(1, None, "ann", "ok"), (1, None, "ann", "ok"), (1, 1, "ann", "Bye")], "conv_id long, turn long, role string, text string")
+    view = chat_views.speaker_views(turns).first()
+    assert view.n_turns == 3 and view.text.count("ok<|im_end|>") == 2 and len(view.learn) == 3
+
+
 def _article(page):
     tree, blocks = page_text.read_page(page)
     parts = page_text.node_parts(tree)
