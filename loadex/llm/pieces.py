@@ -11,12 +11,16 @@ import functools
 import json
 import os
 import re
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 # Pieces remembered by a worker before it starts afresh, about 150 MB.
 KNOWN_PIECES = 600_000
+# Text taken from a batch at a time.
+GROUP_BYTES = 1 << 20
 _CUT = re.compile(r" (?=\S)")
 _RUN_OF_SPACE = re.compile(r" (?:\s|\Z)")
 _WORD_AND_MARKS = r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)"
@@ -42,6 +46,15 @@ def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def text_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int | None], list[str]]]:
+    """First and second column (ids and texts) of some rows at a time, about ``GROUP_BYTES`` of text together."""
+    for batch in batches:
+        step = max(1, GROUP_BYTES * len(batch) // max(1, batch.column(1).nbytes))
+        for first in range(0, len(batch), step):
+            part = batch.slice(first, step)
+            yield part.column(0).to_pylist(), [text or "" for text in part.column(1).to_pylist()]
+
+
 class PieceEncoder:
     """Encodes texts with one tokenizer file; ids come back as little-endian 32-bit integers."""
 

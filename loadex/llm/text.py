@@ -38,6 +38,14 @@ def without(df: DataFrame, names: Iterable[str]) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in df.columns if c.lower() not in taken])
 
 
+def unused_name(df: DataFrame, stem: str) -> str:
+    """``stem``, with as many underscores behind it as it takes to differ from all columns of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem
+
+
 def append_measures(df: DataFrame, kernel: Callable[[np.ndarray, np.ndarray], list[pa.Array]],
                     fields: list[StructField], text: str = "text", keep_text: bool = True) -> DataFrame:
     """Add the columns that ``kernel`` computes from the bytes and row offsets of the text column.

@@ -17,28 +17,18 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadex.llm.pieces import encoder, tokenizer_file
+from loadex.llm.pieces import encoder, text_groups, tokenizer_file
 from loadex.llm.scratch import Scratch
 from loadex.llm.wavelet import WaveletMatrix
 from loadex.sources.datasets import load
 
 BLOCK_TOKENS = 1 << 18
 END_ID = 2
-_BATCH_BYTES = 1 << 20
 
 SHARD_SCHEMA = ("shard int, first_token long, n_tokens long, bits int, doc_ids array<bigint>, doc_ends array<bigint>, "
                 "planes binary, ranks binary")
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int | None], list[str]]]:
-    """Ids and texts of some rows at a time, about ``_BATCH_BYTES`` of text together."""
-    for batch in batches:
-        step = max(1, _BATCH_BYTES * len(batch) // max(1, batch.column(1).nbytes))
-        for first in range(0, len(batch), step):
-            part = batch.slice(first, step)
-            yield part.column(0).to_pylist(), [text or "" for text in part.column(1).to_pylist()]
-
-
 def write_shards(docs: DataFrame, path: str, tokenizer: str, order: list[Column] | None = None, end_id: int = END_ID,
                  block_tokens: int = BLOCK_TOKENS) -> None:
     """Encode ``docs`` (``doc_id``, ``text``) and write them to the new folder ``path``.
@@ -53,7 +43,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, order: list[Column]
         end = np.array([end_id], "<u4").tobytes()
         shard, first, size = TaskContext.get().partitionId(), 0, 0
         ids, ends, held = [], [], []
-        for doc_ids, texts in _groups(batches):
+        for doc_ids, texts in text_groups(batches):
             for doc_id, encoded in zip(doc_ids, pieces.encode(texts)):
                 ids.append(doc_id)
                 held += [encoded, end]
