@@ -26,7 +26,7 @@ MIN_WORDS = 6
 # Words between the anchors of an octave, and before and after each anchor in its tile, in units of P.
 _REACH = MIN_PERIODS - 1
 # Words that must come again beside an anchor before its tile is solved.
-_SEED = 8
+_SEED = 16
 _WORD = re.compile(r"[^ \t-\r]+")
 
 RUN = "struct<start: long, length: long, period: long>"
@@ -62,16 +62,15 @@ def _joined(pieces: DataFrame) -> DataFrame:
     """Runs per text. A piece says that words ``first`` to ``last`` (exclusive) equal those one period later."""
     by_period = Window.partitionBy("text_key", "period").orderBy("first", "last")
     before = by_period.rowsBetween(Window.unboundedPreceding, -1)
-    stretches = (pieces.distinct()
+    stretches = (pieces
                  .withColumn("new", (F.col("first") > F.coalesce(F.max("last").over(before), F.lit(-1))).cast("long"))
                  .withColumn("stretch", F.sum("new").over(by_period.rowsBetween(Window.unboundedPreceding, 0)))
                  .groupBy("text_key", "period", "stretch").agg(F.min("first").alias("start"), F.max("last").alias("last")))
     length = F.col("last") - F.col("start") + F.col("period")
     long_enough = (length >= MIN_PERIODS * F.col("period")) & (length >= MIN_WORDS)
-    # the same stretch also repeats with every multiple of its smallest period
-    smallest = stretches.where(long_enough).groupBy("text_key", "start", length.alias("length")).agg(F.min("period").alias("period"))
-    by_start = F.array_sort(F.collect_list(F.struct("start", "period", "length")))
-    return smallest.groupBy("text_key").agg(F.transform(by_start, lambda r: F.struct(r.start, r.length, r.period)).cast(RUNS).alias("runs"))
+    by_start = F.array_sort(F.collect_list(F.struct("start", "period", length.alias("length"))))
+    return (stretches.where(long_enough).groupBy("text_key")
+            .agg(F.transform(by_start, lambda run: F.struct(run.start, run.length, run.period)).cast(RUNS).alias("runs")))
 
 
 def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,6 +87,9 @@ def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 width = min(_SEED, ((_REACH << octave) + 1) // 2)
                 seeds[width] = seeds.get(width) or Seeds(words, width)
                 anchors, before, after = _anchors(seeds[width], of_row, octave)
+                new = np.array([not seeds[width].repeat_sooner(words[a:b], anchor, 1 << octave)
+                                for anchor, a, b in zip(anchors, before, after)], bool)
+                anchors, before, after = anchors[new], before[new], after[new]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(first + rows[anchors])), pa.array(np.full(len(anchors), octave, np.int32)),
                      pa.array(anchors - of_row[rows[anchors]]), pa.array([words[a:b].tobytes() for a, b in zip(before, after)], pa.binary()),
@@ -119,6 +121,12 @@ class Seeds:
                 hit[i] = (self.hashes[place + low:place + 2 * low] == self.hashes[place]).any()
         return hit
 
+    def repeat_sooner(self, tile: np.ndarray, anchor: int, low: int) -> bool:
+        """Whether a whole tile repeats with a period below ``low``; all its runs then belong to another octave."""
+        near = self.hashes[anchor + 1:anchor + low]
+        period = int((near == self.hashes[anchor]).argmax()) + 1 if len(near) else 0
+        return 0 < period < len(tile) and bool((tile[period:] == tile[:-period]).all())
+
 
 def _anchors(seeds: Seeds, of_row: np.ndarray, octave: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Anchors of an octave beside which words come again, and the bounds of their tiles."""
@@ -147,6 +155,23 @@ def z_function(words: list) -> list[int]:
     return out
 
 
+def is_repeated(words: list) -> bool:
+    """Whether the words are a shorter sequence several times over."""
+    size = rest = len(words)
+    factor = 2
+    while rest > 1:
+        if factor * factor > rest:
+            factor = rest
+        if rest % factor:
+            factor += 1
+            continue
+        if words[size // factor:] == words[:size - size // factor]:
+            return True
+        while rest % factor == 0:
+            rest //= factor
+    return False
+
+
 def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys, periods, firsts, lasts = [], [], [], []
@@ -161,7 +186,10 @@ def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def tile_repeats(words: list, middle: int, low: int) -> Iterator[tuple[int, int, int]]:
-    """Periods from ``low`` to twice that with enough equal words around the anchor ``middle``: (period, words back, words ahead)."""
+    """Periods from ``low`` to twice that with enough equal words around the anchor ``middle``: (period, words back, words ahead).
+
+    A stretch that also repeats with a part of its period belongs to that part, so the period is left out here.
+    """
     reach = _REACH * low
     ahead = z_function(words[middle:])
     # the words before the anchor, and all that they are compared with, both read backwards
@@ -169,7 +197,7 @@ def tile_repeats(words: list, middle: int, low: int) -> Iterator[tuple[int, int,
     back = z_function([*words[:middle][::-1], None, *compared[::-1]])
     for period in range(low, min(2 * low, len(ahead))):
         forward, backward = min(ahead[period], reach), back[len(compared) + 1 - period]
-        if forward + backward >= reach:
+        if forward + backward >= reach and not is_repeated(words[middle - backward:middle - backward + period]):
             yield period, backward, forward
 
 
