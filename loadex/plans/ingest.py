@@ -20,7 +20,7 @@ from loadex.functions import csvtext as T
 from loadex.operators import feed as FD
 from loadex.operators.joins import broadcast_if_small
 from loadex.plans import runlog as RL
-from loadex.plans.commits import append_logged, finish_appends
+from loadex.plans.commits import append_all, append_logged, finish_appends
 from loadex.schemas import INGESTION
 from loadex.session import scratch_root
 from loadex.sources import files as FS
@@ -147,13 +147,15 @@ def quarantine_feed(spark: SparkSession, lines: DataFrame, table: str, quarantin
 
     Good lines are appended to ``table``; bad lines go to ``quarantine_table``
     ``(file_path, line_no, line, reason)`` with the raw line as stored. One run is
-    logged per file with its good-line count. Returns the per-line outcome
+    logged per file with its good-line count. Both tables and the log change together; a change that an
+    earlier run committed and did not finish is finished first. Returns the per-line outcome
     (checkpointed): file path, line number, typed columns, ``quarantined``, raw line.
     """
     schema = TB._require(spark, table)
     columns = [f.name for f in schema.fields]
     TB._require(spark, quarantine_table)
     scratch_root(spark)
+    finish_appends(spark, table)
     run_id = RL.new_run_id()
     start = RL.utc_now()
     classified = FD.classify(lines, schema)
@@ -164,13 +166,12 @@ def quarantine_feed(spark: SparkSession, lines: DataFrame, table: str, quarantin
         (~good).alias("quarantined"),
         F.when(~good, F.col("line")).alias("line"),
         F.when(~good, F.col("status")).alias("reason")).checkpoint()
-    TB.write_table(outcome.where(~F.col("quarantined")).select(*columns), table, "append")
-    TB.write_table(outcome.where(F.col("quarantined")).select(*QUARANTINE_COLUMNS), quarantine_table, "append")
-    end = RL.utc_now()
     runs = outcome.groupBy("file_path").agg(F.count(F.when(~F.col("quarantined"), 1)).alias("row_count")).select(
         RL.per_file_job_id(run_id, F.col("file_path")).alias("job_id"), F.col("file_path").alias("source_path"),
         F.lit("").alias("target_path"), "row_count")
-    RL.log_runs(log_table, RL.run_rows(spark, runs, INGESTION, table, start, end))
+    append_all([(outcome.where(~F.col("quarantined")).select(*columns), table),
+                (outcome.where(F.col("quarantined")).select(*QUARANTINE_COLUMNS), quarantine_table)],
+               RL.run_rows(spark, runs, INGESTION, table, start, start), log_table)
     return outcome.drop("reason")
 
 

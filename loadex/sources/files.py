@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -79,79 +77,71 @@ def read_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return joined.select(F.col("listed").alias("file_path"), F.coalesce("content", F.lit("")).alias("content"))
 
 
-def _move_single_part(spark: SparkSession, staging: str, final: str) -> None:
-    fs, stage_path, jvm = _fs(spark, staging)
-    parts = [s.getPath() for s in fs.listStatus(stage_path) if s.getPath().getName().startswith("part-")]
-    if len(parts) != 1:
-        raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
-    target = jvm.org.apache.hadoop.fs.Path(final)
-    if fs.exists(target):
-        raise FileExistsError(final)
-    if not fs.rename(parts[0], target):
-        raise RuntimeError(f"could not move {parts[0]} to {final}")
-    fs.delete(stage_path, True)
-
-
-def _refuse_existing(spark: SparkSession, path: str) -> None:
+def refuse_existing(spark: SparkSession, path: str) -> None:
     fs, target, _ = _fs(spark, path)
     if fs.exists(target):
         raise FileExistsError(path)
 
 
-def _stage_path(target: str) -> str:
-    return f"{target}._staging_{uuid.uuid4().hex[:12]}"
+def _parts(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
+    """Paths and sizes of the part files that a write left in ``folder``; there is one or a few per task."""
+    fs, path, _ = _fs(spark, folder)
+    return sorted((s.getPath().toString(), s.getLen()) for s in fs.listStatus(path) if s.getPath().getName().startswith("part-"))
 
 
-def write_file(lines: DataFrame, target: str, header: str) -> str:
-    """Write ``header`` and then every row of the one-column ``lines`` to ``<target>.CSV``.
+# Rows per part of a single-file export; one part at a time is held in memory when parts are joined.
+_PART_ROWS = 100_000
 
-    One file has one writer: the rows are shuffled to a single task, which puts the
-    header first. For large tables use :func:`write_shards`.
+
+def stage_file(lines: DataFrame, folder: str, header: str) -> str:
+    """Write ``header`` and then every row of the one-column ``lines`` to one file in the new folder ``folder``.
+
+    The rows are formatted and written in parallel, without a shuffle. A file system that can concatenate files, such
+    as HDFS, then joins the parts without reading them. For others a single task copies the finished parts as bytes,
+    since a file has one writer there.
     """
     spark = lines.sparkSession
-    final = f"{target}{EXPORT_SUFFIX}"
-    _refuse_existing(spark, final)
-    value = lines.columns[0]
-    body = lines.select(F.col(value).alias("value"), F.lit(1).alias("_rank"))
-    head = spark.range(1).select(F.lit(header).alias("value"), F.lit(0).alias("_rank"))
-    staging = _stage_path(target)
-    (head.unionByName(body).repartition(1).sortWithinPartitions("_rank")
-     .select("value").write.text(staging))
-    _move_single_part(spark, staging, final)
-    return final
+    lines.select(F.col(f"`{lines.columns[0]}`").alias("value")).write.option("maxRecordsPerFile", _PART_ROWS).text(f"{folder}/parts")
+    parts = [path for path, size in _parts(spark, f"{folder}/parts") if size]
+    fs, whole, jvm = _fs(spark, f"{folder}/whole{EXPORT_SUFFIX}")
+    if not parts or fs.hasPathCapability(whole, "fs.capability.paths.concat"):
+        out = fs.create(whole)
+        out.write(f"{header}\n".encode())
+        out.close()
+        if parts:
+            sources = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Path, len(parts))
+            for i, part in enumerate(parts):
+                sources[i] = jvm.org.apache.hadoop.fs.Path(part)
+            fs.concat(whole, sources)
+        return whole.toString()
+    text = F.expr("CAST(substring(content, 1, CAST(length AS INT) - 1) AS STRING)")
+    # ids are taken after the parts are in one task, so the first one has id 0
+    joined = spark.read.format("binaryFile").load(f"{folder}/parts").where("length > 0").coalesce(1)
+    first = F.monotonically_increasing_id() == 0
+    joined.select(F.when(first, F.concat(F.lit(f"{header}\n"), text)).otherwise(text).alias("value")).write.text(f"{folder}/joined")
+    (path, _), = _parts(spark, f"{folder}/joined")
+    return path
 
 
 def shard_path(target: str, shard: int, shards: int) -> str:
     return f"{target}-{shard:05d}-of-{shards:05d}{EXPORT_SUFFIX}"
 
 
-def write_shards(lines: DataFrame, target: str, header: str, shards: int) -> list[str]:
-    """Write the rows of ``lines`` as ``shards`` files, each beginning with ``header``.
+def stage_shards(lines: DataFrame, folder: str, header: str, shards: int) -> list[str]:
+    """Write the rows of ``lines`` as ``shards`` files in the new folder ``folder``, each beginning with ``header``.
 
     Rows are dealt to shards by a hash of their content and input position, so even
     many equal rows spread evenly; each shard is written by its own task.
     """
-    if shards < 1:
-        raise ValueError("shards must be at least 1")
     spark = lines.sparkSession
-    for shard in range(shards):
-        _refuse_existing(spark, shard_path(target, shard, shards))
     value = lines.columns[0]
     deal = F.pmod(F.xxhash64(F.col(value), F.monotonically_increasing_id()), F.lit(shards)).cast("int")
     body = lines.select(F.col(value).alias("value"), deal.alias("shard"), F.lit(1).alias("_rank"))
     heads = spark.range(shards).select(F.lit(header).alias("value"), F.col("id").cast("int").alias("shard"),
                                        F.lit(0).alias("_rank"))
-    staging = _stage_path(target)
     (heads.unionByName(body).repartitionById(shards, "shard").sortWithinPartitions("shard", "_rank")
-     .select("value", "shard").write.partitionBy("shard").text(staging))
-    paths = []
-    fs, stage_path, jvm = _fs(spark, staging)
-    for shard in range(shards):
-        final = shard_path(target, shard, shards)
-        _move_single_part(spark, f"{staging}/shard={shard}", final)
-        paths.append(final)
-    fs.delete(stage_path, True)
-    return paths
+     .select("value", "shard").write.partitionBy("shard").text(folder))
+    return [path for shard in range(shards) for path, _ in _parts(spark, f"{folder}/shard={shard}")]
 
 
 # Largest file (bytes) parsed whole inside one row; larger files are read line-parallel.

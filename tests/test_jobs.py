@@ -111,6 +111,70 @@ def test_single_file_export_header_first_and_empty(spark, ws):
         assert fh.read() == "event_id,event_desc,event_type,event_loss_amt\n"
 
 
+@pytest.mark.parametrize("shards", [1, 3])
+@pytest.mark.parametrize("step", ["finish", "_rename", "_deliver", "RL.run_rows"])
+def test_stopped_export_gives_the_result_of_one_run(spark, ws, monkeypatch, step, shards):
+    table = new_loss_table(spark, ws, "t", SAMPLE)
+    log = TB.create_table(spark, ws.table("log"), RUN_LOG)
+    calls = []
+
+    def stop(*args):
+        # the first call to finish looks for an earlier run; the first to rename commits, the second moves a file
+        calls.append(args)
+        if len(calls) <= {"finish": 1, "_rename": 2}.get(step, 0):
+            return done(*args)
+        raise KeyboardInterrupt
+
+    module = EX if step in ("finish", "RL.run_rows") else commits
+    done = getattr(module, step, None)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(f"{module.__name__}.{step}", stop)
+        EX.extract(spark, table, ws.path("out/x"), shards=shards, log_table=log)
+    result = EX.extract(spark, table, ws.path("out/x"), shards=shards, log_table=log)
+    logged = spark.table(log).collect()
+    assert [(r.job_id, r.row_count) for r in logged] == [(result.run_id, 4)] and result.rows == 4
+    # what a stopped run has staged stays behind, in a folder that readers skip
+    assert sorted(glob.glob(ws.path("out") + "/[!_]*")) == sorted(result.paths) and len(result.paths) == shards
+    records = FS.read_records(spark, result.paths).collect()
+    assert sum(r.is_header for r in records) == shards and len(records) == 4 + shards
+    with pytest.raises(FileExistsError):
+        EX.extract(spark, table, ws.path("out/x"), shards=shards, log_table=log)
+
+
+def test_single_file_is_joined_from_parts_byte_by_byte(spark, ws, monkeypatch):
+    monkeypatch.setattr(FS, "_PART_ROWS", 7)
+    values = ["", "\ufeffx", "a\r", "é\n", '"q"', " "] * 20
+    lines = spark.createDataFrame([(v,) for v in values], "line string").repartition(5)
+    path, = EX.export_lines(lines, ws.path("out/bytes"), "h, é").paths
+    with open(path.replace("file:", ""), "rb") as file:
+        head, body = file.read().split(b"\n", 1)
+    assert head.decode() == "h, é"
+    assert Counter(body.decode().split("\n")) == Counter("".join(v + "\n" for v in values).split("\n"))
+    EX.export_lines(lines.limit(0), ws.path("out/none"), "h")
+    with open(ws.path("out/none.CSV").replace("file:", ""), "rb") as file:
+        assert file.read() == b"h\n"
+
+
+def test_stopped_quarantine_gives_the_result_of_one_run(spark, ws, monkeypatch):
+    table, log = new_loss_table(spark, ws, "t"), TB.create_table(spark, ws.table("log"), RUN_LOG)
+    aside = ws.table("aside")
+    spark.sql(f"CREATE TABLE {aside} (file_path STRING, line_no BIGINT, line STRING, reason STRING) USING parquet")
+    calls, deliver = [], commits._deliver
+
+    def stop(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise KeyboardInterrupt
+        deliver(*args)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(commits, "_deliver", stop)
+        IN.quarantine_feed(spark, feed(spark, FEED), table, aside, log)
+    assert commits.finish_appends(spark, table) == 1 and commits.finish_appends(spark, table) == 0
+    good, bad, files = (spark.table(name).count() for name in (table, aside, log))
+    assert good + bad == len(FEED) and bad and files == len({path for path, *_ in FEED})
+
+
 def test_named_header_missing_raises_before_writing(spark, ws):
     table = new_loss_table(spark, ws, "t", SAMPLE)
     registry = spark.createDataFrame([("dup", "B"), ("dup", "A"), ("n", None)], "extract_name string, header string")
@@ -186,7 +250,7 @@ def test_new_files_skips_logged(spark, ws):
     assert again.loaded_files == 0 and spark.table(table).count() == 4
 
 
-@pytest.mark.parametrize("step", ["finish_appends", "_move_files", "_rename", "RL.log_runs"])
+@pytest.mark.parametrize("step", ["finish_appends", "_move_files", "_rename", "_deliver"])
 def test_stopped_ingest_finishes_on_restart(spark, ws, monkeypatch, step):
     table = new_loss_table(spark, ws, "t")
     log = TB.create_table(spark, ws.table("log"), RUN_LOG)
@@ -194,13 +258,13 @@ def test_stopped_ingest_finishes_on_restart(spark, ws, monkeypatch, step):
     calls = []
 
     def stop(*args):
-        # the first file is moved, the second is not; other steps stop at once
+        # the first file is moved, the second is not; the rows are in the table, the log rows are not; other steps stop at once
         calls.append(args)
-        if step == "_rename" and len(calls) == 1:
-            return rename(*args)
+        if len(calls) <= {"_rename": 2, "_deliver": 1}.get(step, 0):
+            return done(*args)
         raise KeyboardInterrupt
 
-    rename = commits._rename
+    done = getattr(commits, step)
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(f"loadex.plans.commits.{step}", stop)
         IN.ingest_unlogged(spark, lines, table, log)

@@ -45,11 +45,14 @@ def test_rebuild_loads_each_distinct_file_once_also_after_a_stop(spark, feed, mo
     aside = ws.table("aside")
     spark.sql(f"CREATE TABLE {aside} (file_path STRING, line_no BIGINT, line STRING, reason STRING) USING parquet")
 
-    def stop(*_):
-        raise InterruptedError
+    def stop(spark, source, target):
+        if target == log:
+            raise InterruptedError
+        deliver(spark, source, target)
 
+    deliver = commits._deliver
     with monkeypatch.context() as patch:
-        patch.setattr(commits.RL, "log_runs", stop)
+        patch.setattr(commits, "_deliver", stop)
         with pytest.raises(InterruptedError):
             rebuild.rebuild_table(spark, feed, table, aside, log)
     first = LOADED | {(HEADED, 2): (1, "first", None, D("5.00"))}
