@@ -70,16 +70,6 @@ def split_plain(line: Column) -> Column:
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, ",", -1))
 
 
-def parse_event_id(text: Column) -> tuple[Column, Column]:
-    """(value, failed) for event_id text: '' is NULL, digits with sign and spaces convert."""
-    return convert_text(text, LongType())
-
-
-def parse_amount(text: Column) -> tuple[Column, Column]:
-    """(value, failed) for an amount: a decimal or exponent number, rounded half away from zero."""
-    return convert_text(text, DecimalType(18, 2))
-
-
 def plain_value(c: Column) -> Column:
     """Text of one value in the plain export style; NULL prints as null."""
     return F.coalesce(c.cast("string"), F.lit("null"))

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadex.functions.records import check_records
-from loadex.operators.joins import broadcast_if_small
+from loadex.operators.joins import DEFAULT_BROADCAST_BYTES, broadcast_if_small
 
+# Copies of one request that one task makes.
+_COPIES = 10_000
 TARGET_COLUMNS = ["row_id", "boolean_field", "bytes_field", "string_field"]
 
 
@@ -43,23 +45,37 @@ def new_rows(batch: DataFrame, stored_ids: DataFrame) -> DataFrame:
     return batch.join(seen, "row_id", "left_anti")
 
 
-def with_request_key(rows: DataFrame) -> DataFrame:
-    """Add ``request_key``, the identity a stored row keeps for replays.
+def requests_by_key(valid: DataFrame, buckets: int) -> DataFrame:
+    """Valid requests with one row per ``request_key``, its ``key_bucket`` (of ``buckets``) and the number of ``copies`` to be stored.
 
-    A row with an insert id is keyed by it. A row without one is keyed by a hash of
-    its arrival time and record text: byte-identical anonymous requests share a key,
-    arrive in the same batch (batches split by arrival time) and are all stored,
-    while a replay of that batch finds the key and stores none of them again. No
-    window or ordering is needed, so a flood of identical requests is no hot spot.
+    A request with an insert id is known by it: its first arrival is stored, once. One without is known by its arrival
+    time and record text, and all its copies are stored. An aggregation with partial results counts them, so a flood of
+    identical requests is no hot spot.
     """
-    anon = F.concat_ws("|", F.col("received_at").cast("string"), F.coalesce(F.col("record"), F.lit("")))
+    anonymous = F.concat_ws("|", F.col("received_at").cast("string"), F.coalesce(F.col("record"), F.lit("")))
     key = F.when(F.col("row_id").isNotNull(), F.concat(F.lit("id:"), F.col("row_id"))).otherwise(
-        F.concat(F.lit("anon:"), F.sha2(anon, 256)))
-    return rows.withColumn("request_key", key)
+        F.concat(F.lit("anon:"), F.sha2(anonymous, 256)))
+    found = valid.groupBy(key.alias("request_key")).agg(
+        F.min_by(F.struct(*valid.columns), F.struct("received_at", "record")).alias("_first"), F.count(F.lit(1)).alias("_n"))
+    bucket = F.pmod(F.xxhash64("request_key"), F.lit(buckets)).cast("int")
+    return found.select("_first.*", "request_key", bucket.alias("key_bucket"),
+                        F.when(F.col("_first.row_id").isNull(), F.col("_n")).otherwise(F.lit(1)).alias("copies"))
 
 
-def unseen(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """Rows of ``batch`` whose ``request_key`` is not among the stored keys."""
-    keys = batch.select("request_key").distinct()
-    seen = stored.select("request_key").join(broadcast_if_small(keys), "request_key", "left_semi")
-    return batch.join(seen, "request_key", "left_anti")
+def missing_copies(requests: DataFrame, stored: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """One row for every copy of ``requests`` (see :func:`requests_by_key`) that ``stored`` doesn't hold yet.
+
+    ``stored`` rows keep ``request_key`` and ``key_bucket``. Only the buckets that the requests touch are read, and of
+    them only the keys.
+    """
+    touched = requests.groupBy("key_bucket").agg(F.sum(F.octet_length("request_key") + 40)).collect()
+    keys = requests.select("request_key")
+    keys = F.broadcast(keys) if sum(size for _, size in touched) <= max_bytes else keys
+    there = (stored.where(F.col("key_bucket").isin([bucket for bucket, _ in touched])).select("request_key")
+             .join(keys, "request_key", "left_semi").groupBy("request_key").agg(F.count(F.lit(1)).alias("_stored")))
+    missing = F.col("copies") - F.coalesce("_stored", F.lit(0))
+    rest = requests.join(there, "request_key", "left").withColumn("_missing", missing).where("_missing > 0")
+    # very many copies of one request are made by several tasks
+    chunks = rest.withColumn("_from", F.explode(F.sequence(F.lit(1), "_missing", F.lit(_COPIES)))).repartition("key_bucket", "_from")
+    last = F.least(F.col("_from") + (_COPIES - 1), "_missing")
+    return chunks.withColumn("_copy", F.explode(F.sequence("_from", last))).drop("_copy", "_from", "_missing", "_stored", "copies")

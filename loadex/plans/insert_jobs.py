@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadex.operators.inserts import TARGET_COLUMNS, checked_inserts, first_arrivals, unseen, with_request_key
+from loadex.operators.inserts import TARGET_COLUMNS, checked_inserts, missing_copies, requests_by_key
+from loadex.schemas import INSERT_ONCE_TARGET
 from loadex.session import scratch_root
 from loadex.sources import tables as TB
 
@@ -36,18 +37,33 @@ def insert_records(spark: SparkSession, requests: DataFrame, table: str, skip_in
     return report
 
 
+_BUCKETS = "request_buckets"
+
+
+def create_once_table(spark: SparkSession, name: str, buckets: int = 16) -> str:
+    """Create an empty table for :func:`insert_once`, stored in ``buckets`` by the hash of the request keys.
+
+    A batch reads the keys of the buckets that it touches, so a table that grows large by small batches needs many.
+    """
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in INSERT_ONCE_TARGET.fields)
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (key_bucket) "
+              f"TBLPROPERTIES ('{_BUCKETS}' = '{buckets}')")
+    return name
+
+
 def insert_once(spark: SparkSession, requests: DataFrame, table: str) -> int:
     """Insert valid records so that each non-NULL insert id is stored once, ever.
 
     Within the batch the first arrival of an id wins (smaller ``received_at``, then
-    smaller record text); ids already in ``table`` are skipped. Rows without an id are
-    all stored, and ``table`` keeps a ``request_key`` per row so that replaying a batch
-    adds nothing. ``table`` has the insert target columns plus ``request_key``.
+    smaller record text); ids already in ``table`` are skipped. Of requests without an id, known by arrival time and
+    record text, as many copies are added as the batch holds beyond those already stored, so replaying a batch adds
+    nothing. ``table`` comes from :func:`create_once_table`; a batch reads only the buckets that hold its keys.
     Returns the rows written.
     """
     stored = TB._require(spark, table)
-    checked = checked_inserts(requests).where(F.col("reason").isNull())
-    candidates = with_request_key(first_arrivals(
-        checked.select("row_id", "record", "received_at", *TARGET_COLUMNS[1:])))
-    fresh = unseen(candidates, spark.table(table))
+    scratch_root(spark)
+    valid = checked_inserts(requests).where(F.col("reason").isNull())
+    buckets = int(spark.sql(f"SHOW TBLPROPERTIES {table} ('{_BUCKETS}')").first()["value"])
+    batch = requests_by_key(valid.select("row_id", "record", "received_at", *TARGET_COLUMNS[1:]), buckets).checkpoint()
+    fresh = missing_copies(batch, spark.table(table))
     return TB.write_table(fresh.select(*[f.name for f in stored.fields]), table, "append")

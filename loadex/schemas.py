@@ -1,8 +1,8 @@
 """Schemas and fixed names shared by the jobs."""
 
 from pyspark.sql.types import (
-    BinaryType, BooleanType, DecimalType, LongType, StringType, StructField, StructType,
-    TimestampType,
+    BinaryType, BooleanType, DecimalType, IntegerType, LongType, StringType, StructField,
+    StructType, TimestampType,
 )
 
 AMOUNT = DecimalType(18, 2)
@@ -49,5 +49,6 @@ INSERT_TARGET = StructType([
 
 SINGLE_STRING = StructType([StructField("string_field", StringType())])
 
-# Insert-once targets also keep each stored row's request identity.
-INSERT_ONCE_TARGET = StructType(INSERT_TARGET.fields + [StructField("request_key", StringType())])
+# Insert-once targets also keep each stored row's request identity, in buckets of its hash.
+INSERT_ONCE_TARGET = StructType(INSERT_TARGET.fields + [
+    StructField("request_key", StringType()), StructField("key_bucket", IntegerType())])

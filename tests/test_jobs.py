@@ -4,18 +4,20 @@ import datetime as dt
 from collections import Counter
 import glob
 import os
+import re
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from loadex.operators import inserts
 from loadex.operators.formatting import to_lines
 from loadex.operators.positions import global_positions, positions_within
 from loadex.plans import commits
 from loadex.plans import extract as EX
 from loadex.plans import ingest as IN
 from loadex.plans import insert_jobs as IJ
-from loadex.schemas import INSERT_ONCE_TARGET, INSERT_TARGET, LOSS_EVENT, RUN_LOG
+from loadex.schemas import INSERT_TARGET, LOSS_EVENT, RUN_LOG
 from loadex.session import Workspace
 from loadex.sources import files as FS
 from loadex.sources import tables as TB
@@ -288,10 +290,10 @@ def test_insert_once_replay_and_split(spark, ws):
             ("b", '{"booleanField": 1}', T0), ("b", '{"booleanField": false}', T0 + dt.timedelta(2)),
             (None, "{}", T0), (None, "{}", T0), ("c", '{"bytesField": "QQ=="}', T0 + dt.timedelta(3))]
     df = spark.createDataFrame(reqs, "row_id string, record string, received_at timestamp")
-    one = TB.create_table(spark, ws.table("one"), INSERT_ONCE_TARGET)
+    one = IJ.create_once_table(spark, ws.table("one"))
     IJ.insert_once(spark, df, one)
     IJ.insert_once(spark, df, one)
-    two = TB.create_table(spark, ws.table("two"), INSERT_ONCE_TARGET)
+    two = IJ.create_once_table(spark, ws.table("two"))
     for day in range(4):
         batch = df.where(F.col("received_at") < F.lit(T0 + dt.timedelta(day + 1)))
         IJ.insert_once(spark, batch.where(F.col("received_at") >= F.lit(T0 + dt.timedelta(day))), two)
@@ -304,6 +306,33 @@ def test_insert_once_replay_and_split(spark, ws):
     assert {r.row_id: r.boolean_field for r in a if r.row_id} == {"a": True, "b": False, "c": None}
 
 
+def test_insert_once_adds_only_missing_copies(spark, ws, monkeypatch):
+    monkeypatch.setattr("loadex.operators.inserts._COPIES", 3)
+    # made-up insert requests for the test
+    schema = "row_id string, record string, received_at timestamp"
+    same = (None, '{"booleanField": true}', T0)
+    table = IJ.create_once_table(spark, ws.table("copies"))
+    for size, added in [(1, 1), (3, 2), (3, 0), (11, 8), (2, 0)]:
+        batch = spark.createDataFrame([same] * size + [("a", "{}", T0), ("a", "{}", T0)], schema)
+        assert IJ.insert_once(spark, batch, table) == added + (size == 1)
+    assert spark.table(table).where("row_id IS NULL AND boolean_field").count() == 11
+    assert IJ.insert_once(spark, spark.createDataFrame([], schema), table) == 0
+
+
+def test_insert_once_reads_only_touched_buckets(spark, ws):
+    table = IJ.create_once_table(spark, ws.table("buckets"), buckets=50)
+    schema = "row_id string, record string, received_at timestamp"
+    IJ.insert_once(spark, spark.createDataFrame([(f"id{i}", "{}", T0) for i in range(300)], schema), table)
+    batch = inserts.requests_by_key(inserts.checked_inserts(spark.createDataFrame([("id7", "{}", T0), ("new", "{}", T0)], schema))
+                                    .select("row_id", "record", "received_at"), 50)
+    fresh = inserts.missing_copies(batch, spark.table(table))
+    assert [r.row_id for r in fresh.collect()] == ["new"]
+    touched = {r.key_bucket for r in batch.collect()}
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    filters = re.search(r"PartitionFilters: \[(.*?)\], PushedFilters", plan)[1]
+    assert {int(n) for n in re.findall(r"\b\d+\b", re.sub(r"#\d+", "", filters))} == touched
+
+
 def test_insert_records_all_or_nothing(spark, ws):
     df = spark.createDataFrame([("x", '{"booleanField": true}', T0), ("y", "oops", T0)],
                                "row_id string, record string, received_at timestamp")
