@@ -212,8 +212,9 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", doc_id: str = "d
     sizes = ids.groupBy("text_id").agg(F.min("_doc_id").alias("_first"), F.count(F.lit(1)).alias("_rows"))
     keyed = scratch.keep(sizes.join(found, "text_id", "left").withColumn("class_key", F.coalesce("class_key", "text_id")))
     classes = keyed.groupBy("class_key").agg(F.min("_first").alias("class_id"), F.sum("_rows").alias("class_size"))
-    labels = scratch.keep(keyed.select("text_id", "class_key").join(classes, "class_key"))
-    return (docs.withColumn("_text_id", text_id).join(labels, F.col("_text_id") == F.col("text_id"))
+    key = T.unused_name(docs, "text_id")
+    labels = scratch.keep(keyed.select("text_id", "class_key").join(classes, "class_key")).withColumnRenamed("text_id", key)
+    return (docs.withColumn(key, text_id).join(labels, key)
             .select(*[F.col(f"`{c}`") for c in docs.columns], "class_key", "class_id", "class_size"))
 
 

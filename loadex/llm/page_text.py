@@ -40,6 +40,9 @@ _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i im
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
 _HOLDERS = frozenset("article aside body div footer form header main nav ol section table td th ul dl".split())
 
+# Elements that are a part of an article. Text that never varies is template there if the whole part is the same on all pages.
+_SECTIONS = frozenset("div aside section form header footer nav".split())
+
 _PAGE = ("html", "body")
 # A name such as has-sidebar or tag-social tells about the page or the topic, not about the part.
 _NAME = r"[.](?!(?:has|no|with|without|is|tag|category)-)(?:[^.]*-)?"
@@ -225,22 +228,36 @@ def _read(pages: DataFrame, content: str) -> DataFrame:
     return pages.mapInArrow(run, StructType(pages.drop(content).schema.fields + added.fields))
 
 
+def _sections(parents: list[int], labels: list[str], parts: list[str], slots: list[str]) -> list[list[str]]:
+    """For every node the slots of the parts of an article that it stands in, innermost first. The article itself is none."""
+    out: list[list[str]] = []
+    for node, parent in enumerate(parents):
+        inside = parent >= 0 and parts[parent] == parts[node] == "article"
+        own = [slots[node]] if inside and labels[node].partition(".")[0] in _SECTIONS else []
+        out.append(own + (out[parent] if inside else []))
+    return out
+
+
 def _slots(trees: DataFrame) -> DataFrame:
-    """Per host and tree, the slot and part of each node. Nodes without a partner are slots of their own."""
+    """Per host and tree, the slot, part and sections of each node. Nodes without a partner are slots of their own."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 tree = row["_tree"]
                 labels = tree.split("|") if tree else []
                 partner, parts = align(tree, row["_reference"]), node_parts(tree)
+                entries = [label.partition(":") for label in labels]
                 size = len(labels) + 1
                 slots = [str(partner[n]) if n in partner else f"+{labels[n]}" for n in range(len(labels))]
+                sections = _sections([int(entry[0]) for entry in entries], [entry[2] for entry in entries], parts, slots)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([row["_host"]] * size, pa.string()), pa.array([tree] * size, pa.string()), pa.array(range(-1, size - 1), pa.int32()),
-                     pa.array(["-1", *slots], pa.string()), pa.array(["open", *parts], pa.string()), pa.array(["article" in parts] * size)],
-                    names=["_host", "_tree", "_node", "_slot", "_part", "_has_article"])
+                     pa.array(["-1", *slots], pa.string()), pa.array(["open", *parts], pa.string()), pa.array(["article" in parts] * size),
+                     pa.array([[], *sections], pa.list_(pa.string()))],
+                    names=["_host", "_tree", "_node", "_slot", "_part", "_has_article", "_sections"])
 
-    return trees.mapInArrow(run, "_host string, _tree string, _node int, _slot string, _part string, _has_article boolean")
+    return trees.mapInArrow(run, "_host string, _tree string, _node int, _slot string, _part string, _has_article boolean, "
+                            "_sections array<string>")
 
 
 def main_text(pages: DataFrame, url: str = "url", content: str = "html") -> DataFrame:
@@ -248,8 +265,9 @@ def main_text(pages: DataFrame, url: str = "url", content: str = "html") -> Data
 
     Blocks of text stand in page order, one per line, with character references decoded and white space
     reduced to single spaces. The slots that vary between pages of the host are content. On pages with an article element
-    these are the ones inside it, except menus, adverts, forms, comments and the like; on others, those of which most text
-    is not links. Slots seen on fewer than three pages, and hosts on which nothing varies, count as varying. So do the articles
+    these are the ones inside it, except menus, adverts, forms, comments and the like; headings and lines that are the same on
+    all pages stay there too, unless they fill a whole part of the article, such as a ``div``. On other pages they are those of
+    which most text is not links. Slots seen on fewer than three pages, and hosts on which nothing varies, count as varying. So do the articles
     of a host if most of their text is the same on all pages: they are copies, not template. A null html is empty and gives
     an empty text; pages without a url form one host.
     """
@@ -271,11 +289,16 @@ def main_text(pages: DataFrame, url: str = "url", content: str = "html") -> Data
     facts = (seen.join(slots, ["_host", "_tree", "_node"]).groupBy("_host", "_slot")
              .agg(((F.min("_low") != F.max("_high")) | (F.sum("_n") < TEMPLATE_PAGES)).alias("_varies"),
                   (2 * F.sum("_linked") > F.sum("_chars")).alias("_links"), in_article.alias("_article_chars")))
+    judged = slots.join(facts, ["_host", "_slot"])
+    alive_sections = judged.where("_varies").select("_host", F.explode("_sections").alias("_section")).distinct()
     varying = F.sum(F.when(F.col("_varies"), F.col("_article_chars")).otherwise(0))
     alive = facts.groupBy("_host").agg(F.max("_varies").alias("_any_varies"), (2 * varying >= F.sum("_article_chars")).alias("_articles_vary"))
-    wanted = F.when(F.col("_has_article"), (F.col("_part") == "article") & (F.col("_varies") | ~F.col("_articles_vary"))).otherwise(
+    wanted = F.when(F.col("_has_article"), (F.col("_part") == "article") & (F.col("_beside_varying") | F.col("_varies") | ~F.col("_articles_vary"))).otherwise(
         (F.col("_part") == "open") & (F.col("_varies") | ~F.col("_any_varies")) & ~F.col("_links"))
-    wrappers = scratch.keep(slots.join(facts, ["_host", "_slot"]).join(alive, "_host").where(wanted)
+    judged = (judged.withColumn("_section", F.try_element_at("_sections", F.lit(1)))
+              .join(alive_sections.withColumn("_lives", F.lit(True)), ["_host", "_section"], "left")
+              .withColumn("_beside_varying", F.col("_section").isNull() | F.col("_lives").isNotNull()))
+    wrappers = scratch.keep(judged.join(alive, "_host").where(wanted)
                             .groupBy("_host", "_tree").agg(F.collect_set("_node").alias("_content")))
     text = F.array_join(F.transform(F.filter("_blocks", lambda b: F.array_contains("_content", b["node"])), lambda b: b["value"]), "\n")
     return (read.join(wrappers, ["_host", "_tree"], "left")

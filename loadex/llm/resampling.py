@@ -99,14 +99,16 @@ def resample(docs: DataFrame, good_ids: DataFrame, count: int | None = None, sha
     draws the same sample, and repeated rows share their fate; rows equal to the last kept one are all kept. A null text is empty.
     """
     docs = T.without(docs, ["log_weight", "draw", "kept", "is_target"])
-    good = (good_ids.select(F.col(doc_id).alias("_good")).where("_good IS NOT NULL").distinct()
-            .orderBy(F.xxhash64("_good", F.lit(seed)), "_good").limit(target_docs))
+    name = T.unused_name(docs, "good_id")
+    good = (good_ids.select(F.col(doc_id).alias(name)).where(F.col(name).isNotNull()).distinct()
+            .orderBy(F.xxhash64(name, F.lit(seed)), name).limit(target_docs))
     # at most target_docs numbers
-    marked = docs.join(F.broadcast(good), F.col(f"`{doc_id}`") == F.col("_good"), "left").withColumn("is_target", F.col("_good").isNotNull())
+    marked = docs.join(F.broadcast(good), F.col(f"`{doc_id}`") == F.col(name), "left").withColumn("is_target", F.col(name).isNotNull())
     n_all, n_target = feature_counts(marked, text)
     uniform = (F.pmod(F.xxhash64(doc_id, text, F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    noisy = docs.withColumn("_noise", -F.log(-F.log(uniform)))
-    scored = log_weights(noisy, n_all, n_target, text, keep_text).withColumn("draw", F.col("log_weight") + F.col("_noise")).drop("_noise")
+    noise = T.unused_name(docs, "noise")
+    noisy = docs.withColumn(noise, -F.log(-F.log(uniform)))
+    scored = log_weights(noisy, n_all, n_target, text, keep_text).withColumn("draw", F.col("log_weight") + F.col(noise)).drop(noise)
     scored = Scratch(docs.sparkSession, "resampling").keep(scored)
     total = scored.count()
     count = min(total, round(total * share) if count is None else count)

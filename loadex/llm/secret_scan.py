@@ -8,6 +8,7 @@ random strings over few characters have less entropy. Strings that match the all
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,8 @@ CLASSES = (
 # Strings that look random and are no secrets: UUIDs, placeholders, alphabets, and paths or phrases of plain words.
 ALLOWED = (r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|example|placeholder|dummy|0123456789|abcdefghij|"
            r"^[/_=-]*([a-z]+[/_=-]+)*[a-z]+[0-9]{0,4}$")
+# Matches gathered before they join the others.
+_LIST = 64
 _FIRST_CODE, _CODES = ord("+"), ord("z") - ord("+") + 1
 
 
@@ -44,30 +47,45 @@ def _spans(text: Column, pattern: str, measure: Column | None = None) -> Column:
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
     pairs = F.zip_with(F.slice(between, 1, F.size(found)), found, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,match:string>>").alias("out"))
-    walked = F.aggregate(pairs, start, lambda state, pair: F.struct(
-        (state["at"] + F.length(pair["gap"]) + F.length(pair["match"])).alias("at"),
-        F.array_append(state["out"], F.struct(
-            (state["at"] + F.length(pair["gap"])).alias("start"),
-            (state["at"] + F.length(pair["gap"]) + F.length(pair["match"])).alias("end"), pair["match"].alias("match"))).alias("out")))
     none = F.array().cast("array<struct<start:int,end:int,match:string>>")
-    return F.when(text.rlike(pattern), walked["out"]).otherwise(none)
+
+    def add(state: Column, pair: Column) -> Column:
+        first = state["at"] + F.length(pair["gap"])
+        last = first + F.length(pair["match"])
+        return F.struct(last.alias("at"), F.array_append(state["out"], F.struct(
+            first.alias("start"), last.alias("end"), pair["match"].alias("match"))).alias("out"))
+
+    def walk(pairs: Column) -> Column:
+        # appending copies a list, so matches are gathered in short lists first
+        def add_some(state: Column, at: Column) -> Column:
+            some = F.aggregate(F.slice(pairs, at, _LIST), F.struct(state["at"].alias("at"), none.alias("out")), add)
+            return F.struct(some["at"].alias("at"), F.array_append(state["out"], some["out"]).alias("out"))
+
+        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<struct<start:int,end:int,match:string>>>").alias("out"))
+        return F.flatten(F.aggregate(F.sequence(F.lit(1), F.size(pairs), F.lit(_LIST)), start, add_some)["out"])
+
+    return F.when(text.rlike(pattern), _once(pairs, walk)).otherwise(none)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once although functions of array elements refer to it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
 
 def _highest_entropy(value: Column) -> Column:
     """The highest entropy of any window of a string, in bits per character."""
-    def code(at: Column) -> Column:
-        return F.ascii(F.substring(value, at, F.lit(1))) - _FIRST_CODE + 1
+    def event(code: Column, step: int, full: Column) -> Column:
+        return F.struct(code.alias("code"), F.lit(step).alias("step"), full.alias("full"))
 
-    def event(at: Column, step: int, full: Column) -> Column:
-        return F.struct(code(at).alias("code"), F.lit(step).alias("step"), full.alias("full"))
+    def events(codes: Column) -> Column:
+        return F.flatten(F.transform(codes, lambda code, i: F.when(
+            i >= WINDOW, F.array(event(F.get(codes, i - WINDOW), -1, F.lit(False)), event(code, 1, F.lit(True))))
+            .otherwise(F.array(event(code, 1, i == WINDOW - 1)))))
 
     def weight(count: Column) -> Column:
         return F.when(count > 1, count * F.log2(count.cast("double"))).otherwise(F.lit(0.0))
 
-    events = F.flatten(F.transform(F.sequence(F.lit(1), F.length(value)), lambda i: F.when(
-        i > WINDOW, F.array(event(i - WINDOW, -1, F.lit(False)), event(i, 1, F.lit(True))))
-        .otherwise(F.array(event(i, 1, i == WINDOW)))))
+    codes = F.transform(F.split(value, ""), lambda sign: F.ascii(sign) - _FIRST_CODE + 1)
     start = F.struct(F.array_repeat(F.lit(0), _CODES).alias("counts"), F.lit(0.0).alias("sum"), F.lit(0.0).alias("best"))
 
     def slide(state: Column, e: Column) -> Column:
@@ -78,7 +96,7 @@ def _highest_entropy(value: Column) -> Column:
             total.alias("sum"),
             F.when(e["full"], F.greatest(state["best"], math.log2(WINDOW) - total / WINDOW)).otherwise(state["best"]).alias("best"))
 
-    return F.aggregate(events, start, slide, lambda state: state["best"])
+    return F.aggregate(_once(codes, events), start, slide, lambda state: state["best"])
 
 
 def _looks_random(match: Column, allowed: str) -> Column:

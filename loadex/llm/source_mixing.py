@@ -23,7 +23,7 @@ BLOCK_CHARS = 50_000
 # Slots in a cycle: weights are rounded to this many parts.
 CYCLE_SLOTS = 1000
 # Rows numbered together; larger sources are numbered in several chunks.
-CHUNK_ROWS = 50_000
+CHUNK_ROWS = 10_000
 
 Weights = dict[str | None, float]
 
@@ -88,7 +88,9 @@ def mix(docs: DataFrame, weights: Weights | None = None, source: str = "source",
     chunks = max(1, *[math.ceil(rows / chunk_rows) for rows, _ in sizes.values()], 1)
 
     key = F.xxhash64(doc_id, F.lit(7))
-    rows = docs.withColumns({"_key": key, "_chunk": F.pmod(key, F.lit(chunks)), "_source": F.col(f"`{source}`"),
+    # chunks are ranges of the hash, so their number doesn't change the order
+    chunk = F.floor((key.cast("double") / float(1 << 64) + 0.5) * chunks)
+    rows = docs.withColumns({"_key": key, "_chunk": chunk, "_source": F.col(f"`{source}`"),
                              "_size": F.coalesce(F.length(text), F.lit(0)).cast("long") + 1})
     ahead = Window.partitionBy("_source", "_chunk").orderBy("_key", F.xxhash64(text)).rowsBetween(Window.unboundedPreceding, -1)
     earlier = Window.partitionBy("_of").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
