@@ -99,8 +99,7 @@ def finish(spark: SparkSession, home: str) -> list[dict]:
     names = sorted(s.getPath().getName() for s in fs.listStatus(ready)) if fs.exists(ready) else []
     plans = []
     for name in names:
-        marker = next((path for path in (f"{home}/ready/{name}", f"{home}/done/{name}") if fs.exists(jvm.org.apache.hadoop.fs.Path(path))))
-        plan = json.loads(_read(spark, marker))
+        plan = json.loads(_read(spark, [f"{home}/ready/{name}", f"{home}/done/{name}"]))
         for staged, target in plan["files"]:
             _rename(fs, jvm, staged, target)
         for source, table in plan["tables"]:
@@ -111,9 +110,15 @@ def finish(spark: SparkSession, home: str) -> list[dict]:
     return plans
 
 
-def _read(spark: SparkSession, path: str) -> str:
-    fs, plan, jvm = FS._fs(spark, path)
-    stream = fs.open(plan)
+def _read(spark: SparkSession, places: list[str]) -> str:
+    """The text of a small file, which another job may move from the first of some places to the next."""
+    fs, path, jvm = FS._fs(spark, places[0])
+    try:
+        stream = fs.open(path)
+    except Py4JJavaError:
+        if len(places) == 1:
+            raise
+        return _read(spark, places[1:])
     try:
         return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
@@ -123,7 +128,7 @@ def _read(spark: SparkSession, path: str) -> str:
 def _deliver(spark: SparkSession, source: str, table: str) -> None:
     """Move staged rows into their table."""
     _move_files(spark, source, TB.table_location(spark, table))
-    if TB.partition_columns(spark, table):
+    if TB.catalog_keeps_partitions(spark, table):
         spark.sql(f"MSCK REPAIR TABLE {table}")
     spark.catalog.refreshTable(table.replace("`", ""))
 

@@ -117,23 +117,35 @@ def table_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return gone.unionByName(after.exceptAll(before).select(F.lit("insert").alias("change"), "*"))
 
 
-def monthly_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events, gross loss, recoveries and net loss per business month and event type, from the landed files.
+def current_events(lines: DataFrame) -> DataFrame:
+    """The current loss events of all landed files with their business ``month``, the loss-event columns first.
 
     An event delivered several times counts once, as last delivered; rows without an event id count one by one.
     The month is that of the date in the file's path, NULL if there is none.
     """
-    scratch_root(spark)
-    lines = load(spark, data_dir, "feed_lines")
+    scratch_root(lines.sparkSession)
     rows = _stored(landed_rows(lines, landed_files(lines).checkpoint()).where("reason IS NULL"), "landed")
     events = latest_deliveries(rows).unionByName(rows.where("event_id IS NULL").select("file_path", *LOSS_COLUMNS))
+    return events.select(*LOSS_COLUMNS, F.trunc(FD.path_date(F.col("file_path")), "month").alias("month"))
+
+
+def publish_months(lines: DataFrame, table: str) -> int:
+    """Replace the rows of ``table``, which has the columns of :data:`LOSS_MONTH` and is partitioned by month, with the
+    current events. Readers see the old rows or the new ones, and a failed run keeps the old. Returns the rows written."""
+    return TB.write_table(current_events(lines), table, "truncate")
+
+
+def monthly_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events, gross loss, recoveries and net loss per business month and event type, from the landed files.
+
+    See :func:`current_events` for what counts as an event and a month.
+    """
     amount = F.col("event_loss_amt")
 
     def total(part):
         return F.coalesce(F.sum(part.cast("decimal(28,2)")), F.lit(0)).cast("decimal(28,2)")
 
-    return events.groupBy(F.trunc(FD.path_date(F.col("file_path")), "month").alias("month"),
-                          type_group(F.col("event_type")).alias("event_type")).agg(
+    return current_events(load(spark, data_dir, "feed_lines")).groupBy("month", type_group(F.col("event_type")).alias("event_type")).agg(
         F.count(F.lit(1)).alias("events"), total(F.when(amount > 0, amount)).alias("gross_loss"),
         total(F.when(amount < 0, amount)).alias("recoveries"), total(amount).alias("net_loss"),
         F.count(F.when(amount.isNull(), 1)).alias("missing_amt"))

@@ -1,7 +1,7 @@
 """Schemas and fixed names shared by the jobs."""
 
 from pyspark.sql.types import (
-    BinaryType, BooleanType, DecimalType, IntegerType, LongType, StringType, StructField,
+    BinaryType, BooleanType, DateType, DecimalType, IntegerType, LongType, StringType, StructField,
     StructType, TimestampType,
 )
 
@@ -52,3 +52,6 @@ SINGLE_STRING = StructType([StructField("string_field", StringType())])
 # Insert-once targets also keep each stored row's request identity, in buckets of its hash.
 INSERT_ONCE_TARGET = StructType(INSERT_TARGET.fields + [
     StructField("request_key", StringType()), StructField("key_bucket", IntegerType())])
+
+# The current loss events by business month; the month is the partition of the stored table.
+LOSS_MONTH = StructType(LOSS_EVENT.fields + [StructField("month", DateType())])

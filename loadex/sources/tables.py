@@ -24,11 +24,24 @@ def check_mode(mode: str) -> str:
     return mode
 
 
-def create_table(spark: SparkSession, name: str, schema: StructType, location: str | None = None) -> str:
-    """Create an empty Parquet table with a fixed schema."""
+_KEEP_PARTITIONS = "spark.sql.hive.manageFilesourcePartitions"
+
+
+def create_table(spark: SparkSession, name: str, schema: StructType, location: str | None = None, partitions: tuple[str, ...] = ()) -> str:
+    """Create an empty Parquet table with a fixed schema, partitioned by its last columns if they are named.
+
+    The partitions are those of the table's folder and not entries of the catalog, so that one change of the folder
+    replaces all of them.
+    """
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet{where}")
+    parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partitions)})" if partitions else ""
+    kept = spark.conf.get(_KEEP_PARTITIONS)
+    spark.conf.set(_KEEP_PARTITIONS, not partitions)
+    try:
+        spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet{parts}{where}")
+    finally:
+        spark.conf.set(_KEEP_PARTITIONS, kept)
     return name
 
 
@@ -52,6 +65,36 @@ def partition_columns(spark: SparkSession, name: str) -> list[str]:
     return [column.name for column in spark.catalog.listColumns(name.replace("`", "")) if column.isPartition]
 
 
+def catalog_keeps_partitions(spark: SparkSession, name: str) -> bool:
+    """Whether the partitions of a table are entries of the catalog."""
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {name}")
+    return bool(partition_columns(spark, name)) and not details.where("col_name = 'Partition Provider' AND data_type = 'Catalog'").isEmpty()
+
+
+# For every table folder that a replace in this process has made, the folder it took the place of.
+_replaced: dict[str, str] = {}
+
+
+def _replace(rows: DataFrame, table: str) -> None:
+    """Write ``rows`` to a new folder and point the table at it.
+
+    Of the folders made in this process the last but one stays for those who still read it, and older ones are removed.
+    """
+    spark = rows.sparkSession
+    old, partitions = table_location(spark, table), partition_columns(spark, table)
+    if catalog_keeps_partitions(spark, table):
+        raise ValueError(f"{table} is partitioned by entries of the catalog; its rows cannot be replaced by moving the table to a new folder")
+    fresh = f"{old.rsplit('/', 1)[0]}/{old.rsplit('/', 1)[1].split('__v')[0]}__v{uuid.uuid4().hex[:12]}"
+    (rows.write.partitionBy(*partitions) if partitions else rows.write).parquet(fresh)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{fresh}'")
+    spark.catalog.refreshTable(table.replace("`", ""))
+    _replaced[fresh] = old
+    if (unused := _replaced.get(old)) in _replaced:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(unused)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        del _replaced[unused]
+
+
 def _require(spark: SparkSession, table: str) -> StructType:
     if not spark.catalog.tableExists(table.replace("`", "")):
         raise TableNotFound(f"table {table} does not exist")
@@ -83,13 +126,7 @@ def write_table(df: DataFrame, table: str, mode: str = "append") -> int:
     if mode == "append":
         observed.write.insertInto(table)
     else:
-        if partition_columns(spark, table):
-            raise ValueError(f"{table} is partitioned; its rows cannot be replaced by moving the table to a new folder")
-        old = table_location(spark, table)
-        fresh = f"{old.rsplit('/', 1)[0]}/{old.rsplit('/', 1)[1].split('__v')[0]}__v{uuid.uuid4().hex[:12]}"
-        observed.write.parquet(fresh)
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{fresh}'")
-        spark.catalog.refreshTable(table.replace("`", ""))
+        _replace(observed, table)
     return int(counter.get["rows"])
 
 

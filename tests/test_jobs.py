@@ -5,6 +5,7 @@ from collections import Counter
 import glob
 import os
 import re
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
 import pytest
@@ -17,7 +18,7 @@ from loadex.plans import commits
 from loadex.plans import extract as EX
 from loadex.plans import ingest as IN
 from loadex.plans import insert_jobs as IJ
-from loadex.schemas import INSERT_TARGET, LOSS_EVENT, RUN_LOG
+from loadex.schemas import INSERT_TARGET, LOSS_EVENT, LOSS_MONTH, RUN_LOG
 from loadex.session import Workspace
 from loadex.sources import files as FS
 from loadex.sources import tables as TB
@@ -284,6 +285,65 @@ def test_ingest_appends_to_partitioned_table(spark, ws):
     assert sorted((r.event_id, r.event_type) for r in spark.table(table).collect()) == [(1, "T"), (2, "U"), (3, "T")]
 
 
+def test_loads_at_the_same_time_lose_and_repeat_nothing(spark, ws):
+    table, log = new_loss_table(spark, ws, "t", SAMPLE), TB.create_table(spark, ws.table("log"), RUN_LOG)
+    files = [[(f"{job}-{k}.csv", n, f"{job}{k}{n},x,T,1", 0) for k in range(3) for n in range(5)] for job in range(1, 7)]
+    with ThreadPoolExecutor(3) as jobs:
+        list(jobs.map(lambda rows: IN.ingest_feed(spark, feed(spark, rows), table, log_table=log), files))
+    want = Counter(int(line.split(",")[0]) for rows in files for _, _, line, _ in rows) + Counter(row[0] for row in SAMPLE)
+    assert Counter(r.event_id for r in spark.table(table).collect()) == want
+    assert Counter(r.source_path for r in spark.table(log).collect()) == Counter(path for rows in files for path in {r[0] for r in rows})
+
+
+def test_partitioned_table_is_replaced_whole(spark, ws):
+    table = TB.create_table(spark, ws.table("parts"), LOSS_MONTH, partitions=("month",))
+    first, second = dt.date(2025, 1, 1), dt.date(2025, 2, 1)
+
+    def rows(*months):
+        return spark.createDataFrame([(i, "x", "T", None, month) for i, month in enumerate(months)], LOSS_MONTH)
+
+    TB.write_table(rows(first, None), table, "truncate")
+    before = spark.table(table)
+    for _ in range(4):
+        TB.write_table(rows(second, second, None), table, "truncate")
+    assert sorted((r.event_id, r.month) for r in spark.table(table).where("month IS NOT NULL").collect()) == [(0, second), (1, second)]
+    assert spark.table(table).where("month IS NULL").count() == 1
+    with pytest.raises(Exception):
+        TB.write_table(rows(first).select("event_id", "event_desc", "event_type", "event_loss_amt",
+                                          F.expr("CAST(raise_error('stop') AS DATE)").alias("month")), table, "truncate")
+    assert spark.table(table).count() == 3
+    location = TB.table_location(spark, table).replace("file:", "")
+    full = [path for path in glob.glob(f"{location.split('__v')[0]}*") if glob.glob(f"{path}/month=*")]
+    assert len(full) == 2 and location in full
+    TB.write_table(rows(first), table, "append")
+    assert spark.table(table).where(F.col("month") == first).count() == 1 and before.schema == spark.table(table).schema
+
+
+@pytest.mark.parametrize("stop_at", [1, 3, 4, 6])
+def test_stopped_set_of_files_is_completed(spark, ws, monkeypatch, stop_at):
+    table = TB.create_table(spark, ws.table("months"), LOSS_MONTH, partitions=("month",))
+    months = [dt.date(2025, 1, 1), dt.date(2025, 2, 1), None]
+    TB.write_table(spark.createDataFrame([(i, None, "T", None, months[i % 3]) for i in range(30)], LOSS_MONTH), table)
+    log, calls, rename = TB.create_table(spark, ws.table("log"), RUN_LOG), [], commits._rename
+
+    def stop(*args):
+        calls.append(args)
+        if len(calls) >= stop_at:
+            raise KeyboardInterrupt
+        rename(*args)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(commits, "_rename", stop)
+        EX.extract_groups(spark, table, ws.path("out/x"), "month", log, jobs=1)
+    for _ in range(2):
+        paths = EX.extract_groups(spark, table, ws.path("out/x"), "month", log)
+        assert {os.path.basename(path) for path in paths} == {"x-2025-01-01.CSV", "x-2025-02-01.CSV", "x-none.CSV"}
+        logged = [(r.job_type, r.target_path, r.row_count, r.table_name) for r in spark.table(log).collect()]
+        assert sorted(logged) == sorted(("DATA EXTRACTION", path, 10, "months") for path in paths)
+        records = FS.read_records(spark, paths)
+        assert records.where("NOT is_header").distinct().count() == 30 and records.count() == 33
+
+
 def test_insert_once_replay_and_split(spark, ws):
     # made-up insert requests for the test
     reqs = [("a", '{"booleanField": true}', T0), ("a", '{"booleanField": false}', T0 + dt.timedelta(1)),
