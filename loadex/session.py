@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock for day and hour buckets, adaptive
 # execution for skewed joins and shuffle coalescing, and no web UI.
@@ -55,6 +55,13 @@ def scratch_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` written to a new scratch folder and read again, so that later steps don't compute them anew."""
+    path = f"{scratch_root(rows.sparkSession)}/{label}-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 class Workspace:
     """A private database and folder under the scratch root, for one job or query.
 

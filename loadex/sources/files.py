@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadex.functions import csvtext as T
 from loadex.operators.joins import broadcast_if_small
-from loadex.operators.records import assemble_records
+from loadex.operators.records import ROW_BITS, assemble_records
 
 EXPORT_SUFFIX = ".CSV"
 
@@ -28,30 +27,23 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
             .select(F.col("_metadata.file_path").alias("file_path"), "value"))
 
 
-# Bits of a line number that hold the line's row index within its input split.
-_ROW_BITS = 33
-
-
-def read_feed(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def read_feed(spark: SparkSession, path: str | list[str], sizes: bool = False) -> DataFrame:
     """Text files under ``path`` as feed lines: ``file_path, line_no, line, received_at``.
 
     Lines end at LF only, so a carriage return stays at the end of its line (framing
     removes it later). ``line_no`` increases in file order even when a file is read
-    as several splits: the split's rank within its file (from a small per-split
-    table) is placed above the row's index within the split. ``received_at`` is the
-    file's modification time.
+    as several splits: the split's rank within its file is placed above the row's number within its task.
+    ``received_at`` is the file's modification time. ``sizes`` adds ``file_size`` in bytes.
     """
+    # splits of a file begin at least this many bytes apart
+    conf = spark._jsparkSession.sessionState().conf()
+    least = max(1, min(conf.filesMaxPartitionBytes(), conf.filesOpenCostInBytes()))
     lines = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
-             .select(F.col("_metadata.file_path").alias("file_path"),
-                     F.col("_metadata.file_block_start").alias("_block"),
-                     F.col("_metadata.file_modification_time").alias("received_at"),
-                     F.monotonically_increasing_id().alias("_row"), F.col("value").alias("line")))
-    blocks = lines.select("file_path", "_block").distinct()
-    ranked = blocks.withColumn("_rank", F.dense_rank().over(Window.partitionBy("file_path").orderBy("_block")))
-    row_in_split = F.col("_row").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    line_no = F.shiftleft((F.col("_rank") - 1).cast("bigint"), _ROW_BITS) + row_in_split
-    joined = lines.join(broadcast_if_small(ranked), ["file_path", "_block"])
-    return joined.select("file_path", line_no.alias("line_no"), "line", "received_at")
+             .select(F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("_start"),
+                     F.monotonically_increasing_id().alias("_row"), F.col("value").alias("line"),
+                     F.col("_metadata.file_modification_time").alias("received_at"), F.col("_metadata.file_size").alias("file_size")))
+    line_no = F.shiftleft(F.expr(f"_start div {least}"), ROW_BITS) + F.col("_row").bitwiseAND(F.lit((1 << ROW_BITS) - 1))
+    return lines.select("file_path", line_no.alias("line_no"), "line", "received_at", *["file_size"] * sizes)
 
 
 def path_key(path: Column) -> Column:
@@ -144,42 +136,14 @@ def stage_shards(lines: DataFrame, folder: str, header: str, shards: int) -> lis
     return [path for shard in range(shards) for path, _ in _parts(spark, f"{folder}/shard={shard}")]
 
 
-# Largest file (bytes) parsed whole inside one row; larger files are read line-parallel.
-WHOLE_FILE_BYTES = 64 * 1024 * 1024
-
-
-def largest_file_bytes(spark: SparkSession, path: str | list[str]) -> int:
-    """Size of the largest file under ``path``, from the file listing (no data is read)."""
-    fs, _, jvm = _fs(spark, path if isinstance(path, str) else path[0])
-    largest = 0
-    for p in [path] if isinstance(path, str) else path:
-        it = fs.listFiles(jvm.org.apache.hadoop.fs.Path(p), True)
-        while it.hasNext():
-            largest = max(largest, it.next().getLen())
-    return largest
-
-
 def read_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Records of exported CSV files: ``file_path``, ``record``, ``is_header``.
 
     The first line of each file is its header, taken literally; the rest are RFC 4180
-    records, so a quoted line break stays inside its record. Files up to
-    :data:`WHOLE_FILE_BYTES` are split inside one row each; larger files are read
-    line-parallel (many tasks per file), regrouping only multi-line records. Meant for
-    files this library wrote, whose quoting is well formed.
+    records, so a quoted line break stays inside its record. A file is read by as many tasks as it has
+    splits, and only multi-line records are regrouped. Meant for files this library wrote, whose quoting is well formed.
     """
-    if largest_file_bytes(spark, path) > WHOLE_FILE_BYTES:
-        records = assemble_records(read_feed(spark, path), header_line=True)
-        return records.select("file_path", "record", "is_header")
-    files = read_files(spark, path)
-    header = F.substring_index(F.col("content"), "\n", 1)
-    rest = F.when(F.instr(F.col("content"), "\n") > 0,
-                  F.expr("substring(content, instr(content, '\\n') + 1)")).otherwise(F.lit(""))
-    staged = files.select("file_path", header.alias("_header"), T.rfc_records(rest).alias("_records"))
-    heads = staged.select("file_path", F.col("_header").alias("record"), F.lit(True).alias("is_header"))
-    bodies = staged.select("file_path", F.explode("_records").alias("record")).select(
-        "file_path", T.strip_line_end(F.col("record")).alias("record"), F.lit(False).alias("is_header"))
-    return heads.unionByName(bodies)
+    return assemble_records(read_feed(spark, path), header_line=True).select("file_path", "record", "is_header")
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

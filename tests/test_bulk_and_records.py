@@ -136,7 +136,7 @@ def test_line_parallel_load_matches_whole_file_parse(spark, data_root, folder, t
         folder_path = next(tmp_path.rglob(sub), None)
         if folder_path is None:
             continue
-        res = BL.load_csv_lines_parallel(spark, str(folder_path), table, header=header, on_bad="report")
+        res = BL.load_csv_path(spark, str(folder_path), table, header=header, on_bad="report")
         for r in res.per_file.collect():
             rel = r.file_path.split(str(tmp_path) + "/", 1)[1]
             got_flags[rel] = (r.malformed, r.records)
@@ -145,6 +145,33 @@ def test_line_parallel_load_matches_whole_file_parse(spark, data_root, folder, t
     assert got_rows == want_rows
 
 
+def test_any_split_of_a_file_loads_the_same_rows(spark, tmp_path):
+    from loadex.plans import bulk_load as BL
+    from loadex.session import Workspace
+    from loadex.sources import tables as TB
+    mark = "\ufeff"
+    # made-up uploads: (text, rows loaded or None if malformed)
+    files = {"cr": ("1,x\r\n2,y\r", [(1, "x"), (2, "y\r")]), "crlf": ("1,x\r\n2,y\r\n", [(1, "x"), (2, "y")]), "lf": ("1,x\n2,y", [(1, "x"), (2, "y")]),
+             "mark": (f"{mark}1,é\n2,y\r", [(1, "é"), (2, "y\r")]), "empty": ("", []), "open": ('1,"x\n2,y\n', None), "wide": ("1,x,z\n", None),
+             "long": ('1,"a\r\nb\n\n""c"""\n2,"\r"\n' * 30, [(1, 'a\r\nb\n\n"c"'), (2, "\r")] * 30)}
+    for name, (text, _) in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    ws = Workspace(spark, "splits")
+    for size in ("7", "64", "134217728"):
+        table = ws.table(f"t{size}")
+        spark.sql(f"CREATE TABLE {table} (id BIGINT, name STRING) USING parquet")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            result = BL.load_csv_path(spark, str(tmp_path), table, on_bad="report")
+            rows = Counter((r.file_path.rsplit("/", 1)[1], r.id, r.name) for r in result.loaded.collect())
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        assert rows == Counter((name, *row) for name, (_, want) in files.items() for row in want or [])
+        assert {r.file_path.rsplit("/", 1)[1]: r.records for r in result.per_file.collect()} == {
+            name: None if want is None else len(want) for name, (_, want) in files.items()}
+        assert Counter(tuple(r) for r in spark.table(table).collect()) == Counter(row for _, want in files.values() for row in want or [])
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_bulk_load_counts_match_csv_module(spark, data_root, folder):
     import datetime as dt
