@@ -41,7 +41,7 @@ class Change:
         partitions = TB.partition_columns(self.spark, table)
         source = f"{self.folder}/table-{len(self.plan['tables'])}"
         (writer.partitionBy(*partitions) if partitions else writer).save(source)
-        self.plan["tables"].append([source, table])
+        self.plan["tables"].append([source, table, _data_files(self.spark, source)])
 
     def add_file(self, staged: str, target: str) -> None:
         """Move a finished file to ``target``."""
@@ -102,8 +102,8 @@ def finish(spark: SparkSession, home: str) -> list[dict]:
         plan = json.loads(_read(spark, [f"{home}/ready/{name}", f"{home}/done/{name}"]))
         for staged, target in plan["files"]:
             _rename(fs, jvm, staged, target)
-        for source, table in plan["tables"]:
-            _deliver(spark, source, table)
+        for source, table, names in plan["tables"]:
+            _deliver(spark, source, table, names)
         fs.mkdirs(jvm.org.apache.hadoop.fs.Path(f"{home}/done"))
         _rename(fs, jvm, f"{home}/ready/{name}", f"{home}/done/{name}")
         plans.append(plan)
@@ -125,27 +125,31 @@ def _read(spark: SparkSession, places: list[str]) -> str:
         stream.close()
 
 
-def _deliver(spark: SparkSession, source: str, table: str) -> None:
+def _deliver(spark: SparkSession, source: str, table: str, names: list[str]) -> None:
     """Move staged rows into their table."""
-    _move_files(spark, source, TB.table_location(spark, table))
+    _move_files(spark, source, TB.table_location(spark, table), names)
     if TB.catalog_keeps_partitions(spark, table):
         spark.sql(f"MSCK REPAIR TABLE {table}")
     spark.catalog.refreshTable(table.replace("`", ""))
 
 
-def _move_files(spark: SparkSession, source: str, target: str) -> None:
-    """Move the data files under ``source`` to the same places under ``target``."""
-    fs, root, jvm = FS._fs(spark, source)
-    base = fs.makeQualified(root).toString()
-    found = fs.listFiles(root, True)
-    files = []
+def _data_files(spark: SparkSession, folder: str) -> list[str]:
+    """The data files under ``folder``, named from there."""
+    fs, root, _ = FS._fs(spark, folder)
+    base, found, names = fs.makeQualified(root).toString(), fs.listFiles(root, True), []
     while found.hasNext():
-        files.append(found.next().getPath())
-    for path in files:
+        path = found.next().getPath()
         if not path.getName().startswith(("_", ".")):
-            moved = f"{target}{path.toString()[len(base):]}"
-            fs.mkdirs(jvm.org.apache.hadoop.fs.Path(moved).getParent())
-            _rename(fs, jvm, path.toString(), moved)
+            names.append(path.toString()[len(base) + 1:])
+    return names
+
+
+def _move_files(spark: SparkSession, source: str, target: str, names: list[str]) -> None:
+    """Move files from ``source`` to the same places under ``target``."""
+    fs, _, jvm = FS._fs(spark, source)
+    for name in names:
+        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(f"{target}/{name}").getParent())
+        _rename(fs, jvm, f"{source}/{name}", f"{target}/{name}")
 
 
 def _rename(fs, jvm, source: str, target: str) -> None:

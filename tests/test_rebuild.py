@@ -45,10 +45,10 @@ def test_rebuild_loads_each_distinct_file_once_also_after_a_stop(spark, feed, mo
     aside = ws.table("aside")
     spark.sql(f"CREATE TABLE {aside} (file_path STRING, line_no BIGINT, line STRING, reason STRING) USING parquet")
 
-    def stop(spark, source, target):
+    def stop(spark, source, target, names):
         if target == log:
             raise InterruptedError
-        deliver(spark, source, target)
+        deliver(spark, source, target, names)
 
     deliver = commits._deliver
     with monkeypatch.context() as patch:
