@@ -11,7 +11,7 @@ import functools
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +55,18 @@ def text_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int |
             yield part.column(0).to_pylist(), [text or "" for text in part.column(1).to_pylist()]
 
 
+class _KnownParts(dict):
+    """The ids of parts met so far. A new part is encoded by looking it up, so texts need one pass."""
+
+    def __init__(self, encode: Callable[[Part], bytes]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, part: Part) -> bytes:
+        ids = self[part] = self.encode(part)
+        return ids
+
+
 class PieceEncoder:
     """Encodes texts with one tokenizer file; ids come back as little-endian 32-bit integers."""
 
@@ -68,7 +80,8 @@ class PieceEncoder:
                      and not splitter.get("add_prefix_space") and not spec.get("normalizer"))
         self.model = self.tokenizer.model
         self.bits = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
-        self.known: dict[Part, bytes] = {}
+        self.id_bytes = [i.to_bytes(4, "little") for i in range(1 << self.bits)]
+        self.known = _KnownParts(self._encode_part)
         self._marks = functools.lru_cache(maxsize=1000)(self._word)
 
     def cut(self, text: str) -> list[Part]:
@@ -80,38 +93,35 @@ class PieceEncoder:
         return parts
 
     def learn(self, cut_texts: list[list[Part]]) -> dict[Part, bytes]:
-        """The ids of every part of the given texts."""
-        new = set().union(*cut_texts).difference(self.known)
-        if len(self.known) + len(new) > KNOWN_PIECES:
-            new = set().union(*cut_texts)
-            self.known = {}
-        rest = []
-        for part in new:
-            # letters, the marks behind them and a line break are words of their own to the tokenizer
-            word = _PLAIN_WORD.fullmatch(part) if isinstance(part, str) else None
-            if word:
-                ids = self.known.get(word[1]) or self._word(" " + word[1])
-                if len(word[1]) < len(part):
-                    self.known[word[1]] = ids
-                    ids += self._marks(word[2])
-                    if word[3]:
-                        ids += self._marks("\n") + self._word(word[3]) + self._marks(word[4])
-                self.known[part] = ids
-            else:
-                rest.append(part)
-        for i in range(0, len(rest), 10_000):
-            some = rest[i:i + 10_000]
-            texts = [part[0] if isinstance(part, tuple) else " " + part for part in some]
-            for part, encoded in zip(some, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                self.known[part] = np.array(encoded.ids, "<u4").tobytes()
+        """The ids of every part of the given texts, each encoded when it is first looked up."""
+        if len(self.known) > KNOWN_PIECES:
+            self.known.clear()
         return self.known
 
+    def _encode_part(self, part: Part) -> bytes:
+        if isinstance(part, tuple):
+            return self._encode_text(part[0])
+        if part.isascii() and part.isalpha():
+            return self._merge(_LETTERS[ord(" ")] + part)
+        # letters, the marks behind them and a line break are words of their own to the tokenizer
+        word = _PLAIN_WORD.fullmatch(part)
+        if not word:
+            return self._encode_text(" " + part)
+        first, marks, second, more = word.groups()
+        if first == part:
+            return self._word(" " + part)
+        ids = self.known[first] + self._marks(marks)
+        return ids + self._marks("\n") + self._word(second) + self._marks(more) if second else ids
+
+    def _encode_text(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
     def _word(self, word: str) -> bytes:
         """The ids of a single word (or of nothing), straight from the tokenizer's merges."""
-        if not word:
-            return b""
-        letters = word.encode().decode("latin-1").translate(_LETTERS)
-        return b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(letters)])
+        return self._merge(word.encode().decode("latin-1").translate(_LETTERS)) if word else b""
+
+    def _merge(self, letters: str) -> bytes:
+        return b"".join([self.id_bytes[token.id] for token in self.model.tokenize(letters)])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
