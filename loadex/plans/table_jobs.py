@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadex.session import Workspace
+from loadex.sources import pages as PG
 from loadex.sources import tables as TB
 from loadex.sources.datasets import load
 
@@ -35,6 +37,13 @@ def table_page_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     return TB.walk_pages(files, "file_path", PAGE_SIZE).select("page", "file_path")
 
 
+def last_upload_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last page of upload files in file-path order: the files are stored for paging, then only that page is read."""
+    path = Workspace(spark, "uploadpages").path("pages")
+    PG.store_pages(load(spark, data_dir, "bulk_files").select("file_path", "modified_at"), path, "file_path")
+    return PG.numbered_page(spark, path, PG.count_pages(spark, path, PAGE_SIZE), PAGE_SIZE)
+
+
 def dedup_table(spark: SparkSession, table: str) -> int:
     """Replace a table's rows by its distinct rows; the old rows survive a failure."""
     rows = spark.table(table)
@@ -52,3 +61,8 @@ TABLE_PAGE_WALK_SQL = """
 SELECT CAST((row_number() OVER (ORDER BY file_path COLLATE "C") - 1) // 100 + 1 AS INTEGER) AS page, file_path
 FROM bulk_files
 """
+
+LAST_UPLOAD_PAGE_SQL = """
+SELECT file_path, modified_at FROM bulk_files
+ORDER BY file_path COLLATE "C" OFFSET (SELECT (count(*) - 1) // 100 * 100 FROM bulk_files)
+"""

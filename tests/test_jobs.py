@@ -21,6 +21,7 @@ from loadex.plans import insert_jobs as IJ
 from loadex.schemas import INSERT_TARGET, LOSS_EVENT, LOSS_MONTH, RUN_LOG
 from loadex.session import Workspace
 from loadex.sources import files as FS
+from loadex.sources import pages as PG
 from loadex.sources import tables as TB
 from tests import plain_rules as R
 
@@ -506,3 +507,33 @@ def test_page_walk_laws(spark):
         assert all(walked[k] == page for k in rows)
         after = rows[-1]
     assert TB.read_page(df, "key", after, 100).count() == 0
+
+
+def test_stored_pages_read_only_their_files(spark, tmp_path):
+    keys = [f"k{i:05d}" if i % 3 else f"K{i}" for i in range(1234)]  # mixed case: binary order
+    df = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "key string, page int")
+    path = str(tmp_path / "pages")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        PG.store_pages(df, path, "key")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert spark.read.parquet(f"{path}/index").count() == 8
+    assert PG.count_pages(spark, path) == 13
+    ordered, number = sorted(keys), dict(zip(keys, range(len(keys))))
+    after = None
+    for page in range(1, 14):
+        want = [(key, number[key]) for key in ordered[(page - 1) * 100: page * 100]]
+        for rows in (PG.numbered_page(spark, path, page), PG.page_after(spark, path, "key", after)):
+            assert [tuple(r) for r in rows.collect()] == want
+            assert len(rows.inputFiles()) <= 3
+        after = want[-1][0]
+    assert PG.numbered_page(spark, path, 14).count() == PG.page_after(spark, path, "key", after).count() == 0
+    assert PG.page_after(spark, path, "key", None, 5000).count() == 1234
+
+
+def test_stored_pages_of_an_empty_table(spark, tmp_path):
+    path = str(tmp_path / "none")
+    PG.store_pages(spark.createDataFrame([], "key string"), path, "key")
+    assert PG.count_pages(spark, path) == 0
+    assert PG.numbered_page(spark, path, 1).collect() == PG.page_after(spark, path, "key").collect() == []

@@ -53,6 +53,7 @@ CASES = [
     (table_jobs.table_scan, table_jobs.TABLE_SCAN_SQL),
     (table_jobs.table_page, table_jobs.TABLE_PAGE_SQL),
     (table_jobs.table_page_walk, table_jobs.TABLE_PAGE_WALK_SQL),
+    (table_jobs.last_upload_page, table_jobs.LAST_UPLOAD_PAGE_SQL),
 ]
 
 
