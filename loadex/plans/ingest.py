@@ -28,10 +28,11 @@ from loadex.sources import tables as TB
 
 
 class IngestError(RuntimeError):
-    """Some files did not load: ``files`` is the table of all of them and ``count`` their number."""
+    """Some files did not load: ``files`` is the table of all of them and ``count`` their number. ``result`` is that of
+    the whole run, whose good files are loaded."""
 
-    def __init__(self, files: DataFrame):
-        self.files, self.count = files, files.count()
+    def __init__(self, files: DataFrame, result: IngestResult):
+        self.files, self.count, self.result = files, files.count(), result
         first = ", ".join(row[0] for row in files.sort("file_path").take(20))
         super().__init__(f"{self.count} files not loaded: {first}" + " ..." * (self.count > 20))
 
@@ -80,14 +81,14 @@ def _by_header(lines: DataFrame, schema: StructType, path: str) -> tuple[DataFra
 
 
 def ingest_feed(spark: SparkSession, lines: DataFrame, table: str, mode: str = "append",
-                by_header: bool = False, log_table: str | None = None, on_bad: str = "report") -> IngestResult:
+                by_header: bool = False, log_table: str | None = None, on_bad: str = "raise") -> IngestResult:
     """Load every file of ``lines`` into ``table``; log one run per loaded file.
 
     ``mode`` is 'append' or 'truncate' (each good file replaces the rows, so the last
     good file in (received_at, file_path) order remains). Positional files bind
     field i to column i; ``by_header`` binds by each file's first line. A file with a
-    bad line or a failed value loads nothing. ``on_bad='raise'`` raises
-    :class:`IngestError` naming those files after the good ones are loaded and logged.
+    bad line or a failed value loads nothing, and :class:`IngestError` names those files after the
+    good ones are loaded and logged; with ``on_bad='report'`` they are only listed in the result.
     An append that an earlier run committed and did not finish is finished first.
     """
     TB.check_mode(mode)
@@ -121,12 +122,12 @@ def ingest_feed(spark: SparkSession, lines: DataFrame, table: str, mode: str = "
     if on_bad == "raise":
         bad = outcomes.where(~F.col("loadable")).select("file_path")
         if not bad.isEmpty():
-            raise IngestError(bad)
+            raise IngestError(bad, result)
     return result
 
 
 def ingest_path(spark: SparkSession, path: str, table: str, mode: str = "append", by_header: bool = False,
-                log_table: str | None = None, on_bad: str = "report") -> IngestResult:
+                log_table: str | None = None, on_bad: str = "raise") -> IngestResult:
     """Load the CSV files under ``path`` into ``table`` (see :func:`ingest_feed`)."""
     TB.check_mode(mode)
     return ingest_feed(spark, FS.read_feed(spark, path), table, mode, by_header, log_table, on_bad)
@@ -175,14 +176,15 @@ def quarantine_feed(spark: SparkSession, lines: DataFrame, table: str, quarantin
     return outcome.drop("reason")
 
 
-def ingest_unlogged(spark: SparkSession, lines: DataFrame, table: str, log_table: str) -> tuple[IngestResult,
-                                                                                                DataFrame]:
+def ingest_unlogged(spark: SparkSession, lines: DataFrame, table: str, log_table: str,
+                    on_bad: str = "raise") -> tuple[IngestResult, DataFrame]:
     """Restart loading: append, by position, only files with no ingest run in ``log_table``.
 
     The list of files still to do is fixed (checkpointed) before loading, because the
     run writes its own log rows. Returns the result and the appended rows with their
     file path. Running it again right after loads nothing. A run stopped at any point
-    and started again gives the table and log of one uninterrupted run.
+    and started again gives the table and log of one uninterrupted run. Files that cannot be loaded are never
+    logged, so each call tries them again; ``on_bad`` is that of :func:`ingest_feed`.
     """
     scratch_root(spark)
     finish_appends(spark, table)
@@ -190,5 +192,5 @@ def ingest_unlogged(spark: SparkSession, lines: DataFrame, table: str, log_table
         F.col("source_path").alias("file_path")).distinct()
     todo_files = lines.select("file_path").distinct().join(done, "file_path", "left_anti").checkpoint()
     todo = lines.join(broadcast_if_small(todo_files), "file_path", "left_semi")
-    result = ingest_feed(spark, todo, table, "append", log_table=log_table)
+    result = ingest_feed(spark, todo, table, "append", log_table=log_table, on_bad=on_bad)
     return result, loaded_lines(result)

@@ -16,7 +16,8 @@ def start_insert_once(requests: DataFrame, table: str, errors_table: str, checkp
                       available_now: bool = True) -> StreamingQuery:
     """Stream insert requests into ``table`` storing each non-NULL insert id once.
 
-    ``table`` has the insert target columns plus ``batch_id``; ``errors_table`` has
+    ``table`` has the insert target columns plus ``batch_id``; created with the key ``row_id``, it is
+    stored in buckets and a batch reads only the ids in those that it touches. ``errors_table`` has
     ``row_id, received_at, reason`` plus ``batch_id``. No watermark: late requests are
     never dropped. A batch skips ids stored by other batches, so a replayed batch
     recomputes exactly what it wrote before.
@@ -26,7 +27,7 @@ def start_insert_once(requests: DataFrame, table: str, errors_table: str, checkp
         checked = checked_inserts(batch).persist()
         valid = checked.where(F.col("reason").isNull())
         candidates = first_arrivals(valid.select("row_id", "record", "received_at", *TARGET_COLUMNS[1:]))
-        stored = S.other_batches(spark, table, batch_id)
+        stored = S.other_batches(spark, table, batch_id, candidates)
         S.overwrite_batch(new_rows(candidates, stored).select(*TARGET_COLUMNS), table, batch_id)
         S.overwrite_batch(checked.where(F.col("reason").isNotNull()).select("row_id", "received_at", "reason"),
                           errors_table, batch_id)

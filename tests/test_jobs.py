@@ -222,14 +222,15 @@ FEED = [("good1.csv", 1, "﻿10,a,T,1.5\r", 1), ("good1.csv", 2, "11,\"b,c\",T,2
 def test_ingest_append_truncate_and_log(spark, ws):
     table = new_loss_table(spark, ws, "t", SAMPLE[:1])
     log = TB.create_table(spark, ws.table("log"), RUN_LOG)
-    res = IN.ingest_feed(spark, feed(spark, FEED), table, "append", log_table=log)
+    res = IN.ingest_feed(spark, feed(spark, FEED), table, "append", log_table=log, on_bad="report")
     assert res.loaded_files == 2 and res.rows_loaded == 4
     assert sorted(r.event_id for r in spark.table(table).collect()) == [1, 10, 11, 14, 14]
     logged = {r.source_path: r.row_count for r in spark.table(log).collect()}
     assert logged == {"good1.csv": 2, "good2.csv": 2}
     with pytest.raises(IN.IngestError) as err:
-        IN.ingest_feed(spark, feed(spark, FEED), table, "truncate", log_table=log, on_bad="raise")
+        IN.ingest_feed(spark, feed(spark, FEED), table, "truncate", log_table=log)
     assert ("bad.csv",) in err.value.files.collect()
+    assert err.value.result.loaded_files == 2
     assert sorted(r.event_id for r in spark.table(table).collect()) == [14, 14]
     with pytest.raises(ValueError):
         IN.ingest_feed(spark, feed(spark, FEED), table, "TRUNCATE ")
@@ -237,7 +238,7 @@ def test_ingest_append_truncate_and_log(spark, ws):
 
 def test_ingest_by_header(spark, ws):
     table = new_loss_table(spark, ws, "t")
-    IN.ingest_feed(spark, feed(spark, FEED), table, "append", by_header=True)
+    IN.ingest_feed(spark, feed(spark, FEED), table, "append", by_header=True, on_bad="report")
     rows = spark.table(table).collect()
     assert [(r.event_id, r.event_type, r.event_desc) for r in rows] == [(15, "Z", None)]
 
@@ -247,10 +248,10 @@ def test_new_files_skips_logged(spark, ws):
     log = TB.create_table(spark, ws.table("log"), RUN_LOG)
     lines = feed(spark, FEED)
     IN.ingest_feed(spark, lines.where("file_path = 'good1.csv'"), table, log_table=log)
-    res, appended = IN.ingest_unlogged(spark, lines, table, log)
+    res, appended = IN.ingest_unlogged(spark, lines, table, log, on_bad="report")
     assert res.loaded_files == 1
     assert sorted(r.file_path for r in appended.collect()) == ["good2.csv", "good2.csv"]
-    again, _ = IN.ingest_unlogged(spark, lines, table, log)
+    again, _ = IN.ingest_unlogged(spark, lines, table, log, on_bad="report")
     assert again.loaded_files == 0 and spark.table(table).count() == 4
 
 
@@ -271,8 +272,8 @@ def test_stopped_ingest_finishes_on_restart(spark, ws, monkeypatch, step):
     done = getattr(commits, step)
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(f"loadex.plans.commits.{step}", stop)
-        IN.ingest_unlogged(spark, lines, table, log)
-    IN.ingest_unlogged(spark, lines, table, log)
+        IN.ingest_unlogged(spark, lines, table, log, on_bad="report")
+    IN.ingest_unlogged(spark, lines, table, log, on_bad="report")
     assert sorted(r.event_id for r in spark.table(table).collect()) == [10, 11, 14, 14]
     assert sorted(r.source_path for r in spark.table(log).collect()) == ["good1.csv", "good2.csv"]
 
@@ -425,12 +426,12 @@ def test_ingest_into_any_table(spark, ws):
     table = TB.create_table(spark, ws.table("other"), schema)
     rows = [("a.csv", 1, "X,5,2025-01-02", 0), ("a.csv", 2, '"Y, z", -3 ,', 0),
             ("b.csv", 1, "Q,five,2025-01-02", 1), ("c.csv", 1, "day,code", 2), ("c.csv", 2, "2025-03-04,W", 2)]
-    res = IN.ingest_feed(spark, feed(spark, rows), table)
+    res = IN.ingest_feed(spark, feed(spark, rows), table, on_bad="report")
     got = sorted(spark.table(table).collect(), key=lambda r: r.code)
     assert [(r.code, r.qty, r.day) for r in got] == [("X", 5, dt.date(2025, 1, 2)), ("Y, z", -3, None)]
     status = {r.file_path: r.loadable for r in res.outcomes.collect()}
     assert status == {"a.csv": True, "b.csv": False, "c.csv": False}
-    IN.ingest_feed(spark, feed(spark, rows), table, "truncate", by_header=True)
+    IN.ingest_feed(spark, feed(spark, rows), table, "truncate", by_header=True, on_bad="report")
     assert [(r.code, r.qty, r.day) for r in spark.table(table).collect()] == [("W", None, dt.date(2025, 3, 4))]
 
 
@@ -460,10 +461,10 @@ def test_ingest_from_files(spark, ws, tmp_path):
     got = sorted((r.file_path.rsplit("/", 1)[1], r.line) for r in lines.collect())
     assert ("pos.csv", "2,\"b,c\",T,2\r") in got and len(got) == 5
     table = new_loss_table(spark, ws, "t")
-    res = IN.ingest_path(spark, str(tmp_path), table)
+    res = IN.ingest_path(spark, str(tmp_path), table, on_bad="report")
     assert res.loaded_files == 1
     assert sorted(r.event_id for r in spark.table(table).collect()) == [1, 2]
-    IN.ingest_path(spark, str(tmp_path), table, by_header=True)
+    IN.ingest_path(spark, str(tmp_path), table, by_header=True, on_bad="report")
     assert sorted(r.event_id for r in spark.table(table).collect()) == [1, 2, 9]
 
 

@@ -4,6 +4,8 @@ import datetime as dt
 import glob
 import os
 
+import pytest
+
 from loadex.operators.inserts import TARGET_COLUMNS
 from loadex.schemas import INSERT_TARGET
 from loadex.session import Workspace
@@ -16,9 +18,10 @@ ERRORS = StructType([StructField("row_id", StringType()), StructField("received_
 T0 = dt.datetime(2025, 1, 1)
 
 
-def test_insert_stream_replays_last_batch_exactly_once(spark, tmp_path):
+@pytest.mark.parametrize("key", [None, "row_id"])
+def test_insert_stream_replays_last_batch_exactly_once(spark, tmp_path, key):
     ws = Workspace(spark, "streamtest")
-    table = SK.create_batch_table(spark, ws.table("records"), INSERT_TARGET)
+    table = SK.create_batch_table(spark, ws.table("records"), INSERT_TARGET, key)
     errors = SK.create_batch_table(spark, ws.table("errors"), ERRORS)
     landing = tmp_path / "landing"
     # made-up insert requests for the test, in two files landing one after the other
@@ -90,3 +93,16 @@ def test_file_stream_replays_last_batch_exactly_once(spark, tmp_path):
         os.remove(crc)
     run()
     assert state() == before
+
+
+def test_batch_reads_only_buckets_with_its_keys(spark):
+    table = SK.create_batch_table(spark, Workspace(spark, "buckets").table("records"), INSERT_TARGET, "row_id", 64)
+    ids = [f"id{i}" for i in range(300)] + [None] * 5
+    SK.overwrite_batch(spark.createDataFrame([(i, None, None, None) for i in ids], INSERT_TARGET), table, 0)
+    batch = spark.createDataFrame([("id7",), ("new",), (None,)], "row_id string")
+    found = SK.other_batches(spark, table, 1, batch)
+    near = [row.row_id for row in found.collect()]
+    assert "id7" in near and None not in near and len(near) < 60
+    assert 0 < len(found.inputFiles()) <= 2 < len(spark.table(table).inputFiles())
+    assert SK.other_batches(spark, table, 0, batch).count() == 0
+    assert SK.other_batches(spark, table, 1, batch.where("row_id IS NULL")).count() == 0
