@@ -159,6 +159,23 @@ def test_single_file_is_joined_from_parts_byte_by_byte(spark, ws, monkeypatch):
         assert file.read() == b"h\n"
 
 
+def test_single_file_is_written_by_many_tasks(spark, ws, monkeypatch):
+    monkeypatch.setattr(FS, "_COPY_BYTES", 1000)
+    values = [f"{i}, é" * (i % 9) for i in range(600)]
+    lines = spark.createDataFrame([(v,) for v in values], "line string").repartition(3)
+    group = ws.path("export")
+    spark.sparkContext.setJobGroup(group, "")
+    path, = EX.export_lines(lines, ws.path("out/many"), "h").paths
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    with open(path.replace("file:", ""), "rb") as file:
+        content = file.read()
+    assert content.startswith(b"h\n") and Counter(content.decode().split("\n")[1:-1]) == Counter(values)
+    tracker = spark.sparkContext.statusTracker()
+    last = tracker.getJobInfo(max(tracker.getJobIdsForGroup(group)))
+    # the job that puts the file together
+    assert max(tracker.getStageInfo(stage).numTasks for stage in last.stageIds) == -(-len(content) // 1000)
+
+
 def test_stopped_quarantine_gives_the_result_of_one_run(spark, ws, monkeypatch):
     table, log = new_loss_table(spark, ws, "t"), TB.create_table(spark, ws.table("log"), RUN_LOG)
     aside = ws.table("aside")
