@@ -47,7 +47,8 @@ def start_file_ingest(lines: DataFrame, table: str, rejects_table: str, checkpoi
             batch = batch.withColumn("file_path", path_of(F.col("file_path")))
         target = spark.table(table).schema
         schema = StructType([f for f in target.fields if f.name not in ("file_path", S.BATCH_COLUMN)])
-        classified = FD.classify(batch, schema).persist()
+        # kept without the lines' text, of which the parser makes several copies
+        classified = FD.classify(batch, schema).select("file_path", "received_at", "status", *schema.fieldNames()).persist()
         outcomes = FD.file_outcomes(classified).persist()
         # at most files_per_batch rows: the files of one micro-batch
         good = F.broadcast(outcomes.where("loadable").select("file_path"))

@@ -95,6 +95,24 @@ def test_file_stream_replays_last_batch_exactly_once(spark, tmp_path):
     assert state() == before
 
 
+def test_file_stream_keeps_no_text_of_its_lines_between_steps(spark, tmp_path, monkeypatch):
+    from loadex.schemas import LOSS_EVENT
+    from loadex.streaming import files as SF
+    ws = Workspace(spark, "keptlines")
+    path = StructField("file_path", StringType())
+    loaded = SK.create_batch_table(spark, ws.table("loaded"), StructType([path] + LOSS_EVENT.fields))
+    rejects = SK.create_batch_table(spark, ws.table("rejects"), StructType(
+        [path, StructField("lines", LongType()), StructField("bad_lines", LongType())]))
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing/a.csv").write_text("1,x,T,1.5\n", encoding="utf-8")
+    kept, frame = [], type(spark.range(0))
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda rows, *level: kept.append(rows.columns) or persist(rows, *level))
+    SF.start_file_ingest(SF.landing_lines(spark, str(tmp_path / "landing")), loaded, rejects, str(tmp_path / "checkpoint")).awaitTermination()
+    assert SK.read_stream_table(spark, loaded).count() == 1
+    assert kept and not {"line", "framed", "f1"} & {column for columns in kept for column in columns}
+
+
 def test_batch_reads_only_buckets_with_its_keys(spark):
     table = SK.create_batch_table(spark, Workspace(spark, "buckets").table("records"), INSERT_TARGET, "row_id", 64)
     ids = [f"id{i}" for i in range(300)] + [None] * 5
