@@ -83,17 +83,18 @@ def cast_to_schema(bound: DataFrame, schema: StructType, fields: list[str] | Non
     (default ``f1``..``fN``), a ``_failed_<name>`` flag per column and ``cast_error``.
 
     All new columns are computed from the text at once, so the text may live in
-    columns of the same names as the typed ones.
+    columns of the same names as the typed ones. Each value is converted once; its flag is taken from the result.
     """
     fields = fields or [f"f{i}" for i in range(1, len(schema.fields) + 1)]
-    new = {}
-    flags = []
+    values, new = {}, {}
     for target, source in zip(schema.fields, fields):
-        value, failed = T.convert_text(F.col(f"`{source}`"), target.dataType)
-        new[target.name] = value
-        new[f"_failed_{target.name}"] = failed
-        flags.append(F.col(f"`_failed_{target.name}`"))
-    typed = with_computed(bound, **new)
+        text, value = F.col(f"`{source}`"), f"_typed_{target.name}"
+        values[value] = T.convert_text(text, target.dataType)[0]
+        new[target.name] = F.col(f"`{value}`")
+        new[f"_failed_{target.name}"] = T.not_converted(text, new[target.name])
+    kept = [F.col(f"`{c}`") for c in bound.columns if c not in new]
+    typed = with_computed(bound, **values).select(*kept, *[column.alias(name) for name, column in new.items()])
+    flags = [F.col(f"`_failed_{f.name}`") for f in schema.fields]
     return typed.withColumn("cast_error", reduce(lambda a, b: a | b, flags, F.lit(False)))
 
 

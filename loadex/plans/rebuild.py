@@ -85,6 +85,12 @@ def rebuild_table(spark: SparkSession, lines: DataFrame, table: str, set_aside:
     return good.select("file_path", "line_no", *LOSS_COLUMNS)
 
 
+def _deliveries(lines: DataFrame) -> DataFrame:
+    """The rows that can be loaded of all landed files, stored without the text of their lines."""
+    rows = landed_rows(lines, landed_files(lines).checkpoint()).where("reason IS NULL")
+    return _stored(rows.drop("line", "reason"), "landed")
+
+
 def latest_deliveries(rows: DataFrame) -> DataFrame:
     """The last delivered row of every event id: by arrival of its file, then file path, then line number."""
     order = F.struct("landed_at", "file_path", "line_no")
@@ -101,7 +107,7 @@ def merge_feed(spark: SparkSession, lines: DataFrame, table: str, without_id: st
     the old rows. Returns the number of rows in the table.
     """
     scratch_root(spark)
-    rows = _stored(landed_rows(lines, landed_files(lines).checkpoint()).where("reason IS NULL"), "landed")
+    rows = _deliveries(lines)
     TB.write_table(rows.where("event_id IS NULL").select("file_path", "line_no", *LOSS_COLUMNS), without_id, "truncate")
     delivered = _stored(latest_deliveries(rows).select(*LOSS_COLUMNS), "delivered")
     kept = spark.table(table).join(delivered.select("event_id"), "event_id", "left_anti")
@@ -124,7 +130,7 @@ def current_events(lines: DataFrame) -> DataFrame:
     The month is that of the date in the file's path, NULL if there is none.
     """
     scratch_root(lines.sparkSession)
-    rows = _stored(landed_rows(lines, landed_files(lines).checkpoint()).where("reason IS NULL"), "landed")
+    rows = _deliveries(lines)
     events = latest_deliveries(rows).unionByName(rows.where("event_id IS NULL").select("file_path", *LOSS_COLUMNS))
     return events.select(*LOSS_COLUMNS, F.trunc(FD.path_date(F.col("file_path")), "month").alias("month"))
 

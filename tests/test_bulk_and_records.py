@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loadex.operators import bulk as B
 from loadex.operators.inserts import checked_inserts
+from loadex.sources import files as FS
 from loadex.sources.datasets import load
 from tests import plain_rules as R
 
@@ -188,3 +189,13 @@ def test_bulk_load_counts_match_csv_module(spark, data_root, folder):
         w[2] += len(rows) if not malformed else 0
     got = {r.day: [r.files, r.loaded_files, r.rows] for r in bulk_reports.bulk_load_counts(spark, path).collect()}
     assert got == want
+
+
+def test_record_lines_are_read_and_sorted_once(spark, tmp_path):
+    path = tmp_path / "a.csv"
+    path.write_text('id,"text\n1,"one\n\ntwo"\n2,"x ""y"""\n3,z\n')
+    records = FS.read_records(spark, str(path))
+    assert Counter((r["record"], r["is_header"]) for r in records.collect()) == Counter(
+        [('id,"text', True), ('1,"one\n\ntwo"', False), ('2,"x ""y"""', False), ("3,z", False)])
+    plan = records._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and " text" not in plan

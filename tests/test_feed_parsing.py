@@ -122,3 +122,12 @@ def test_bind_by_header_cases(spark):
 def test_positional_plan_has_no_python(spark, sf001):
     plan = FD.classify(load(spark, sf001, "feed_lines"))._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_each_value_is_converted_once(spark):
+    bound = spark.createDataFrame([("1", "a", "b", "2.5"), ("x", "a", "b", "1.2.3")], "f1 string, f2 string, f3 string, f4 string")
+    typed = FD.cast_fields(bound)
+    assert [tuple(r) for r in typed.select("event_id", "event_loss_amt", "cast_error").collect()] == [
+        (1, Decimal("2.50"), False), (None, None, True)]
+    plan = typed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("as decimal(18,2)") == 1
